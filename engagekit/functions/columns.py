@@ -14,6 +14,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType
 
 SECONDS_PER_DAY = 86400
 MICROS_PER_SECOND = 1_000_000
@@ -84,7 +85,7 @@ def _is_json_object(text: str | None) -> bool:
     return isinstance(value, dict)
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def is_json_object(texts: pd.Series) -> pd.Series:
     """True when the text is valid JSON (RFC 8259) whose top level is an object.
 
@@ -94,7 +95,7 @@ def is_json_object(texts: pd.Series) -> pd.Series:
     return texts.map(_is_json_object).astype(bool)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def casefold(texts: pd.Series) -> pd.Series:
     """Unicode full case folding ('Größe' and 'GRÖSSE' agree); NULL stays NULL."""
     return texts.map(lambda s: s.casefold() if isinstance(s, str) else None)

@@ -153,7 +153,7 @@ def name_variants(card_feeds: Mapping[str, DataFrame], campaigns: DataFrame) ->
 
 LATE_ARRIVALS_SQL = """
 SELECT feed, event_day, count(*) AS rows,
-       count(*) FILTER (WHERE epoch_us(loaded_at) - time * 1000000 > 86400 * 1000000) AS late_rows
+       count(*) FILTER (WHERE epoch_us(loaded_at) - time * 1000000 > 86400000000) AS late_rows
 FROM (
   SELECT 'card_sends' AS feed, time, loaded_at FROM card_sends
   UNION ALL SELECT 'card_impressions', time, loaded_at FROM card_impressions
@@ -165,7 +165,7 @@ GROUP BY feed, event_day
 """
 
 ARRIVALS_PER_HOUR_SQL = """
-SELECT feed, to_timestamp(epoch(loaded_at)::BIGINT - (epoch(loaded_at)::BIGINT % 3600)) AS arrival_hour,
+SELECT feed, to_timestamp((epoch_us(loaded_at) // 3600000000) * 3600) AS arrival_hour,
        count(*) AS rows
 FROM (
   SELECT 'card_sends' AS feed, loaded_at FROM card_sends
@@ -176,3 +176,39 @@ FROM (
 )
 GROUP BY ALL
 """
+
+# DuckDB's JSON reader is strict RFC 8259 text; a top-level object is required.
+_BAD_JSON_SQL = "NOT coalesce(CASE WHEN json_valid(properties) THEN json_type(properties::JSON) = 'OBJECT' END, false)"
+
+INVALID_PROPERTIES_SQL = f"""
+SELECT DISTINCT 'purchase_events' AS feed, id, properties FROM purchase_events WHERE {_BAD_JSON_SQL}
+UNION ALL
+SELECT DISTINCT 'custom_events', id, properties FROM custom_events WHERE {_BAD_JSON_SQL}
+"""
+
+
+def _rules_sql(feed: str, with_properties: bool) -> str:
+    props = f", {_BAD_JSON_SQL} AS bad_properties" if with_properties else ", false AS bad_properties"
+    return (
+        f"SELECT '{feed}' AS feed, user_id IS NULL AS null_user, "
+        f"time * 1000000 > epoch_us(loaded_at) AS future_time, "
+        f"epoch_us(loaded_at) - time * 1000000 > 31536000000000 AS stale_time{props} FROM {feed}"
+    )
+
+
+QUARANTINE_BAD_EVENTS_SQL = f"""
+WITH r AS (
+  {_rules_sql('card_sends', False)}
+  UNION ALL {_rules_sql('card_impressions', False)}
+  UNION ALL {_rules_sql('card_clicks', False)}
+  UNION ALL {_rules_sql('purchase_events', True)}
+  UNION ALL {_rules_sql('custom_events', True)})
+SELECT feed, reason, rows FROM (
+  SELECT feed, 'null_user' AS reason, count(*) FILTER (WHERE null_user) AS rows FROM r GROUP BY feed
+  UNION ALL SELECT feed, 'future_time', count(*) FILTER (WHERE future_time) FROM r GROUP BY feed
+  UNION ALL SELECT feed, 'stale_time', count(*) FILTER (WHERE stale_time) FROM r GROUP BY feed
+  UNION ALL SELECT feed, 'bad_properties', count(*) FILTER (WHERE bad_properties) FROM r GROUP BY feed
+  UNION ALL SELECT feed, 'clean', count(*) FILTER (WHERE NOT (null_user OR future_time OR stale_time OR bad_properties))
+            FROM r GROUP BY feed)
+WHERE rows > 0
+"""

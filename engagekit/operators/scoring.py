@@ -139,3 +139,8 @@ WITH s AS ({POPULARITY_SCALED_SQL}),
            FROM s WHERE scaled_popularity IS NOT NULL)
 SELECT campaign_id, popularity, scaled_popularity, rank FROM r WHERE rank <= 10
 """
+
+CAMPAIGN_POPULARITY_NAMED_SQL = f"""
+SELECT s.campaign_id, c.campaign_name, s.popularity, s.scaled_popularity
+FROM ({POPULARITY_SCALED_SQL}) s LEFT JOIN campaigns c USING (campaign_id)
+"""

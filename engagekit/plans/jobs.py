@@ -13,17 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.config import fresh_dir
+from engagekit.operators import activity, attribution, identity, profiles, quality, rollups, scoring, sessions
 from engagekit.operators import extract as ex
-from engagekit.operators import profiles, rollups, scoring
-from engagekit.plans import refresh
+from engagekit.plans import cleaning, refresh
 from engagekit.sources import catalog
 from engagekit.sources.feeds import (
+    CAMPAIGNS,
     CARD_CLICKS,
+    CARD_FEEDS,
     CARD_IMPRESSIONS,
     CARD_SENDS,
     COUNTED_FEEDS,
     CUSTOM_EVENTS,
     FEEDS,
+    PLATFORM_FEEDS,
+    PROPERTIES_FEEDS,
     PURCHASE_EVENTS,
     read_feed,
     read_feeds,
@@ -222,6 +226,144 @@ def table_overwrite(
 
 def feed_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per feed and required column: is it present?"""
-    from engagekit.operators.quality import schema_report
+    return quality.schema_report(spark, read_feeds(spark, source_dir, FEEDS))
 
-    return schema_report(spark, read_feeds(spark, source_dir, FEEDS))
+
+# ---- engagement analytics ---------------------------------------------------------
+
+
+def _feeds(spark, source_dir, names):
+    return read_feeds(spark, source_dir, names)
+
+
+def deduplicated_user_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = _feeds(spark, source_dir, COUNTED_FEEDS)
+    return activity.deduplicated_user_events(*[f[n] for n in COUNTED_FEEDS])
+
+
+def campaign_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = _feeds(spark, source_dir, CARD_FEEDS)
+    return activity.campaign_funnel(*[f[n] for n in CARD_FEEDS])
+
+
+def card_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = _feeds(spark, source_dir, CARD_FEEDS)
+    return activity.card_engagement(*[f[n] for n in CARD_FEEDS])
+
+
+def campaign_popularity_named(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scaled popularity with the catalogue name; the catalogue join is left to AQE's size checks."""
+    scaled = popularity_scaled(spark, source_dir)
+    names = read_feed(spark, source_dir, CAMPAIGNS).select("campaign_id", "campaign_name")
+    return scaled.join(names, "campaign_id", "left").select(
+        "campaign_id", "campaign_name", "popularity", "scaled_popularity"
+    )
+
+
+def one_sided_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.one_sided_campaigns(campaign_reach(spark, source_dir))
+
+
+def users_sent_never_viewed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.users_sent_never_viewed(
+        read_feed(spark, source_dir, CARD_SENDS), read_feed(spark, source_dir, CARD_IMPRESSIONS)
+    )
+
+
+def user_first_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.user_first_last_seen(_feeds(spark, source_dir, FEEDS))
+
+
+def weekly_user_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = _feeds(spark, source_dir, COUNTED_FEEDS)
+    return activity.weekly_user_events(*[f[n] for n in COUNTED_FEEDS])
+
+
+def purchase_revenue_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.purchase_revenue_by_product(read_feed(spark, source_dir, PURCHASE_EVENTS))
+
+
+def purchase_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attribution.purchase_attribution(
+        read_feed(spark, source_dir, PURCHASE_EVENTS), read_feed(spark, source_dir, CARD_CLICKS)
+    )
+
+
+def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.daily_active_users(_feeds(spark, source_dir, FEEDS))
+
+
+def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.daily_active_users(_feeds(spark, source_dir, FEEDS), approximate=True)
+
+
+def custom_event_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.custom_event_daily_counts(read_feed(spark, source_dir, CUSTOM_EVENTS))
+
+
+def heavy_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.heavy_users(_feeds(spark, source_dir, FEEDS))
+
+
+def shared_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.shared_keys(list(_feeds(spark, source_dir, FEEDS).values()), "device_id")
+
+
+def shared_ad_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.shared_keys([read_feed(spark, source_dir, CUSTOM_EVENTS)], "ad_id")
+
+
+def device_user_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.device_user_clusters(list(_feeds(spark, source_dir, FEEDS).values()))
+
+
+def platform_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.platform_counts(_feeds(spark, source_dir, PLATFORM_FEEDS))
+
+
+def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sessions.user_sessions(read_feed(spark, source_dir, CUSTOM_EVENTS))
+
+
+def approx_campaign_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.approx_reach(
+        {
+            "num_clicks": read_feed(spark, source_dir, CARD_CLICKS),
+            "num_impressions": read_feed(spark, source_dir, CARD_IMPRESSIONS),
+        }
+    )
+
+
+def approx_click_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.approx_quantiles(user_events(spark, source_dir), "number_clicks")
+
+
+# ---- data quality --------------------------------------------------------------------
+
+
+def invalid_properties(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.invalid_properties(_feeds(spark, source_dir, PROPERTIES_FEEDS))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_arrivals(_feeds(spark, source_dir, FEEDS))
+
+
+def arrivals_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.arrivals_per_hour(_feeds(spark, source_dir, FEEDS))
+
+
+def campaign_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.name_variants(_feeds(spark, source_dir, CARD_FEEDS), read_feed(spark, source_dir, CAMPAIGNS))
+
+
+def deduplicate_feeds(spark: SparkSession, source_dir: str, env: str = "local", warehouse: str | None = None) -> DataFrame:
+    e = _env(spark, env, warehouse)
+    return cleaning.deduplicate_feeds(spark, _feeds(spark, source_dir, FEEDS), e.raw)
+
+
+def quarantine_bad_events(
+    spark: SparkSession, source_dir: str, env: str = "local", warehouse: str | None = None
+) -> DataFrame:
+    e = _env(spark, env, warehouse)
+    return cleaning.quarantine_and_land(spark, _feeds(spark, source_dir, FEEDS), e.raw)

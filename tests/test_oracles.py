@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from engagekit.operators import extract, profiles, rollups, scoring
-from engagekit.plans import jobs, refresh
+from engagekit.operators import activity, attribution, extract, profiles, quality, rollups, scoring, sessions
+from engagekit.plans import cleaning, jobs, refresh
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -40,6 +40,28 @@ CASES = [
     ("publish_campaign_popularity", jobs.publish_campaign_popularity, scoring.POPULARITY_SCALED_SQL),
     ("table_overwrite", jobs.table_overwrite, extract.EXTRACT_CLICKS_SQL),
     ("table_scan", jobs.table_scan, "SELECT * FROM card_sends"),
+    ("deduplicated_user_events", jobs.deduplicated_user_events, activity.DEDUPLICATED_USER_EVENTS_SQL),
+    ("campaign_funnel", jobs.campaign_funnel, activity.CAMPAIGN_FUNNEL_SQL),
+    ("card_engagement", jobs.card_engagement, activity.CARD_ENGAGEMENT_SQL),
+    ("campaign_popularity_named", jobs.campaign_popularity_named, scoring.CAMPAIGN_POPULARITY_NAMED_SQL),
+    ("one_sided_campaigns", jobs.one_sided_campaigns, activity.ONE_SIDED_CAMPAIGNS_SQL),
+    ("users_sent_never_viewed", jobs.users_sent_never_viewed, activity.USERS_SENT_NEVER_VIEWED_SQL),
+    ("user_first_last_seen", jobs.user_first_last_seen, activity.USER_FIRST_LAST_SEEN_SQL),
+    ("weekly_user_events", jobs.weekly_user_events, activity.WEEKLY_USER_EVENTS_SQL),
+    ("purchase_revenue_by_product", jobs.purchase_revenue_by_product, activity.PURCHASE_REVENUE_BY_PRODUCT_SQL),
+    ("purchase_attribution", jobs.purchase_attribution, attribution.PURCHASE_ATTRIBUTION_SQL),
+    ("daily_active_users", jobs.daily_active_users, activity.DAILY_ACTIVE_USERS_SQL),
+    ("custom_event_daily_counts", jobs.custom_event_daily_counts, activity.CUSTOM_EVENT_DAILY_COUNTS_SQL),
+    ("heavy_users", jobs.heavy_users, activity.HEAVY_USERS_SQL),
+    ("shared_devices", jobs.shared_devices, activity.SHARED_DEVICES_SQL),
+    ("shared_ad_ids", jobs.shared_ad_ids, activity.SHARED_AD_IDS_SQL),
+    ("platform_counts", jobs.platform_counts, activity.PLATFORM_COUNTS_SQL),
+    ("user_sessions", jobs.user_sessions, sessions.USER_SESSIONS_SQL),
+    ("invalid_properties", jobs.invalid_properties, quality.INVALID_PROPERTIES_SQL),
+    ("late_arrivals", jobs.late_arrivals, quality.LATE_ARRIVALS_SQL),
+    ("arrivals_per_hour", jobs.arrivals_per_hour, quality.ARRIVALS_PER_HOUR_SQL),
+    ("deduplicate_feeds", jobs.deduplicate_feeds, cleaning.DEDUPLICATE_FEEDS_SQL),
+    ("quarantine_bad_events", jobs.quarantine_bad_events, quality.QUARANTINE_BAD_EVENTS_SQL),
 ]
 
 
