@@ -16,6 +16,7 @@ from engagekit.config import fresh_dir
 from engagekit.operators import activity, attribution, identity, profiles, quality, rollups, scoring, sessions
 from engagekit.operators import extract as ex
 from engagekit.plans import cleaning, refresh
+from engagekit.streaming import jobs as streaming
 from engagekit.sources import catalog
 from engagekit.sources.feeds import (
     CAMPAIGNS,
@@ -31,6 +32,7 @@ from engagekit.sources.feeds import (
     PURCHASE_EVENTS,
     read_feed,
     read_feeds,
+    stream_feed,
 )
 
 
@@ -367,3 +369,103 @@ def quarantine_bad_events(
 ) -> DataFrame:
     e = _env(spark, env, warehouse)
     return cleaning.quarantine_and_land(spark, _feeds(spark, source_dir, FEEDS), e.raw)
+
+
+# ---- streaming -------------------------------------------------------------------------
+
+
+def _stream_checkpoint(spark: SparkSession, checkpoint: str | None) -> str:
+    return checkpoint or fresh_dir(spark, "streams")
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def streaming_user_events(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = "local",
+    warehouse: str | None = None,
+    checkpoint: str | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    """Stream the four count feeds into agg_user_events; return the table once caught up."""
+    e = _env(spark, env, warehouse)
+    streams = {
+        name: stream_feed(spark, source_dir, feed) for name, feed in zip(rollups.USER_COUNT_COLUMNS, COUNTED_FEEDS)
+    }
+    _run(streaming.run_user_events(spark, streams, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
+    return e.processed.read(spark, refresh.AGG_USER_EVENTS)
+
+
+def streaming_campaign_reach(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = "local",
+    warehouse: str | None = None,
+    checkpoint: str | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    e = _env(spark, env, warehouse)
+    streams = {
+        "num_clicks": stream_feed(spark, source_dir, CARD_CLICKS),
+        "num_impressions": stream_feed(spark, source_dir, CARD_IMPRESSIONS),
+    }
+    _run(streaming.run_campaign_reach(spark, streams, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
+    return e.processed.read(spark, "campaign_reach")
+
+
+def streaming_send_profile(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = "local",
+    warehouse: str | None = None,
+    checkpoint: str | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    e = _env(spark, env, warehouse)
+    sends = stream_feed(spark, source_dir, CARD_SENDS)
+    _run(streaming.run_send_profile(spark, sends, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
+    return e.processed.read(spark, "send_feed_profile")
+
+
+def streaming_deduplicated_impressions(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = "local",
+    warehouse: str | None = None,
+    checkpoint: str | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    """Land card impressions from a stream, each event id once; return the landed rows."""
+    e = _env(spark, env, warehouse)
+    table = "card_impressions_dedup"
+    stream = stream_feed(spark, source_dir, CARD_IMPRESSIONS)
+    _run(
+        streaming.run_deduplicated_landing(
+            spark, stream, e.raw, _stream_checkpoint(spark, checkpoint), table, available_now=available_now
+        )
+    )
+    return spark.read.parquet(e.raw.path(table))
+
+
+def hourly_impressions(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = "local",
+    warehouse: str | None = None,
+    checkpoint: str | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    """Hourly impressions and viewers per campaign, kept by a stream over the impression feed."""
+    e = _env(spark, env, warehouse)
+    stream = stream_feed(spark, source_dir, CARD_IMPRESSIONS)
+    _run(
+        streaming.run_hourly_impressions(
+            spark, stream, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now
+        )
+    )
+    return e.processed.read(spark, "hourly_impressions")
