@@ -78,10 +78,18 @@ class Layer:
         """Forget the registration; the files stay where they are."""
         spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
+    def _registered_location(self, spark: SparkSession, table: str) -> str | None:
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").where("col_name = 'Location'").collect()
+        return rows[0]["data_type"] if rows else None
+
     def _register_if_stored(self, spark: SparkSession, table: str) -> None:
+        """Make the catalog name point at this layer's path for ``table``."""
         if self.exists(spark, table):
-            spark.catalog.refreshTable(self.qualified(table))
-            return
+            location = (self._registered_location(spark, table) or "").removeprefix("file:")
+            if location.rstrip("/") == self.path(table).removeprefix("file:").rstrip("/"):
+                spark.catalog.refreshTable(self.qualified(table))
+                return
+            self.drop(spark, table)  # registered elsewhere; the files there stay
         try:
             spark.read.parquet(self.path(table)).schema
         except AnalysisException:
