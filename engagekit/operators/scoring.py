@@ -56,9 +56,8 @@ def min_max_scale(
 ) -> DataFrame:
     """Append ``column`` min-max scaled to [low, high] over the whole frame."""
     name = name or f"scaled_{column}"
-    lo = df.select(F.min(column)).scalar()
-    hi = df.select(F.max(column)).scalar()
-    return df.withColumn(name, scale_expr(F.col(column), lo, hi, low, high))
+    b = df.select(F.struct(F.min(column).alias("lo"), F.max(column).alias("hi"))).scalar()
+    return df.withColumn(name, scale_expr(F.col(column), b["lo"], b["hi"], low, high))
 
 
 def scale_with_bounds(

@@ -11,7 +11,7 @@ from engagekit.operators.activity import deduplicate, union_all
 from engagekit.operators.extract import extract
 from engagekit.operators.quality import with_reasons
 from engagekit.sources.catalog import Layer
-from engagekit.sources.feeds import RAW_TABLES
+from engagekit.sources.feeds import PROPERTIES_FEEDS, RAW_TABLES
 
 
 def deduplicate_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], layer: Layer) -> DataFrame:
@@ -39,14 +39,18 @@ def deduplicate_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], layer
 def quarantine_and_land(spark: SparkSession, feeds: Mapping[str, DataFrame], raw: Layer) -> DataFrame:
     """Split each feed by the row rules, keep the failures, land the clean rows.
 
-    Rules are evaluated once per row: the flagged feed is checkpointed to the
-    shared checkpoint folder, and the quarantine table, the landed raw table
-    and the report are all read from that copy. Returns rows per feed and
-    reason ('clean' for rows breaking no rule).
+    Where a rule needs the Python JSON check, the flagged feed is
+    checkpointed to the shared checkpoint folder so the check runs once per
+    row; the quarantine table, the landed raw table and the report are read
+    from that copy. Other feeds' rules are cheap column expressions and are
+    re-evaluated in each scan instead of being copied. Returns rows per feed
+    and reason ('clean' for rows breaking no rule).
     """
     parts = []
     for feed, df in feeds.items():
-        flagged = with_reasons(df, feed).checkpoint()
+        flagged = with_reasons(df, feed)
+        if feed in PROPERTIES_FEEDS:
+            flagged = flagged.checkpoint()
         raw.overwrite(spark, flagged.where(F.size("reasons") > 0), f"{feed}_quarantine")
         raw.overwrite(spark, extract(flagged.where(F.size("reasons") == 0), feed), RAW_TABLES[feed])
         reasons = F.when(F.size("reasons") == 0, F.array(F.lit("clean"))).otherwise(F.col("reasons"))

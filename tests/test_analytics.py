@@ -149,3 +149,21 @@ def test_rollup_counts_sum_to_feed_rows(spark, events):
         assert not (out[name] == 0).any()
     null_rows = out[out["user_id"].isna()]
     assert len(null_rows) == len({f for u, f in events if u is None})
+
+
+def test_sessions_cross_day_boundaries_and_gap_is_inclusive(spark):
+    from engagekit.operators.sessions import user_sessions
+
+    day = 86400 * 20000
+    rows = [
+        ("e1", "u", day - 1000),  # before midnight
+        ("e2", "u", day + 700),  # 1700 s later, after midnight: same session
+        ("e3", "u", day + 2500),  # exactly 1800 s later: same session
+        ("e3", "u", day + 2500),  # repeated delivery
+        ("e4", "u", day + 4301),  # 1801 s later: new session
+        ("e5", "v", day + 10),
+        ("e6", None, day + 20),
+    ]
+    df = spark.createDataFrame(rows, "id string, user_id string, time bigint")
+    got = sorted(tuple(r) for r in user_sessions(df).collect())
+    assert got == [("u", day - 1000, day + 2500, 3), ("u", day + 4301, day + 4301, 1), ("v", day + 10, day + 10, 1)]
