@@ -57,7 +57,9 @@ def small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Equal edge sets (both hold distinct edges): no edge appears in only one."""
+    both = a.unionByName(b).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    return both.where(F.col("n") == 1).isEmpty()
 
 
 def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:

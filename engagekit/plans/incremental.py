@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -37,9 +37,12 @@ def _marks(spark: SparkSession, raw: Layer) -> dict[str, object]:
 def land_new_rows(spark: SparkSession, feeds: Mapping[str, DataFrame], raw: Layer) -> DataFrame:
     """Append each feed's rows newer than its mark to its raw table, then advance the mark.
 
-    A run that finds no new rows appends nothing. Marks advance only after
-    the rows are appended, so a failed run lands its rows again on retry
-    rather than skipping them. Returns the rows now in each raw table.
+    The new mark is observed during the append itself (an ``Observation``
+    metric), so it is exactly the greatest arrival time among the rows
+    written, with no second pass over the feed. A run that finds no new
+    rows appends nothing. Marks advance only after the rows are appended, so
+    a failed run lands its rows again on retry rather than skipping them.
+    Returns the rows now in each raw table.
     """
     require_columns(feeds, {f: tuple(REQUIRED_COLUMNS[f]) + ("loaded_at",) for f in feeds})
     marks = _marks(spark, raw)
@@ -47,13 +50,11 @@ def land_new_rows(spark: SparkSession, feeds: Mapping[str, DataFrame], raw: Laye
     for feed, df in feeds.items():
         mark = marks.get(feed)
         fresh = df if mark is None else df.where(F.col("loaded_at") > F.lit(mark))
-        # The new mark bounds exactly the rows appended below.
-        top = fresh.agg(F.max("loaded_at").alias("m")).first()["m"]
-        if top is None:
-            continue
-        batch = fresh.where(F.col("loaded_at") <= F.lit(top))
-        raw.append(spark, extract(batch, feed), RAW_TABLES[feed])
-        new_marks[feed] = top
+        seen = Observation(f"landing_{feed}")
+        observed = fresh.observe(seen, F.max("loaded_at").alias("mark"), F.count(F.lit(1)).alias("rows"))
+        raw.append(spark, extract(observed, feed), RAW_TABLES[feed])
+        if seen.get["rows"]:
+            new_marks[feed] = seen.get["mark"]
     if new_marks != marks:
         raw.overwrite(spark, spark.createDataFrame(sorted(new_marks.items()), MARKS_SCHEMA), MARKS_TABLE)
     return table_counts(spark, raw, [RAW_TABLES[f] for f in feeds])
