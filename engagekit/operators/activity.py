@@ -362,3 +362,51 @@ FROM (
   UNION ALL SELECT 'custom_events', platform FROM custom_events)
 GROUP BY ALL
 """
+
+
+def variation_engagement(sends: DataFrame, impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per campaign and message variation: distinct users sent, shown and clicking, and the click-through."""
+    r = reach(
+        {"sent_users": sends, "viewed_users": impressions, "clicked_users": clicks},
+        key=["campaign_id", "message_variation_id"],
+    )
+    r = r.select(
+        "campaign_id", "message_variation_id", _zero("sent_users"), _zero("viewed_users"), _zero("clicked_users")
+    )
+    return r.withColumn("click_through", _ratio("clicked_users", "viewed_users"))
+
+
+def workspace_popularity(scores: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Campaign popularity min-max scaled to 1..100 within each owning workspace.
+
+    The workspace comes from the catalogue (NULL for campaigns it lacks,
+    which are scaled among themselves). Bounds are one row per workspace;
+    they are joined back on the workspace key with NULL-safe equality.
+    """
+    owned = scores.join(campaigns.select("campaign_id", "app_group_id"), "campaign_id", "left")
+    b = owned.groupBy("app_group_id").agg(F.min("popularity").alias("_lo"), F.max("popularity").alias("_hi"))
+    b = b.withColumnRenamed("app_group_id", "_ws")
+    joined = owned.join(b, owned["app_group_id"].eqNullSafe(b["_ws"]), "left")
+    factor = F.try_divide(F.lit(99.0), (F.col("_hi") - F.col("_lo")).cast("double"))
+    scaled = F.lit(1.0) + (F.col("popularity") - F.col("_lo")).cast("double") * factor
+    return joined.select(
+        "app_group_id", "campaign_id", "popularity", scaled.alias("workspace_scaled_popularity")
+    )
+
+
+VARIATION_ENGAGEMENT_SQL = """
+WITH k AS (SELECT campaign_id, message_variation_id FROM card_sends
+           UNION SELECT campaign_id, message_variation_id FROM card_impressions
+           UNION SELECT campaign_id, message_variation_id FROM card_clicks),
+     s AS (SELECT campaign_id, message_variation_id, count(DISTINCT user_id) AS n FROM card_sends GROUP BY ALL),
+     i AS (SELECT campaign_id, message_variation_id, count(DISTINCT user_id) AS n FROM card_impressions GROUP BY ALL),
+     c AS (SELECT campaign_id, message_variation_id, count(DISTINCT user_id) AS n FROM card_clicks GROUP BY ALL)
+SELECT k.campaign_id, k.message_variation_id, coalesce(s.n, 0) AS sent_users,
+       coalesce(i.n, 0) AS viewed_users, coalesce(c.n, 0) AS clicked_users,
+       CASE WHEN coalesce(i.n, 0) > 0 THEN coalesce(c.n, 0)::DOUBLE / i.n END AS click_through
+FROM k
+LEFT JOIN s ON s.campaign_id = k.campaign_id AND s.message_variation_id IS NOT DISTINCT FROM k.message_variation_id
+LEFT JOIN i ON i.campaign_id = k.campaign_id AND i.message_variation_id IS NOT DISTINCT FROM k.message_variation_id
+LEFT JOIN c ON c.campaign_id = k.campaign_id AND c.message_variation_id IS NOT DISTINCT FROM k.message_variation_id
+WHERE k.campaign_id IS NOT NULL
+"""

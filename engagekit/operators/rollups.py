@@ -73,21 +73,25 @@ def event_counts(feeds: Mapping[str, DataFrame], key: str = "user_id") -> DataFr
     return union.groupBy(F.col(key), null_feed).agg(*counts).select(key, *names)
 
 
-def reach(feeds: Mapping[str, DataFrame], key: str = "campaign_id", of: str = "user_id") -> DataFrame:
+def reach(
+    feeds: Mapping[str, DataFrame], key: str | Sequence[str] = "campaign_id", of: str = "user_id"
+) -> DataFrame:
     """Fused outer merge of per-feed distinct counts.
 
-    One row per non-null key in any feed; each count is the number of
-    distinct non-null ``of`` values among that feed's rows for the key, 0
-    when all of them are NULL, NULL when the feed has no row for the key.
-    The distinct (key, of, feed) triples are formed first (partial
-    aggregation removes repeats before the shuffle), then counted per key.
+    One row per non-null key in any feed (a composite key needs its first
+    column non-null); each count is the number of distinct non-null ``of``
+    values among that feed's rows for the key, 0 when all of them are NULL,
+    NULL when the feed has no row for the key. The distinct (key, of, feed)
+    triples are formed first (partial aggregation removes repeats before
+    the shuffle), then counted per key.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     names = list(feeds)
-    frames = [df.where(F.col(key).isNotNull()) for df in feeds.values()]
-    triples = _tagged_union(frames, [key, of]).distinct()
+    frames = [df.where(F.col(keys[0]).isNotNull()) for df in feeds.values()]
+    triples = _tagged_union(frames, [*keys, of]).distinct()
     known = F.when(F.col(of).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
     counts = [F.sum(_per_feed(i, known)).alias(name) for i, name in enumerate(names)]
-    return triples.groupBy(key).agg(*counts)
+    return triples.groupBy(*keys).agg(*counts)
 
 
 def zero_filled(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -143,3 +143,13 @@ CAMPAIGN_POPULARITY_NAMED_SQL = f"""
 SELECT s.campaign_id, c.campaign_name, s.popularity, s.scaled_popularity
 FROM ({POPULARITY_SCALED_SQL}) s LEFT JOIN campaigns c USING (campaign_id)
 """
+
+WORKSPACE_POPULARITY_SQL = f"""
+WITH s AS (SELECT x.*, c.app_group_id FROM ({POPULARITY_SCORE_SQL}) x LEFT JOIN campaigns c USING (campaign_id)),
+     b AS (SELECT app_group_id, min(popularity) AS lo, max(popularity) AS hi FROM s GROUP BY app_group_id)
+SELECT s.app_group_id, s.campaign_id, s.popularity,
+       CASE WHEN b.hi = b.lo THEN NULL
+            ELSE 1.0::DOUBLE + (s.popularity - b.lo) * (99.0::DOUBLE / (b.hi - b.lo)) END
+         AS workspace_scaled_popularity
+FROM s LEFT JOIN b ON s.app_group_id IS NOT DISTINCT FROM b.app_group_id
+"""

@@ -469,3 +469,17 @@ def hourly_impressions(
         )
     )
     return e.processed.read(spark, "hourly_impressions")
+
+
+# ---- further engagement reports ------------------------------------------------------------
+
+
+def variation_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per campaign and message variation: distinct users sent, shown and clicking."""
+    f = _feeds(spark, source_dir, CARD_FEEDS)
+    return activity.variation_engagement(*[f[n] for n in CARD_FEEDS])
+
+
+def workspace_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign popularity scaled 1..100 within each owning workspace."""
+    return activity.workspace_popularity(popularity_score(spark, source_dir), read_feed(spark, source_dir, CAMPAIGNS))

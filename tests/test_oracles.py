@@ -6,6 +6,7 @@ import pytest
 
 from engagekit.operators import activity, attribution, extract, profiles, quality, rollups, scoring, sessions
 from engagekit.plans import cleaning, jobs, refresh
+from engagekit.streaming import jobs as streaming
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -62,6 +63,13 @@ CASES = [
     ("arrivals_per_hour", jobs.arrivals_per_hour, quality.ARRIVALS_PER_HOUR_SQL),
     ("deduplicate_feeds", jobs.deduplicate_feeds, cleaning.DEDUPLICATE_FEEDS_SQL),
     ("quarantine_bad_events", jobs.quarantine_bad_events, quality.QUARANTINE_BAD_EVENTS_SQL),
+    ("variation_engagement", jobs.variation_engagement, activity.VARIATION_ENGAGEMENT_SQL),
+    ("workspace_popularity", jobs.workspace_popularity, scoring.WORKSPACE_POPULARITY_SQL),
+    ("streaming_user_events", jobs.streaming_user_events, rollups.USER_EVENTS_SQL),
+    ("streaming_campaign_reach", jobs.streaming_campaign_reach, rollups.CAMPAIGN_REACH_SQL),
+    ("streaming_send_profile", jobs.streaming_send_profile, profiles.SEND_FEED_PROFILE_SQL),
+    ("streaming_deduplicated_impressions", jobs.streaming_deduplicated_impressions, streaming.DEDUPLICATED_IMPRESSIONS_SQL),
+    ("hourly_impressions", jobs.hourly_impressions, streaming.HOURLY_IMPRESSIONS_SQL),
 ]
 
 
