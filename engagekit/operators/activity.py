@@ -31,9 +31,15 @@ def tagged(feeds: Mapping[str, DataFrame], *columns) -> DataFrame:
     )
 
 
-def deduplicate(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per ``key``. Rows sharing a key are whole-row copies, so any one is kept."""
-    return df.dropDuplicates([key])
+def deduplicate(df: DataFrame) -> DataFrame:
+    """One row per event id.
+
+    Rows sharing an id are whole-row copies, so removing repeated rows is
+    enough. Grouping on the whole (projected) row keeps the aggregation
+    hash-based; ``dropDuplicates([id])`` would carry every other column
+    through a ``first()`` buffer, which forces a sort-based aggregate.
+    """
+    return df.distinct()
 
 
 def distinct_event_counts(feeds: Mapping[str, DataFrame], key: str = "user_id", event: str = "id") -> DataFrame:

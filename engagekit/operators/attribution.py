@@ -40,7 +40,7 @@ def attributed_purchases(
     buys = (
         purchases.where(F.col("user_id").isNotNull())
         .select("id", "user_id", "time", "price")
-        .dropDuplicates(["id"])
+        .distinct()  # rows sharing an id are copies
     )
     # One click per user and second: the least campaign id of that second.
     taps = (

@@ -91,7 +91,7 @@ def invalid_properties(feeds: Mapping[str, DataFrame]) -> DataFrame:
     parts = [
         df.where(~is_json_object(F.col("properties")))
         .select(F.lit(feed).alias("feed"), "id", "properties")
-        .dropDuplicates(["id"])
+        .distinct()  # rows sharing an id are copies
         for feed, df in feeds.items()
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
