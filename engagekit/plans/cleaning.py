@@ -16,8 +16,7 @@ from engagekit.sources.feeds import PROPERTIES_FEEDS, RAW_TABLES
 
 def deduplicate_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], layer: Layer) -> DataFrame:
     """Write ``<feed>_dedup`` (one row per id) for each feed; report the rows removed."""
-    for feed, df in feeds.items():
-        layer.overwrite(spark, deduplicate(df), f"{feed}_dedup")
+    layer.overwrite_all(spark, {f"{feed}_dedup": deduplicate(df) for feed, df in feeds.items()})
     parts = []
     for feed, df in feeds.items():
         written = layer.read(spark, f"{feed}_dedup")
@@ -46,13 +45,17 @@ def quarantine_and_land(spark: SparkSession, feeds: Mapping[str, DataFrame], raw
     re-evaluated in each scan instead of being copied. Returns rows per feed
     and reason ('clean' for rows breaking no rule).
     """
+    flagged_feeds = {feed: with_reasons(df, feed) for feed, df in feeds.items()}
+    flagged_feeds = {
+        feed: flagged.checkpoint() if feed in PROPERTIES_FEEDS else flagged for feed, flagged in flagged_feeds.items()
+    }
+    writes = {}
+    for feed, flagged in flagged_feeds.items():
+        writes[f"{feed}_quarantine"] = flagged.where(F.size("reasons") > 0)
+        writes[RAW_TABLES[feed]] = extract(flagged.where(F.size("reasons") == 0), feed)
+    raw.overwrite_all(spark, writes)
     parts = []
-    for feed, df in feeds.items():
-        flagged = with_reasons(df, feed)
-        if feed in PROPERTIES_FEEDS:
-            flagged = flagged.checkpoint()
-        raw.overwrite(spark, flagged.where(F.size("reasons") > 0), f"{feed}_quarantine")
-        raw.overwrite(spark, extract(flagged.where(F.size("reasons") == 0), feed), RAW_TABLES[feed])
+    for feed, flagged in flagged_feeds.items():
         reasons = F.when(F.size("reasons") == 0, F.array(F.lit("clean"))).otherwise(F.col("reasons"))
         parts.append(
             flagged.select(F.explode(reasons).alias("reason"))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from engagekit.operators.extract import extract
 from engagekit.operators.rollups import USER_COUNT_COLUMNS, user_events
 from engagekit.plans.refresh import AGG_USER_EVENTS, table_counts
-from engagekit.sources.catalog import Layer
+from engagekit.sources.catalog import Layer, run_concurrently
 from engagekit.sources.feeds import RAW_TABLES, REQUIRED_COLUMNS, require_columns
 
 MARKS_TABLE = "landing_marks"
@@ -46,15 +46,18 @@ def land_new_rows(spark: SparkSession, feeds: Mapping[str, DataFrame], raw: Laye
     """
     require_columns(feeds, {f: tuple(REQUIRED_COLUMNS[f]) + ("loaded_at",) for f in feeds})
     marks = _marks(spark, raw)
-    new_marks = dict(marks)
-    for feed, df in feeds.items():
+    raw.ensure(spark)
+
+    def append_new(feed: str, df: DataFrame):
         mark = marks.get(feed)
         fresh = df if mark is None else df.where(F.col("loaded_at") > F.lit(mark))
         seen = Observation(f"landing_{feed}")
         observed = fresh.observe(seen, F.max("loaded_at").alias("mark"), F.count(F.lit(1)).alias("rows"))
         raw.append(spark, extract(observed, feed), RAW_TABLES[feed])
-        if seen.get["rows"]:
-            new_marks[feed] = seen.get["mark"]
+        return seen.get["mark"] if seen.get["rows"] else mark
+
+    tops = run_concurrently({feed: (lambda feed=feed, df=df: append_new(feed, df)) for feed, df in feeds.items()})
+    new_marks = {**marks, **{feed: top for feed, top in tops.items() if top is not None}}
     if new_marks != marks:
         raw.overwrite(spark, spark.createDataFrame(sorted(new_marks.items()), MARKS_SCHEMA), MARKS_TABLE)
     return table_counts(spark, raw, [RAW_TABLES[f] for f in feeds])

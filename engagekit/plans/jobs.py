@@ -190,8 +190,10 @@ def campaign_popularity_refresh(
 ) -> DataFrame:
     """Land clicks and impressions, then score and publish from the landed copy."""
     e = _env(spark, env, warehouse)
-    for feed in (CARD_CLICKS, CARD_IMPRESSIONS):
-        e.raw.overwrite(spark, ex.extract(read_feed(spark, source_dir, feed), feed), refresh.RAW_TABLES[feed])
+    e.raw.overwrite_all(
+        spark,
+        {refresh.RAW_TABLES[f]: ex.extract(read_feed(spark, source_dir, f), f) for f in (CARD_CLICKS, CARD_IMPRESSIONS)},
+    )
     return refresh.refresh_campaign_popularity(spark, e.raw, e.processed)
 
 

@@ -87,8 +87,7 @@ def land_raw_events(spark: SparkSession, feeds: Mapping[str, DataFrame], raw: La
     each raw table.
     """
     require_columns(feeds, {f: REQUIRED_COLUMNS[f] for f in FEEDS})
-    for feed in FEEDS:
-        raw.overwrite(spark, extract(feeds[feed], feed), RAW_TABLES[feed])
+    raw.overwrite_all(spark, {RAW_TABLES[f]: extract(feeds[f], f) for f in FEEDS})
     return table_counts(spark, raw, [RAW_TABLES[f] for f in FEEDS])
 
 

@@ -14,6 +14,8 @@ validate their inputs before the first write.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -29,6 +31,15 @@ class UnknownEnvironmentError(ValueError):
     """An environment name outside ENVIRONMENTS."""
 
 
+def run_concurrently(tasks: Mapping[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions from a small thread pool; raise the first failure."""
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 @dataclass(frozen=True)
 class Layer:
     """One database of tables, stored below ``location``."""
@@ -58,6 +69,16 @@ class Layer:
             .saveAsTable(self.qualified(table))
         )
 
+    def overwrite_all(self, spark: SparkSession, frames: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, submitting the independent writes concurrently.
+
+        Spark schedules jobs from several threads side by side, so the last
+        tasks of one write overlap with the next write instead of idling
+        the cluster. Every write is attempted; the first failure is raised.
+        """
+        self.ensure(spark)
+        run_concurrently({t: (lambda t=t, df=df: self.overwrite(spark, df, t)) for t, df in frames.items()})
+
     def append(self, spark: SparkSession, df: DataFrame, table: str) -> None:
         """Add the rows of ``df`` to ``table``, creating it when missing."""
         self.ensure(spark)
