@@ -9,8 +9,6 @@ helpers; both are applied per value, never per group.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,34 +69,48 @@ def normal_currency(c: str | Column = "currency") -> Column:
     return F.upper(strip_space(c))
 
 
-def _reject_constant(name: str) -> float:
-    raise ValueError(f"not JSON: {name}")
+def _json_object_check():
+    # Built as a closure so the vectorised function ships to Python workers
+    # by value, without needing this package installed there.
+    import json
 
+    def reject_constant(name):
+        raise ValueError(f"not JSON: {name}")
 
-def _is_json_object(text: str | None) -> bool:
-    if text is None:
-        return False
-    try:
-        value = json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return False
-    return isinstance(value, dict)
+    def one(text):
+        if text is None:
+            return False
+        try:
+            value = json.loads(text, parse_constant=reject_constant)
+        except (ValueError, RecursionError):
+            return False
+        return isinstance(value, dict)
 
+    def check(texts: pd.Series) -> pd.Series:
+        return texts.map(one).astype(bool)
 
-@F.pandas_udf(BooleanType())
-def is_json_object(texts: pd.Series) -> pd.Series:
-    """True when the text is valid JSON (RFC 8259) whose top level is an object.
+    return one, check
 
-    Truncated text, trailing garbage, NaN/Infinity literals and raw control
-    characters inside strings are invalid; NULL gives false.
-    """
-    return texts.map(_is_json_object).astype(bool)
+
+_is_json_object, _check_json_objects = _json_object_check()
+
+is_json_object = F.pandas_udf(_check_json_objects, BooleanType())
+is_json_object.__doc__ = """True when the text is valid JSON (RFC 8259) whose top level is an object.
+
+Truncated text, trailing garbage, NaN/Infinity literals and raw control
+characters inside strings are invalid; NULL gives false.
+"""
+
+
+def _casefold_all():
+    def fold(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda s: s.casefold() if isinstance(s, str) else None)
+
+    return fold
 
 
-@F.pandas_udf(StringType())
-def casefold(texts: pd.Series) -> pd.Series:
-    """Unicode full case folding ('Größe' and 'GRÖSSE' agree); NULL stays NULL."""
-    return texts.map(lambda s: s.casefold() if isinstance(s, str) else None)
+# Unicode full case folding ('Größe' and 'GRÖSSE' agree); NULL stays NULL.
+casefold = F.pandas_udf(_casefold_all(), StringType())
 
 
 def normal_name(c: str | Column) -> Column:
