@@ -32,6 +32,7 @@ from engagekit.sources.feeds import (
     PURCHASE_EVENTS,
     read_feed,
     read_feeds,
+    register_feeds,
     stream_feed,
 )
 
@@ -48,8 +49,9 @@ def _env(spark: SparkSession, env: str, warehouse: str | None) -> catalog.Enviro
 
 
 def table_scan(spark: SparkSession, source_dir: str, name: str = CARD_SENDS) -> DataFrame:
-    """A whole feed, as stored."""
-    return read_feed(spark, source_dir, name)
+    """A whole feed, read by name as stored."""
+    register_feeds(spark, source_dir, [name])
+    return spark.table(name)
 
 
 def extract_sends(spark: SparkSession, source_dir: str) -> DataFrame:

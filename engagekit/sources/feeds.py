@@ -71,6 +71,12 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(source_dir, name))
 
 
+def register_feeds(spark: SparkSession, source_dir: str, names: Iterable[str] = FEEDS + (CAMPAIGNS,)) -> None:
+    """Name each feed in the session (temporary views), so it can be read by name."""
+    for name in names:
+        read_feed(spark, source_dir, name).createOrReplaceTempView(name)
+
+
 def read_feeds(
     spark: SparkSession, source_dir: str, names: Iterable[str] = FEEDS
 ) -> dict[str, DataFrame]:
