@@ -40,9 +40,11 @@ def land_new_rows(spark: SparkSession, feeds: Mapping[str, DataFrame], raw: Laye
     The new mark is observed during the append itself (an ``Observation``
     metric), so it is exactly the greatest arrival time among the rows
     written, with no second pass over the feed. A run that finds no new
-    rows appends nothing. Marks advance only after the rows are appended, so
-    a failed run lands its rows again on retry rather than skipping them.
-    Returns the rows now in each raw table.
+    rows appends nothing. Each run's rows form an increment named after the
+    mark it started from, and marks advance only after the rows are
+    written: a run that fails after writing rows is retried from the same
+    mark, and its increment replaces the earlier attempt, so no row is
+    lost or landed twice. Returns the rows now in each raw table.
     """
     require_columns(feeds, {f: tuple(REQUIRED_COLUMNS[f]) + ("loaded_at",) for f in feeds})
     marks = _marks(spark, raw)
@@ -53,7 +55,8 @@ def land_new_rows(spark: SparkSession, feeds: Mapping[str, DataFrame], raw: Laye
         fresh = df if mark is None else df.where(F.col("loaded_at") > F.lit(mark))
         seen = Observation(f"landing_{feed}")
         observed = fresh.observe(seen, F.max("loaded_at").alias("mark"), F.count(F.lit(1)).alias("rows"))
-        raw.append(spark, extract(observed, feed), RAW_TABLES[feed])
+        start = "first" if mark is None else mark.strftime("%Y%m%dT%H%M%S%f")
+        raw.write_increment(spark, extract(observed, feed), RAW_TABLES[feed], start)
         return seen.get["mark"] if seen.get["rows"] else mark
 
     tops = run_concurrently({feed: (lambda feed=feed, df=df: append_new(feed, df)) for feed, df in feeds.items()})

@@ -3,7 +3,8 @@
 Tables are external Parquet tables registered in the session catalog under
 ``<env>_<layer>.<table>``, each at an explicit path below the layer's
 location. Writing replaces a table whole (drop the registration, rewrite
-the path, register again); appending adds files. Reading by name registers
+the path, register again); appending adds files; an increment is a folder
+of files inside the table's folder that a retry replaces. Reading by name registers
 a table that exists on storage but not yet in this catalog, so a new
 application can pick up tables an earlier one wrote.
 
@@ -66,9 +67,25 @@ class Layer:
             df.write.mode("overwrite")
             .format("parquet")
             .option("path", self.path(table))
+            .option("recursiveFileLookup", "true")
             .saveAsTable(self.qualified(table))
         )
 
+    def write_increment(self, spark: SparkSession, df: DataFrame, table: str, increment: str) -> None:
+        """Add ``df`` to ``table`` as the increment named ``increment``.
+
+        The rows go to their own folder inside the table's folder, written
+        with overwrite: repeating an increment (a retry after a failure)
+        replaces it rather than adding its rows twice. Tables read files in
+        nested folders, so an increment is part of the table once written.
+        """
+        self.ensure(spark)
+        self._register_if_stored(spark, table)
+        if not self.exists(spark, table):
+            self.overwrite(spark, spark.createDataFrame([], df.schema), table)
+        df.write.mode("overwrite").parquet(f"{self.path(table)}/increment-{increment}")
+        spark.catalog.refreshTable(self.qualified(table))
+
     def overwrite_all(self, spark: SparkSession, frames: Mapping[str, DataFrame]) -> None:
         """Replace several tables, submitting the independent writes concurrently.
 
@@ -87,6 +104,7 @@ class Layer:
             df.write.mode("append")
             .format("parquet")
             .option("path", self.path(table))
+            .option("recursiveFileLookup", "true")
             .saveAsTable(self.qualified(table))
         )
 
@@ -116,7 +134,9 @@ class Layer:
         except AnalysisException:
             return  # nothing stored there yet
         self.ensure(spark)
-        spark.catalog.createTable(self.qualified(table), path=self.path(table), source="parquet")
+        spark.catalog.createTable(
+            self.qualified(table), path=self.path(table), source="parquet", recursiveFileLookup="true"
+        )
 
 
 @dataclass(frozen=True)

@@ -118,3 +118,22 @@ def test_merge_adds_counts_and_inserts_users(spark, warehouse):
     merged = incremental.merge_user_events(spark, dict(zip("wxyz", late)), layer)
     whole = user_events(*[e.unionByName(l) for e, l in zip(early, late)])
     assert sorted_rows(merged) == sorted_rows(whole)
+
+
+def test_incremental_retry_after_lost_mark_lands_rows_once(spark, sf001, warehouse):
+    from engagekit.operators.extract import extract
+    from engagekit.plans import incremental
+
+    env = catalog.environment("local", warehouse)
+    feeds = read_feeds(spark, sf001)
+    cut = {n: df.where(F.col("loaded_at") < F.lit("2026-05-01").cast("timestamp")) for n, df in feeds.items()}
+    incremental.land_new_rows(spark, cut, env.raw)
+    marks_before = env.raw.read(spark, incremental.MARKS_TABLE).collect()
+    incremental.land_new_rows(spark, feeds, env.raw)
+    # The run's rows were written but its marks were lost: put the old marks back.
+    env.raw.overwrite(spark, spark.createDataFrame(marks_before, incremental.MARKS_SCHEMA), incremental.MARKS_TABLE)
+    incremental.land_new_rows(spark, feeds, env.raw)
+    for feed in FEEDS:
+        got = env.raw.read(spark, refresh.RAW_TABLES[feed])
+        want = extract(feeds[feed], feed)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
