@@ -231,7 +231,7 @@ def approx_quantiles(df: DataFrame, column: str, quantiles=(0.5, 0.9, 0.99), nam
     return row.select(*[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
-# Reference SQL over the source feeds.
+# Equivalent SQL (DuckDB dialect) over the source feeds.
 def _dedup_count_sql(table: str, name: str) -> str:
     return f"SELECT user_id, count(DISTINCT id) AS {name} FROM {table} GROUP BY user_id"
 

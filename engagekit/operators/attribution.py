@@ -106,7 +106,7 @@ def purchase_attribution(purchases: DataFrame, clicks: DataFrame, lookback_secon
     )
 
 
-# Reference SQL: the as-of lookup by brute force over every candidate click.
+# Equivalent SQL (DuckDB dialect): the as-of lookup by brute force over every candidate click.
 PURCHASE_ATTRIBUTION_SQL = """
 WITH p AS (SELECT DISTINCT ON (id) id, user_id, time, price
            FROM purchase_events WHERE user_id IS NOT NULL),

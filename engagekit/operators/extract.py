@@ -60,7 +60,7 @@ def attributed(df: DataFrame, key: str = "campaign_id") -> DataFrame:
     return df.where(F.col(key).isNotNull())
 
 
-# Reference SQL for the projections, over the source feeds.
+# Equivalent SQL (DuckDB dialect) for the projections, over the source feeds.
 EXTRACT_SENDS_SQL = "SELECT user_id, time, content_card_id, campaign_id FROM card_sends"
 EXTRACT_IMPRESSIONS_SQL = "SELECT user_id, time, content_card_id, campaign_id FROM card_impressions"
 EXTRACT_CLICKS_SQL = "SELECT user_id, time, content_card_id, campaign_id FROM card_clicks"

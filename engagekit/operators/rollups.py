@@ -114,7 +114,7 @@ def campaign_reach(clicks: DataFrame, impressions: DataFrame) -> DataFrame:
     return reach({"num_clicks": clicks, "num_impressions": impressions})
 
 
-# Reference SQL, in the join form the fused plans replace.
+# Equivalent SQL (DuckDB dialect), in the join form the fused plans replace.
 def _count_sql(table: str, name: str) -> str:
     return f"SELECT user_id, count(*) AS {name} FROM {table} GROUP BY user_id"
 

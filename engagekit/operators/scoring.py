@@ -109,7 +109,7 @@ def top_ranked(df: DataFrame, column: str, n: int = 10, rank_name: str = "rank")
     return scored.join(F.broadcast(ranked), column)
 
 
-# Reference SQL over the source feeds (popularity from the reach join).
+# Equivalent SQL (DuckDB dialect) over the source feeds (popularity from the reach join).
 POPULARITY_SCORE_SQL = f"""
 SELECT campaign_id, num_clicks, num_impressions,
        2 * num_clicks + num_impressions AS popularity

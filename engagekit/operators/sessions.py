@@ -59,7 +59,7 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     return stitch(day_sessions(events, gap_seconds), gap_seconds)
 
 
-# Reference SQL: a new session starts where the gap to the previous event exceeds 1800 s.
+# Equivalent SQL (DuckDB dialect): a new session starts where the gap to the previous event exceeds 1800 s.
 USER_SESSIONS_SQL = """
 WITH e AS (SELECT DISTINCT ON (id) id, user_id, time FROM custom_events WHERE user_id IS NOT NULL),
      g AS (SELECT *, CASE WHEN time - lag(time) OVER (PARTITION BY user_id ORDER BY time) <= 1800

@@ -211,7 +211,7 @@ def verify_refresh(spark: SparkSession, feeds: Mapping[str, DataFrame], env: Env
     return out
 
 
-# Reference SQL for the refresh reports, over the source feeds.
+# Equivalent SQL (DuckDB dialect) for the refresh reports, over the source feeds.
 LAND_RAW_EVENTS_SQL = """
 SELECT 'user_sends' AS table_name, count(*) AS row_count FROM card_sends
 UNION ALL SELECT 'user_impressions', count(*) FROM card_impressions

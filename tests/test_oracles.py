@@ -1,4 +1,4 @@
-"""Each query against reference SQL run by DuckDB over the same tables."""
+"""Each query against its equivalent SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -75,7 +75,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, job, sql, folder):
+def test_matches_equivalent_sql(spark, name, job, sql, folder):
     from tests.conftest import sf_dir
 
     source = sf_dir(folder)

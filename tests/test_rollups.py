@@ -46,7 +46,7 @@ def test_fused_rollup_equals_join_form(spark):
     assert sorted_rows(rollups.user_events(*feeds)) == sorted_rows(joined.select("user_id", *names))
 
 
-def test_reference_fixture_counts_every_send_of_one_user(spark):
+def test_all_sends_of_one_user_are_counted(spark):
     day = int(dt.datetime(2024, 11, 18, tzinfo=dt.timezone.utc).timestamp())
     sends = spark.createDataFrame([("user1", day + 37800, f"card{n}", f"campaign{n}") for n in range(1, 11)], CARD)
     others = [
