@@ -92,7 +92,7 @@ def _json_object_check():
     return one, check
 
 
-_is_json_object, _check_json_objects = _json_object_check()
+is_json_object_text, _check_json_objects = _json_object_check()
 
 is_json_object = F.pandas_udf(_check_json_objects, BooleanType())
 is_json_object.__doc__ = """True when the text is valid JSON (RFC 8259) whose top level is an object.

@@ -34,7 +34,6 @@ from engagekit.sources.feeds import (
     CARD_SENDS,
     COUNTED_FEEDS,
     FEEDS,
-    PURCHASE_EVENTS,
     RAW_TABLES,
     REQUIRED_COLUMNS,
     require_columns,

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import json
 import math
 
-import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from engagekit.functions.columns import _is_json_object
+from engagekit.functions.columns import is_json_object_text
 from engagekit.operators import activity, identity
 from engagekit.plans import jobs
-from engagekit.sources.feeds import FEEDS, read_feeds
+from engagekit.sources.feeds import FEEDS
 from tests.conftest import duck
 
 
@@ -86,10 +84,10 @@ def test_case_folding_is_full(spark):
 
 
 def test_strict_json_validation():
-    assert _is_json_object("{}") and _is_json_object(' {"a": [1, {"b": null}]} ')
+    assert is_json_object_text("{}") and is_json_object_text(' {"a": [1, {"b": null}]} ')
     # Made-up malformed texts: truncation, trailing data, non-JSON literals.
     for bad in ['{"a": 1', '{"a": 1} x', "[1]", "", None, '{"a": NaN}', '{"a": "\t"}', "{'a': 1}"]:
-        assert not _is_json_object(bad), bad
+        assert not is_json_object_text(bad), bad
 
 
 def test_approximate_counts_stay_within_bounds(spark, sf01):
