@@ -47,3 +47,30 @@ def test_scaled_popularity_uses_scalar_subqueries_not_joins(spark, sf001):
     plan = jobs.popularity_scaled(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "Subquery" in plan
+
+
+def _exchanges(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.strip() for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_hot_users_are_split_by_day_in_sessions_and_attribution(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sessions_plan = _exchanges(jobs.user_sessions(spark, sf001))
+        attribution_plan = _exchanges(jobs.purchase_attribution(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The event-level shuffle is keyed by user and a second (day) key.
+    def keys(e):
+        inner = e.split("hashpartitioning(", 1)[1].rsplit(")", 1)[0]
+        return [k.strip().split("#")[0] for k in inner.split(",")][:-1]
+
+    assert any(keys(e)[0] == "user_id" and len(keys(e)) == 2 for e in sessions_plan)
+    assert any(keys(e) == ["user_id", "day"] for e in attribution_plan)
+
+
+def test_deduplication_stays_hash_based(spark, sf001):
+    for job in (jobs.purchase_revenue_by_product, jobs.custom_event_daily_counts, jobs.purchase_attribution):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "first(" not in plan, job.__name__
