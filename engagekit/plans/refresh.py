@@ -27,7 +27,7 @@ from engagekit.operators.scoring import (
     popularity,
     scale_with_bounds,
 )
-from engagekit.sources.catalog import PROCESSED, RAW, Environment, Layer
+from engagekit.sources.catalog import PROCESSED, RAW, Environment, Layer, run_concurrently
 from engagekit.sources.feeds import (
     CARD_CLICKS,
     CARD_IMPRESSIONS,
@@ -149,13 +149,26 @@ def full_refresh(spark: SparkSession, feeds: Mapping[str, DataFrame], env: Envir
     """Profile the send feed, refresh the rollup, profile it, refresh the scores.
 
     Returns (profile, metric, value) rows: the send-feed and user-table
-    profiles. Each profile is one global aggregate of one row.
+    profiles. Each profile is one global aggregate of one row. Steps that
+    do not depend on each other run side by side: the send profile with the
+    landing and rollup, the user-table profile with the scoring. A failed
+    scoring still raises after agg_user_events is published.
     """
     require_columns(feeds, {f: REQUIRED_COLUMNS[f] for f in FEEDS})
-    sends_row = send_profile(feeds[CARD_SENDS]).first()
-    agg = refresh_user_events(spark, feeds, env.raw, env.processed)
-    users_row = user_table_profile(agg).first()
-    refresh_campaign_popularity(spark, env.raw, env.processed)
+    first = run_concurrently(
+        {
+            "send_profile": lambda: send_profile(feeds[CARD_SENDS]).first(),
+            "rollup": lambda: refresh_user_events(spark, feeds, env.raw, env.processed),
+        }
+    )
+    sends_row, agg = first["send_profile"], first["rollup"]
+    second = run_concurrently(
+        {
+            "user_profile": lambda: user_table_profile(agg).first(),
+            "scores": lambda: refresh_campaign_popularity(spark, env.raw, env.processed),
+        }
+    )
+    users_row = second["user_profile"]
     rows = _metric_rows("send_feed", sends_row) + _metric_rows("user_events", users_row)
     return spark.createDataFrame(rows, METRIC_SCHEMA)
 
