@@ -433,7 +433,7 @@ def streaming_send_profile(
     e = _env(spark, env, warehouse)
     sends = stream_feed(spark, source_dir, CARD_SENDS)
     _run(streaming.run_send_profile(spark, sends, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
-    return e.processed.read(spark, "send_feed_profile")
+    return streaming.profile_from_state(e.processed.read(spark, "send_feed_profile_state"))
 
 
 def streaming_deduplicated_impressions(

@@ -108,6 +108,10 @@ class Layer:
             .saveAsTable(self.qualified(table))
         )
 
+    def register(self, spark: SparkSession, table: str) -> None:
+        """Point the catalog name at files written to this table's path."""
+        self._register_if_stored(spark, table)
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The whole table, as it is now."""
         self._register_if_stored(spark, table)

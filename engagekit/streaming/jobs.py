@@ -3,9 +3,14 @@
 Each job reads feeds as streams of appended files, keeps its aggregation
 state in Spark's state store, and records progress in a checkpoint folder,
 so a restart after a stop resumes from the last committed micro-batch and
-neither loses nor double-counts rows. Results are written to tables with
-``foreachBatch``: the sink replaces the table with the complete result of
-the batch, which is idempotent when a batch is replayed after a failure.
+neither loses nor double-counts rows.
+
+Aggregations run in update mode: a micro-batch carries only the keys whose
+values changed, with their full current values. ``bucketed_upsert`` writes
+them into a table split into hash buckets of the key, rewriting only the
+buckets that hold changed keys, so the work per batch follows the batch,
+not the size of the table. Values are absolute, so replaying a batch after
+a failure gives the same table.
 
 Exact distinct counts are kept as de-duplication state (one entry per
 distinct key), as Spark does not maintain distinct aggregates on streams.
@@ -15,14 +20,16 @@ to the RocksDB provider on the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from engagekit.functions.columns import MICROS_PER_SECOND, epoch_window_start
+from engagekit.operators.rollups import USER_COUNT_COLUMNS
 from engagekit.sources.catalog import Layer
 
 _FEED = "_feed"
@@ -33,23 +40,75 @@ def _tagged(streams: Mapping[str, DataFrame], *columns) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _replace_table(spark: SparkSession, layer: Layer, table: str, columns):
+def _start(result: DataFrame, sink, checkpoint: str, name: str, available_now: bool, mode: str = "update") -> StreamingQuery:
+    writer = result.writeStream.outputMode(mode).option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(sink)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def _stored(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def bucketed_upsert(
+    spark: SparkSession,
+    layer: Layer,
+    table: str,
+    columns: Sequence[str],
+    key: Sequence[Column],
+    buckets: int = 64,
+):
+    """A ``foreachBatch`` sink that upserts changed rows, rewriting only their buckets.
+
+    ``key`` holds expressions over ``columns`` that identify a row (NULLs
+    compare equal). The table's folder holds one sub-folder per hash bucket
+    of the key; each batch reads only the buckets its keys fall in, replaces
+    the changed rows and writes those buckets back with dynamic partition
+    overwrite. Untouched buckets are neither read nor written. Merged
+    buckets are checkpointed before the write, which replaces the files
+    they were read from. The first batch of a new checkpoint (empty state,
+    so it holds every key) replaces the whole table.
+    """
+    path = layer.path(table)
+    key_names = [f"_k{i}" for i in range(len(key))]
+
+    def keyed(df: DataFrame) -> DataFrame:
+        out = df.select(*columns, *[k.alias(n) for k, n in zip(key, key_names)])
+        return out.withColumn("bucket", F.pmod(F.xxhash64(*key_names), F.lit(buckets)))
+
+    def save(df: DataFrame, mode: str) -> None:
+        df.select(*columns, "bucket").write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(
+            "bucket"
+        ).parquet(path)
+        layer.register(spark, table)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        layer.overwrite(spark, batch.select(*columns), table)
+        changed = keyed(batch)
+        if batch_id == 0:
+            save(changed, "static")
+            return
+        touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]  # at most `buckets`
+        stored = [f"{path}/bucket={b}" for b in touched if _stored(spark, f"{path}/bucket={b}")]
+        merged = changed
+        if stored:
+            current = keyed(spark.read.parquet(*stored))
+            new_keys = changed.select(*[F.col(n).alias(f"_new{n}") for n in key_names])
+            same_key = reduce(lambda a, b: a & b, [current[n].eqNullSafe(new_keys[f"_new{n}"]) for n in key_names])
+            merged = current.join(new_keys, same_key, "left_anti").unionByName(changed).checkpoint()
+        save(merged, "dynamic")
 
     return write
 
 
-def _start(
-    result: DataFrame, sink, checkpoint: str, name: str, available_now: bool, mode: str = "complete"
-) -> StreamingQuery:
-    writer = result.writeStream.outputMode(mode).option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+# ---- per-user rollup -------------------------------------------------------------
 
 
 def user_event_counts_stream(streams: Mapping[str, DataFrame], key: str = "user_id") -> DataFrame:
-    """Streaming form of ``rollups.event_counts`` (complete-mode aggregation)."""
+    """Streaming form of ``rollups.event_counts`` (a stateful streaming aggregation)."""
     names = list(streams)
     u = _tagged(streams, key)
     null_feed = F.when(F.col(key).isNull(), F.col(_FEED)).alias("_null_feed")
@@ -57,6 +116,14 @@ def user_event_counts_stream(streams: Mapping[str, DataFrame], key: str = "user_
     return u.groupBy(F.col(key), null_feed).agg(*counts)
 
 
+def _null_user_feed() -> Column:
+    """For a NULL-user row of the per-user table, the feed it counts (its one non-null count)."""
+    return F.when(
+        F.col("user_id").isNull(),
+        F.coalesce(*[F.when(F.col(c).isNotNull(), F.lit(i)) for i, c in enumerate(USER_COUNT_COLUMNS)]),
+    )
+
+
 def run_user_events(
     spark: SparkSession,
     streams: Mapping[str, DataFrame],
@@ -64,11 +131,19 @@ def run_user_events(
     checkpoint: str,
     table: str = "agg_user_events",
     available_now: bool = True,
+    buckets: int = 64,
 ) -> StreamingQuery:
-    """Keep ``table`` equal to the per-user rollup of every row read so far."""
-    names = list(streams)
-    result = user_event_counts_stream(streams)
-    return _start(result, _replace_table(spark, processed, table, ["user_id", *names]), checkpoint, "user_events", available_now)
+    """Keep ``table`` equal to the per-user rollup of every row read so far.
+
+    ``streams`` maps the four count columns to their feeds.
+    """
+    result = user_event_counts_stream(streams).drop("_null_feed")
+    columns = ["user_id", *USER_COUNT_COLUMNS]
+    sink = bucketed_upsert(spark, processed, table, columns, [F.col("user_id"), _null_user_feed()], buckets)
+    return _start(result, sink, checkpoint, "user_events", available_now)
+
+
+# ---- campaign reach -----------------------------------------------------------------
 
 
 def reach_stream(streams: Mapping[str, DataFrame], key: str = "campaign_id", of: str = "user_id") -> DataFrame:
@@ -88,11 +163,14 @@ def run_campaign_reach(
     checkpoint: str,
     table: str = "campaign_reach",
     available_now: bool = True,
+    buckets: int = 16,
 ) -> StreamingQuery:
-    result = reach_stream(streams)
-    return _start(
-        result, _replace_table(spark, processed, table, ["campaign_id", *streams]), checkpoint, "campaign_reach", available_now
-    )
+    columns = ["campaign_id", *streams]
+    sink = bucketed_upsert(spark, processed, table, columns, [F.col("campaign_id")], buckets)
+    return _start(reach_stream(streams), sink, checkpoint, "campaign_reach", available_now)
+
+
+# ---- send-feed profile ---------------------------------------------------------------
 
 
 def send_profile_stream(sends: DataFrame) -> DataFrame:
@@ -124,13 +202,16 @@ def run_send_profile(
     sends: DataFrame,
     processed: Layer,
     checkpoint: str,
-    table: str = "send_feed_profile",
+    table: str = "send_feed_profile_state",
     available_now: bool = True,
+    buckets: int = 64,
 ) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        processed.overwrite(spark, profile_from_state(batch), table)
+    """Keep the (kind, value, n) state table current; ``profile_from_state`` reads the profile off it."""
+    sink = bucketed_upsert(spark, processed, table, ["kind", "value", "n"], [F.col("kind"), F.col("value")], buckets)
+    return _start(send_profile_stream(sends), sink, checkpoint, "send_profile", available_now)
 
-    return _start(send_profile_stream(sends), write, checkpoint, "send_profile", available_now)
+
+# ---- de-duplicated landing -------------------------------------------------------------
 
 
 def run_deduplicated_landing(
@@ -154,6 +235,9 @@ def run_deduplicated_landing(
     return writer.start()
 
 
+# ---- hourly windows ---------------------------------------------------------------------
+
+
 def hourly_impressions_stream(impressions: DataFrame, window_seconds: int = 3600, allowed_lateness: int = 21600) -> DataFrame:
     """Per campaign and event-time window: distinct ids and distinct users of the counted rows.
 
@@ -194,10 +278,13 @@ def run_hourly_impressions(
     checkpoint: str,
     table: str = "hourly_impressions",
     available_now: bool = True,
+    buckets: int = 64,
 ) -> StreamingQuery:
-    result = hourly_impressions_stream(impressions)
     columns = ["campaign_id", "window_start", "impressions", "viewers"]
-    return _start(result, _replace_table(spark, processed, table, columns), checkpoint, "hourly_impressions", available_now)
+    sink = bucketed_upsert(
+        spark, processed, table, columns, [F.col("campaign_id"), F.col("window_start")], buckets
+    )
+    return _start(hourly_impressions_stream(impressions), sink, checkpoint, "hourly_impressions", available_now)
 
 
 HOURLY_IMPRESSIONS_SQL = """

@@ -66,3 +66,21 @@ def test_streamed_profile_matches_profile_operator(spark, sf001):
     sends = read_feed(spark, sf001, "card_sends")
     state = streaming.send_profile_stream(sends)
     assert tuple(streaming.profile_from_state(state).first()) == tuple(profiles.send_profile(sends).first())
+
+
+def test_reach_and_profile_streams_across_batches_and_restart(spark, sf001):
+    src = tempfile.mkdtemp(prefix="engagekit-stream-src-", dir="/tmp")
+    for feed in ("card_sends", "card_clicks", "card_impressions"):
+        _split_feed(spark, sf001, feed, src, 3)
+    env = environment("local", tempfile.mkdtemp(prefix="engagekit-stream-wh-", dir="/tmp"))
+    ckpt = tempfile.mkdtemp(prefix="engagekit-stream-ckpt-", dir="/tmp")
+    for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
+        streams = {
+            "num_clicks": streaming_feed(spark, src, "card_clicks"),
+            "num_impressions": streaming_feed(spark, src, "card_impressions"),
+        }
+        streaming.run_campaign_reach(spark, streams, env.processed, ckpt).awaitTermination()
+        streaming.run_send_profile(spark, streaming_feed(spark, src, "card_sends"), env.processed, ckpt).awaitTermination()
+    assert sorted_rows(env.processed.read(spark, "campaign_reach")) == sorted_rows(jobs.campaign_reach(spark, sf001))
+    state = env.processed.read(spark, "send_feed_profile_state")
+    assert tuple(streaming.profile_from_state(state).first()) == tuple(jobs.send_feed_profile(spark, sf001).first())
