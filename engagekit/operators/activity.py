@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import epoch_day, epoch_week_start, normal_currency, normal_platform
+from engagekit.operators.profiles import sketch_distinct
 from engagekit.operators.rollups import USER_COUNT_COLUMNS, reach
 
 _FEED = "_feed"
@@ -135,22 +136,10 @@ def purchase_revenue_by_product(purchases: DataFrame) -> DataFrame:
     )
 
 
-def hashed_distinct(c: str | Column) -> Column:
-    """Estimated distinct count: distinct 64-bit hashes of the non-null values.
-
-    Only the error of a hash collision remains (about n^2 / 2^65 values for
-    n distinct values), while the shuffled pairs carry 8-byte hashes instead
-    of the values. Unlike a HyperLogLog sketch, the cost does not grow with
-    groups x partitions, so it suits many-group estimates.
-    """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.count_distinct(F.when(col.isNotNull(), F.xxhash64(col)))
-
-
 def daily_active_users(feeds: Mapping[str, DataFrame], approximate: bool = False) -> DataFrame:
     """Distinct active users per UTC day across the feeds."""
     u = tagged(feeds, "user_id", epoch_day("time").alias("day")).where(F.col("user_id").isNotNull())
-    users = hashed_distinct("user_id") if approximate else F.count_distinct("user_id")
+    users = sketch_distinct("user_id") if approximate else F.count_distinct("user_id")
     return u.groupBy("day").agg(users.alias("users"))
 
 
@@ -206,22 +195,19 @@ def platform_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def approx_reach(feeds: Mapping[str, DataFrame], key: str = "campaign_id", of: str = "user_id") -> DataFrame:
-    """As ``rollups.reach`` with hashed distinct counts (see ``hashed_distinct``).
+    """As ``rollups.reach`` with HyperLogLog sketch estimates instead of exact distinct counts.
 
-    A count is NULL when the feed has no row for the key and exactly 0 when
-    all its users are NULL.
+    No (key, user) pairs are shuffled: each task ships one sketch per key
+    and feed. A count is NULL when the feed has no row for the key and
+    exactly 0 when all its users are NULL.
     """
     names = list(feeds)
-    hashed = {n: df.where(F.col(key).isNotNull()).select(key, F.xxhash64(of).alias("_h"), F.col(of).isNull().alias("_n")) for n, df in feeds.items()}
-    u = tagged(hashed, key, F.when(~F.col("_n"), F.col("_h")).alias("_h"))
-    return reach_of(u, key, "_h", names)
-
-
-def reach_of(tagged_rows: DataFrame, key: str, of: str, names) -> DataFrame:
-    triples = tagged_rows.distinct()
-    known = F.when(F.col(of).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-    counts = [F.sum(F.when(F.col(_FEED) == i, known)).alias(n) for i, n in enumerate(names)]
-    return triples.groupBy(key).agg(*counts)
+    u = tagged({n: df.where(F.col(key).isNotNull()) for n, df in feeds.items()}, key, of)
+    aggs = []
+    for i, n in enumerate(names):
+        mine = F.col(_FEED) == i
+        aggs.append(F.when(F.max(mine), sketch_distinct(F.when(mine, F.col(of)))).alias(n))
+    return u.groupBy(key).agg(*aggs)
 
 
 def approx_quantiles(df: DataFrame, column: str, quantiles=(0.5, 0.9, 0.99), names=("p50", "p90", "p99"), accuracy: int = 10000) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.operators.rollups import USER_EVENTS_SQL
@@ -21,18 +21,17 @@ def profile(
     maximum: Mapping[str, str] | None = None,
     minimum: Mapping[str, str] | None = None,
     approximate: bool = False,
-    rsd: float = 0.005,
 ) -> DataFrame:
     """One row: the row count, then distinct counts, then maxima and minima.
 
     Each mapping goes from output name to input column. Distinct counts skip
-    NULLs. With ``approximate`` they are HyperLogLog++ estimates with the
-    given relative standard deviation, which need no shuffle of the values.
+    NULLs. With ``approximate`` they are HyperLogLog sketch estimates (see
+    ``sketch_distinct``), which need no shuffle of the values.
     """
     aggs = [F.count(F.lit(1)).alias(row_count)]
     for name, c in (distinct or {}).items():
         if approximate:
-            aggs.append(F.approx_count_distinct(c, rsd).alias(name))
+            aggs.append(sketch_distinct(c).alias(name))
         else:
             aggs.append(F.count_distinct(F.col(c)).alias(name))
     aggs += [F.max(c).alias(name) for name, c in (maximum or {}).items()]
@@ -40,6 +39,21 @@ def profile(
     return df.agg(*aggs)
 
 
+# log2 of the HyperLogLog sketch's bucket count: 2^16 buckets give a
+# relative standard error of about 0.4 %, exact counts for small sets.
+SKETCH_LG_K = 16
+
+
+def sketch_distinct(c, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated distinct non-null values: a mergeable HyperLogLog sketch.
+
+    Each task builds one compact sketch per group (a few bytes for small
+    groups, at most a few tens of KB), and only the sketches are shuffled
+    and merged, so the cost does not grow with the number of distinct values.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("bigint")
+
+
 def send_profile(sends: DataFrame, approximate: bool = False) -> DataFrame:
     """Rows, distinct users and distinct devices of the source send feed."""
     return profile(

@@ -60,7 +60,7 @@ def bucketed_upsert(
     table: str,
     columns: Sequence[str],
     key: Sequence[Column],
-    buckets: int = 64,
+    buckets: int = 16,
 ):
     """A ``foreachBatch`` sink that upserts changed rows, rewriting only their buckets.
 
@@ -68,7 +68,8 @@ def bucketed_upsert(
     compare equal). The table's folder holds one sub-folder per hash bucket
     of the key; each batch reads only the buckets its keys fall in, replaces
     the changed rows and writes those buckets back with dynamic partition
-    overwrite. Untouched buckets are neither read nor written. Merged
+    overwrite. Untouched buckets are neither read nor written. Choose
+    ``buckets`` so that one bucket of the table is a few hundred MB. Merged
     buckets are checkpointed before the write, which replaces the files
     they were read from. The first batch of a new checkpoint (empty state,
     so it holds every key) replaces the whole table.
@@ -81,9 +82,10 @@ def bucketed_upsert(
         return out.withColumn("bucket", F.pmod(F.xxhash64(*key_names), F.lit(buckets)))
 
     def save(df: DataFrame, mode: str) -> None:
-        df.select(*columns, "bucket").write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(
-            "bucket"
-        ).parquet(path)
+        # One writing task per bucket, so each bucket is one file, not one per input task.
+        df.select(*columns, "bucket").repartition("bucket").write.mode("overwrite").option(
+            "partitionOverwriteMode", mode
+        ).partitionBy("bucket").parquet(path)
         layer.register(spark, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -131,7 +133,7 @@ def run_user_events(
     checkpoint: str,
     table: str = "agg_user_events",
     available_now: bool = True,
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Keep ``table`` equal to the per-user rollup of every row read so far.
 
@@ -204,7 +206,7 @@ def run_send_profile(
     checkpoint: str,
     table: str = "send_feed_profile_state",
     available_now: bool = True,
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Keep the (kind, value, n) state table current; ``profile_from_state`` reads the profile off it."""
     sink = bucketed_upsert(spark, processed, table, ["kind", "value", "n"], [F.col("kind"), F.col("value")], buckets)
@@ -278,7 +280,7 @@ def run_hourly_impressions(
     checkpoint: str,
     table: str = "hourly_impressions",
     available_now: bool = True,
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> StreamingQuery:
     columns = ["campaign_id", "window_start", "impressions", "viewers"]
     sink = bucketed_upsert(
