@@ -186,14 +186,21 @@ def environment_tables(spark: SparkSession, feeds: Mapping[str, DataFrame], env:
 
 
 def compare_rows(have: DataFrame, want: DataFrame) -> DataFrame:
-    """One row: the rows of ``have``, and whether it equals ``want`` as a multiset."""
-    diff = have.exceptAll(want).unionByName(want.exceptAll(have)).limit(1)
-    tagged = have.select(F.lit(1).alias("_have"), F.lit(0).alias("_diff")).unionByName(
-        diff.select(F.lit(0).alias("_have"), F.lit(1).alias("_diff"))
+    """One row: the rows of ``have``, and whether it equals ``want`` as a multiset.
+
+    Both sides are tagged +1 and -1 and grouped on the whole row (NULLs
+    group together) in one shuffle; the frames are equal when every row's
+    tags cancel out.
+    """
+    cols = have.columns
+    tagged = have.select(*cols, F.lit(1).alias("_side")).unionByName(want.select(*cols, F.lit(-1).alias("_side")))
+    per_row = tagged.groupBy(*cols).agg(
+        F.sum(F.when(F.col("_side") > 0, F.lit(1)).otherwise(F.lit(0))).alias("_have"),
+        F.sum("_side").alias("_balance"),
     )
-    return tagged.agg(
+    return per_row.agg(
         F.coalesce(F.sum("_have"), F.lit(0)).cast("bigint").alias("row_count"),
-        (F.coalesce(F.sum("_diff"), F.lit(0)) == 0).alias("content_matches"),
+        F.coalesce(F.bool_and(F.col("_balance") == 0), F.lit(True)).alias("content_matches"),
     )
 
 

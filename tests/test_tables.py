@@ -137,3 +137,12 @@ def test_incremental_retry_after_lost_mark_lands_rows_once(spark, sf001, warehou
         got = env.raw.read(spark, refresh.RAW_TABLES[feed])
         want = extract(feeds[feed], feed)
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_compare_rows_is_a_multiset_comparison(spark):
+    a = spark.createDataFrame(card_rows(["a", None, "b"]), CARD)
+    assert tuple(refresh.compare_rows(a, a.orderBy("time")).first()) == (3, True)
+    assert tuple(refresh.compare_rows(a.unionByName(a.limit(1)), a).first()) == (4, False)
+    assert tuple(refresh.compare_rows(a.where("user_id IS NOT NULL"), a).first()) == (2, False)
+    empty = spark.createDataFrame([], CARD)
+    assert tuple(refresh.compare_rows(empty, empty).first()) == (0, True)
