@@ -453,7 +453,8 @@ def streaming_deduplicated_impressions(
             spark, stream, e.raw, _stream_checkpoint(spark, checkpoint), table, available_now=available_now
         )
     )
-    return spark.read.parquet(e.raw.path(table))
+    e.raw.register(spark, table)
+    return e.raw.read(spark, table)
 
 
 def hourly_impressions(
