@@ -102,17 +102,21 @@ characters inside strings are invalid; NULL gives false.
 """
 
 
-def _casefold_all():
+def _folders():
     def fold(texts: pd.Series) -> pd.Series:
         return texts.map(lambda s: s.casefold() if isinstance(s, str) else None)
 
-    return fold
+    def strip_fold(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda s: s.strip().casefold() if isinstance(s, str) else None)
 
+    return fold, strip_fold
 
-# Unicode full case folding ('Größe' and 'GRÖSSE' agree); NULL stays NULL.
-casefold = F.pandas_udf(_casefold_all(), StringType())
 
+_fold, _strip_fold = _folders()
+
+# Unicode full case folding ('Größe' and 'GRÖSSE' agree); NULL stays NULL.
+casefold = F.pandas_udf(_fold, StringType())
 
-def normal_name(c: str | Column) -> Column:
-    """Name with outer white space removed, then fully case-folded."""
-    return casefold(strip_space(c))
+# Unicode white space (any character with the White_Space property) removed
+# from both ends, then full case folding.
+normal_name = F.pandas_udf(_strip_fold, StringType())
