@@ -488,3 +488,18 @@ def variation_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
 def workspace_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Campaign popularity scaled 1..100 within each owning workspace."""
     return activity.workspace_popularity(popularity_score(spark, source_dir), read_feed(spark, source_dir, CAMPAIGNS))
+
+
+def streaming_user_sessions(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = "local",
+    warehouse: str | None = None,
+    checkpoint: str | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    """Sessions of custom events kept by a stream; equal to ``user_sessions`` once caught up."""
+    e = _env(spark, env, warehouse)
+    stream = stream_feed(spark, source_dir, CUSTOM_EVENTS)
+    _run(streaming.run_user_sessions(spark, stream, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
+    return e.processed.read(spark, "user_sessions")

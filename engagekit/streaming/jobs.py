@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from engagekit.functions.columns import MICROS_PER_SECOND, epoch_window_start
 from engagekit.operators.rollups import USER_COUNT_COLUMNS
+from engagekit.operators.sessions import user_sessions
 from engagekit.sources.catalog import Layer
 
 _FEED = "_feed"
@@ -237,6 +238,45 @@ def run_deduplicated_landing(
     return writer.start()
 
 
+# ---- sessions --------------------------------------------------------------------------
+
+
+def run_user_sessions(
+    spark: SparkSession,
+    events: DataFrame,
+    layer: Layer,
+    checkpoint: str,
+    table: str = "user_sessions",
+    events_table: str = "user_session_events",
+    available_now: bool = True,
+    buckets: int = 16,
+) -> StreamingQuery:
+    """Keep ``table`` equal to the sessions of every custom event read so far.
+
+    A late event can join or bridge any earlier session of its user, so each
+    micro-batch (1) adds its events to ``events_table`` as an increment named
+    by the batch (a replayed batch replaces its increment), (2) recomputes
+    the sessions of only the users in the batch from their landed events,
+    and (3) replaces those users' rows in ``table`` through the bucketed
+    upsert. Work per batch follows the users it touches.
+    """
+    upsert = bucketed_upsert(
+        spark, layer, table, ["user_id", "session_start", "session_end", "events"], [F.col("user_id")], buckets
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("user_id").isNotNull()).select("id", "user_id", "time")
+        layer.write_increment(spark, rows, events_table, f"batch-{batch_id}")
+        touched = rows.select("user_id").distinct()
+        history = layer.read(spark, events_table).join(touched, "user_id", "left_semi")
+        upsert(user_sessions(history), batch_id)
+
+    writer = events.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/user_sessions")
+    writer = writer.foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 # ---- hourly windows ---------------------------------------------------------------------
 
 

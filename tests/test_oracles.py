@@ -70,6 +70,7 @@ CASES = [
     ("streaming_send_profile", jobs.streaming_send_profile, profiles.SEND_FEED_PROFILE_SQL),
     ("streaming_deduplicated_impressions", jobs.streaming_deduplicated_impressions, streaming.DEDUPLICATED_IMPRESSIONS_SQL),
     ("hourly_impressions", jobs.hourly_impressions, streaming.HOURLY_IMPRESSIONS_SQL),
+    ("streaming_user_sessions", jobs.streaming_user_sessions, sessions.USER_SESSIONS_SQL),
 ]
 
 

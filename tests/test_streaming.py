@@ -84,3 +84,13 @@ def test_reach_and_profile_streams_across_batches_and_restart(spark, sf001):
     assert sorted_rows(env.processed.read(spark, "campaign_reach")) == sorted_rows(jobs.campaign_reach(spark, sf001))
     state = env.processed.read(spark, "send_feed_profile_state")
     assert tuple(streaming.profile_from_state(state).first()) == tuple(jobs.send_feed_profile(spark, sf001).first())
+
+
+def test_streamed_sessions_equal_batch_sessions(spark, sf001):
+    src = tempfile.mkdtemp(prefix="engagekit-stream-src-", dir="/tmp")
+    _split_feed(spark, sf001, "custom_events", src, 4)
+    env = environment("local", tempfile.mkdtemp(prefix="engagekit-stream-wh-", dir="/tmp"))
+    ckpt = tempfile.mkdtemp(prefix="engagekit-stream-ckpt-", dir="/tmp")
+    for _ in range(2):  # restart: nothing new, nothing doubled
+        streaming.run_user_sessions(spark, streaming_feed(spark, src, "custom_events"), env.processed, ckpt).awaitTermination()
+    assert sorted_rows(env.processed.read(spark, "user_sessions")) == sorted_rows(jobs.user_sessions(spark, sf001))
