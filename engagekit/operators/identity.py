@@ -2,9 +2,9 @@
 
 Connected components are found with the alternating large-star / small-star
 rounds of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(SoCC 2014), written as DataFrame aggregations and joins. The graph is
-bipartite (user - device), so a device shared by many users adds one edge
-per user, never one per pair of users. Each round's edge set is written
+(SoCC 2014), written as DataFrame aggregations and joins. A device shared by
+many users adds one edge per user (to the device's least user), never one
+per pair of users. Each round's edge set is written
 with ``checkpoint()`` to the shared checkpoint folder, which bounds the
 plan's lineage and lets a lost executor resume from the last round.
 """
@@ -17,11 +17,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Node names: users sort before devices, so a component's least node is
-# its least user id.
-_USER, _DEVICE = "0", "1"
-
-
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both orientations of every edge, as (u, v)."""
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
@@ -81,19 +76,26 @@ def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 
 def device_user_clusters(frames: Sequence[DataFrame]) -> DataFrame:
-    """Per user seen with a device: the least user id of its cluster, and the cluster's size."""
-    pairs = reduce(
-        lambda x, y: x.unionByName(y),
-        [df.select("user_id", "device_id") for df in frames],
-    ).where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
-    edges = pairs.select(
-        F.concat(F.lit(_USER), F.col("user_id")).alias("a"),
-        F.concat(F.lit(_DEVICE), F.col("device_id")).alias("b"),
+    """Per user seen with a device: the least user id of its cluster, and the cluster's size.
+
+    Each device is first contracted to its least user: every user of the
+    device is linked to that user (one edge per user, never one per pair),
+    which leaves a user-only graph with half the hops of the user-device
+    graph, so the component rounds converge sooner. Users whose devices are
+    all their own have no edge and form clusters of one.
+    """
+    pairs = (
+        reduce(lambda x, y: x.unionByName(y), [df.select("user_id", "device_id") for df in frames])
+        .where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
+        .distinct()
+        .checkpoint()
     )
+    least_user = pairs.groupBy("device_id").agg(F.min("user_id").alias("b"))
+    edges = pairs.join(least_user, "device_id").select(F.col("user_id").alias("a"), "b")
     labels = components(edges)
-    users = labels.where(F.col("node").startswith(_USER)).select(
-        F.substring("node", 2, 1 << 30).alias("user_id"),
-        F.substring("label", 2, 1 << 30).alias("cluster_id"),
+    users = pairs.select("user_id").distinct()
+    clustered = users.join(labels, users["user_id"] == labels["node"], "left").select(
+        "user_id", F.coalesce(F.col("label"), F.col("user_id")).alias("cluster_id")
     )
-    sizes = users.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return users.join(sizes, "cluster_id").select("user_id", "cluster_id", "cluster_size")
+    sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clustered.join(sizes, "cluster_id").select("user_id", "cluster_id", "cluster_size")
