@@ -1,7 +1,7 @@
 """Run the weekly refresh as a batch application.
 
     spark-submit --py-files engagekit.zip -m engagekit \\
-        --source s3://bucket/exports/latest --env production --warehouse s3://bucket/warehouse
+        --source /data/exports/latest --env production --warehouse /data/warehouse
 
 (or ``python -m engagekit ...`` with PySpark installed). Prints the profile
 metrics; exits non-zero when a feed lacks a column or the campaign scores
