@@ -165,7 +165,7 @@ GROUP BY feed, event_day
 """
 
 ARRIVALS_PER_HOUR_SQL = """
-SELECT feed, to_timestamp((epoch_us(loaded_at) // 3600000000) * 3600) AS arrival_hour,
+SELECT feed, make_timestamp((epoch_us(loaded_at) // 3600000000) * 3600000000) AS arrival_hour,
        count(*) AS rows
 FROM (
   SELECT 'card_sends' AS feed, loaded_at FROM card_sends

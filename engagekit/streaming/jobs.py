@@ -330,7 +330,7 @@ def run_hourly_impressions(
 
 
 HOURLY_IMPRESSIONS_SQL = """
-SELECT campaign_id, to_timestamp(time - ((time % 3600) + 3600) % 3600) AS window_start,
+SELECT campaign_id, make_timestamp((time - ((time % 3600) + 3600) % 3600) * 1000000) AS window_start,
        count(DISTINCT id) AS impressions, count(DISTINCT user_id) AS viewers
 FROM card_impressions
 WHERE campaign_id IS NOT NULL
