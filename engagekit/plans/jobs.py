@@ -503,3 +503,7 @@ def streaming_user_sessions(
     stream = stream_feed(spark, source_dir, CUSTOM_EVENTS)
     _run(streaming.run_user_sessions(spark, stream, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
     return e.processed.read(spark, "user_sessions")
+
+
+# Equivalent SQL (DuckDB dialect) for the whole-table scan, arrival times as UTC timestamps.
+TABLE_SCAN_SQL = "SELECT * REPLACE (timezone('UTC', loaded_at) AS loaded_at) FROM card_sends"

@@ -338,4 +338,6 @@ WHERE campaign_id IS NOT NULL
 GROUP BY ALL
 """
 
-DEDUPLICATED_IMPRESSIONS_SQL = "SELECT DISTINCT ON (id) * FROM card_impressions"
+DEDUPLICATED_IMPRESSIONS_SQL = (
+    "SELECT DISTINCT ON (id) * REPLACE (timezone('UTC', loaded_at) AS loaded_at) FROM card_impressions"
+)

@@ -40,7 +40,7 @@ CASES = [
     ("campaign_popularity_refresh", jobs.campaign_popularity_refresh, scoring.POPULARITY_SCALED_SQL),
     ("publish_campaign_popularity", jobs.publish_campaign_popularity, scoring.POPULARITY_SCALED_SQL),
     ("table_overwrite", jobs.table_overwrite, extract.EXTRACT_CLICKS_SQL),
-    ("table_scan", jobs.table_scan, "SELECT * FROM card_sends"),
+    ("table_scan", jobs.table_scan, jobs.TABLE_SCAN_SQL),
     ("deduplicated_user_events", jobs.deduplicated_user_events, activity.DEDUPLICATED_USER_EVENTS_SQL),
     ("campaign_funnel", jobs.campaign_funnel, activity.CAMPAIGN_FUNNEL_SQL),
     ("card_engagement", jobs.card_engagement, activity.CARD_ENGAGEMENT_SQL),
