@@ -58,11 +58,6 @@ def sf01() -> str:
     return sf_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return sf_dir("odd") if os.path.isdir(sf_dir("odd")) else os.path.join(os.path.dirname(data_root()), "odd")
-
-
 @pytest.fixture()
 def warehouse() -> str:
     return tempfile.mkdtemp(prefix="engagekit-wh-", dir="/tmp")
