@@ -14,7 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.functions.columns import epoch_day, epoch_week_start, normal_currency, normal_platform
+from engagekit.functions.columns import (
+    MICROS_PER_SECOND,
+    epoch_day,
+    epoch_week_start,
+    normal_currency,
+    normal_platform,
+)
 from engagekit.operators.profiles import sketch_distinct
 from engagekit.operators.rollups import USER_COUNT_COLUMNS, reach
 
@@ -402,3 +408,44 @@ LEFT JOIN i ON i.campaign_id = k.campaign_id AND i.message_variation_id IS NOT D
 LEFT JOIN c ON c.campaign_id = k.campaign_id AND c.message_variation_id IS NOT DISTINCT FROM k.message_variation_id
 WHERE k.campaign_id IS NOT NULL
 """
+
+
+def in_delivery_window(events: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Events of catalogue campaigns whose time lies in the campaign's delivery window.
+
+    The window is [starts_at, ends_at], both ends included, compared at
+    microsecond precision. The catalogue is a small table; the join is left
+    to adaptive execution, which broadcasts it when its measured size allows.
+    """
+    window = campaigns.select(
+        "campaign_id",
+        F.unix_micros("starts_at").alias("_starts"),
+        F.unix_micros("ends_at").alias("_ends"),
+    )
+    at = F.col("time") * F.lit(MICROS_PER_SECOND)
+    return (
+        events.join(window, "campaign_id")
+        .where((at >= F.col("_starts")) & (at <= F.col("_ends")))
+        .drop("_starts", "_ends")
+    )
+
+
+def campaign_window_reach(clicks: DataFrame, impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Distinct clicking and viewing users per campaign, counting only events in its delivery window."""
+    return reach(
+        {
+            "num_clicks": in_delivery_window(clicks, campaigns),
+            "num_impressions": in_delivery_window(impressions, campaigns),
+        }
+    )
+
+
+CAMPAIGN_WINDOW_REACH_SQL = """
+WITH w AS (SELECT campaign_id, epoch_us(starts_at) AS s, epoch_us(ends_at) AS e FROM campaigns),
+     c AS (SELECT k.campaign_id, count(DISTINCT k.user_id) AS n FROM card_clicks k JOIN w USING (campaign_id)
+           WHERE k.time * 1000000 >= w.s AND k.time * 1000000 <= w.e GROUP BY 1),
+     i AS (SELECT k.campaign_id, count(DISTINCT k.user_id) AS n FROM card_impressions k JOIN w USING (campaign_id)
+           WHERE k.time * 1000000 >= w.s AND k.time * 1000000 <= w.e GROUP BY 1)
+SELECT coalesce(c.campaign_id, i.campaign_id) AS campaign_id, c.n AS num_clicks, i.n AS num_impressions
+FROM c FULL OUTER JOIN i ON c.campaign_id = i.campaign_id
+"""

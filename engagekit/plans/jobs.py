@@ -485,6 +485,15 @@ def variation_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.variation_engagement(*[f[n] for n in CARD_FEEDS])
 
 
+def campaign_window_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct clickers and viewers per campaign within its catalogue delivery window."""
+    return activity.campaign_window_reach(
+        read_feed(spark, source_dir, CARD_CLICKS),
+        read_feed(spark, source_dir, CARD_IMPRESSIONS),
+        read_feed(spark, source_dir, CAMPAIGNS),
+    )
+
+
 def workspace_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Campaign popularity scaled 1..100 within each owning workspace."""
     return activity.workspace_popularity(popularity_score(spark, source_dir), read_feed(spark, source_dir, CAMPAIGNS))

@@ -65,6 +65,7 @@ CASES = [
     ("quarantine_bad_events", jobs.quarantine_bad_events, quality.QUARANTINE_BAD_EVENTS_SQL),
     ("variation_engagement", jobs.variation_engagement, activity.VARIATION_ENGAGEMENT_SQL),
     ("workspace_popularity", jobs.workspace_popularity, scoring.WORKSPACE_POPULARITY_SQL),
+    ("campaign_window_reach", jobs.campaign_window_reach, activity.CAMPAIGN_WINDOW_REACH_SQL),
     ("streaming_user_events", jobs.streaming_user_events, rollups.USER_EVENTS_SQL),
     ("streaming_campaign_reach", jobs.streaming_campaign_reach, rollups.CAMPAIGN_REACH_SQL),
     ("streaming_send_profile", jobs.streaming_send_profile, profiles.SEND_FEED_PROFILE_SQL),
