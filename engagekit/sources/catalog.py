@@ -10,7 +10,10 @@ application can pick up tables an earlier one wrote.
 
 A replacement is not atomic: a write that fails part-way leaves the table
 incomplete, and the next successful replacement repairs it. Jobs therefore
-validate their inputs before the first write.
+validate their inputs before the first write. Spark refuses to replace a
+table from a plan that reads the same table; jobs that update a table in
+place (merges, upserts) checkpoint the new rows first, which cuts the plan
+off from the files being replaced.
 """
 
 from __future__ import annotations
