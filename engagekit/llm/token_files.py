@@ -9,6 +9,7 @@ fetch the lengths alone, or the tokens of a range of documents.
 from __future__ import annotations
 
 import functools
+import re
 import zlib
 from collections.abc import Iterator, Sequence
 
@@ -24,7 +25,19 @@ from engagekit.llm.byte_bpe import read_file
 
 # Characters at which str.split() cuts, but which are no white space to the tokenizer.
 _CONTROLS = "\x1c\x1d\x1e\x1f"
-_CACHED_WORDS = 600_000
+_MARKS = frozenset(".,;:!?")
+# Small letters of Latin-1, none of which composes with another.
+_LATIN = re.compile("[a-zß-öø-ÿ]+")
+_CACHED_WORDS = 500_000
+
+
+def _byte_letter(byte: int) -> str:
+    """The character by which a byte-level vocabulary writes a byte of 0x80 or more."""
+    hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]  # these have no visible character of their own
+    return chr(0x100 + hidden.index(byte)) if byte in hidden else chr(byte)
+
+
+_BYTE_LETTERS = {c: "".join(map(_byte_letter, chr(c).encode())) for c in range(0xDF, 0x100)}
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
@@ -60,10 +73,29 @@ class WordEncoder:
             if len(self.cache) > _CACHED_WORDS:
                 self.cache = {}
             if missing := [*set().union(*some).difference(self.cache)]:
-                self.cache.update(zip(missing, self._encode_apart(missing)))
+                self._add(missing)
             out += [b"".join(map(self.cache.__getitem__, words)) for words in some]
         return out
 
+    def _add(self, words: list[str]) -> None:
+        """Cache new words, each of them as a stem and a closing mark."""
+        parts = [self._parts(w) for w in words]
+        new = {p for pair in parts for p in pair}.difference(self.cache)
+        plain = {w for w in new if _LATIN.fullmatch(w)}
+        tokenize = self.tokenizer.model.tokenize
+        for w in plain:  # one run of letters: the model needs no other step
+            self.cache[w] = b"".join([t.id.to_bytes(4, "little") for t in tokenize(w.translate(_BYTE_LETTERS))])
+        if rest := [*new.difference(plain)]:
+            self.cache.update(zip(rest, self._encode_apart(rest)))
+        self.cache.update((w, self.cache[stem] + self.cache[mark]) for w, (stem, mark) in zip(words, parts))
+
+    @staticmethod
+    def _parts(word: str) -> tuple[str, str]:
+        """The tokenizer lowers capitals, and cuts between a letter and a mark."""
+        stem, mark = (word[:-1], word[-1]) if word[-1:] in _MARKS else (word, "")
+        low = stem.lower()
+        return (low, mark) if _LATIN.fullmatch(low) else (word, "")
+
     def _encode_apart(self, words: list[str]) -> list[bytes]:
         """Encode words in one call, and assign the tokens by the characters they come from."""
         coded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
