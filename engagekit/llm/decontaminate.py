@@ -44,8 +44,8 @@ def _joined(shingle: Column) -> Column:
 def sketches(items: DataFrame, id_col: str, text_col: str, n: int, containment: float) -> DataFrame:
     """(item, shingles, minima): an item's different shingles, and its sketch for its size partition."""
     split = items.select(F.col(id_col).alias("_item"), words(F.col(text_col)).alias("_w"))
-    parts = split.select("_item", F.array_distinct(_shingles(F.col("_w"), _joined, n)).alias("_shingles"))
-    hashes = F.array_sort(F.transform("_shingles", lambda s: F.xxhash64(s)))
+    parts = split.select("_item", "_w", F.array_distinct(_shingles(F.col("_w"), _joined, n)).alias("_shingles"))
+    hashes = F.array_sort(F.array_distinct(_shingles(F.col("_w"), F.xxhash64, n)))
     # Partitions double in size; rounding up allows for inexact products.
     largest = F.pow(F.lit(2), F.ceil(F.log2(F.size("_shingles"))))
     k = F.floor(largest * (1 - containment) + 1e-9).cast("int") + 1
@@ -71,7 +71,7 @@ def contained_items(
     found = sized(sketches(items, item_col, item_text_col, shingle_words, containment))
     minima = sized(found.select("_item", F.explode("_minima").alias("_hash")))
     split = docs.select(*keep, words(F.col(text_col)).alias("_w"))
-    hashes = _shingles(F.col("_w"), lambda s: F.xxhash64(_joined(s)), shingle_words)
+    hashes = _shingles(F.col("_w"), F.xxhash64, shingle_words)
     looked_up = split.select(*keep, "_w", F.explode(hashes).alias("_hash")).join(minima, "_hash")
     pairs = looked_up.join(found, looked_up["_item"].eqNullSafe(found["_item"])).drop(found["_item"])
     shared = F.size(F.array_intersect("_shingles", _shingles(F.col("_w"), _joined, shingle_words)))
