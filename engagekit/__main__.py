@@ -1,6 +1,6 @@
 """Run the weekly refresh as a batch application.
 
-    spark-submit --py-files engagekit.zip -m engagekit \\
+    spark-submit --py-files engagekit.zip engagekit/__main__.py \\
         --source /data/exports/latest --env production --warehouse /data/warehouse
 
 (or ``python -m engagekit ...`` with PySpark installed). Prints the profile

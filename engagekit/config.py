@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Sketches are kept for each group in a hash map, rather than sorting the rows from 128 groups on.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
 
 # Sizing for a large cluster (about 100 TB of feeds, 1000 executors): start
@@ -59,7 +61,7 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/engagekit/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def apply_recommended(spark: SparkSession) -> None:
-    """Set the runtime-modifiable recommended confs on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+# Streaming applications need far fewer shuffle partitions: each is a state
+# store that every micro-batch commits. Their number stays fixed for the life
+# of a checkpoint.
+STREAMING_CONF = {**CLUSTER_CONF, "spark.sql.shuffle.partitions": "1000"}

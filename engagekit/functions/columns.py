@@ -55,8 +55,8 @@ def arrival_delay_micros(loaded_at: str | Column = "loaded_at", time: str | Colu
 
 
 def strip_space(c: str | Column) -> Column:
-    """Remove leading and trailing white space."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing Unicode white space."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
 
 
 def normal_platform(c: str | Column = "platform") -> Column:
@@ -73,26 +73,60 @@ def _json_object_check():
     # Built as a closure so the vectorised function ships to Python workers
     # by value, without needing this package installed there.
     import json
+    import re
+
+    # White space, then a string, another scalar, or a structural character.
+    token = re.compile(
+        r"""[ \t\n\r]*(?:("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")"""
+        r"""|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)|([][{},:]))"""
+    )
 
     def reject_constant(name):
         raise ValueError(f"not JSON: {name}")
 
+    def deep(text):
+        """The same check with a stack of its own, for nesting beyond the parser's recursion."""
+        at, stack, expect = 0, [], "value"
+        while match := token.match(text, at):
+            at = match.end()
+            string, scalar, mark = match.groups()
+            if string and expect in ("key", "first key"):
+                expect = "colon"
+            elif mark == ":" and expect == "colon":
+                expect = "value"
+            elif mark == "," and expect == "end" and stack:
+                expect = "key" if stack[-1] == "}" else "value"
+            elif mark and mark in "[{" and expect in ("value", "first value"):
+                stack.append("]" if mark == "[" else "}")
+                expect = "first value" if mark == "[" else "first key"
+            elif mark and stack and mark == stack[-1] and expect in ("end", "first value", "first key"):
+                stack.pop()
+                expect = "end"
+            elif (string or scalar) and expect in ("value", "first value"):
+                expect = "end"
+            else:
+                return False
+        return expect == "end" and not stack and not text[at:].strip(" \t\n\r") and text.lstrip(" \t\n\r").startswith("{")
+
     def one(text):
         if text is None:
             return False
         try:
-            value = json.loads(text, parse_constant=reject_constant)
-        except (ValueError, RecursionError):
+            # Numbers are only read, never converted: they may have any length.
+            value = json.loads(text, parse_constant=reject_constant, parse_int=str, parse_float=str)
+        except RecursionError:
+            return deep(text)
+        except ValueError:
             return False
         return isinstance(value, dict)
 
     def check(texts: pd.Series) -> pd.Series:
         return texts.map(one).astype(bool)
 
-    return one, check
+    return one, check, deep
 
 
-is_json_object_text, _check_json_objects = _json_object_check()
+is_json_object_text, _check_json_objects, is_deep_json_object = _json_object_check()
 
 is_json_object = F.pandas_udf(_check_json_objects, BooleanType())
 is_json_object.__doc__ = """True when the text is valid JSON (RFC 8259) whose top level is an object.
@@ -102,21 +136,13 @@ characters inside strings are invalid; NULL gives false.
 """
 
 
-def _folders():
-    def fold(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda s: s.casefold() if isinstance(s, str) else None)
-
+def _folder():
     def strip_fold(texts: pd.Series) -> pd.Series:
         return texts.map(lambda s: s.strip().casefold() if isinstance(s, str) else None)
 
-    return fold, strip_fold
-
-
-_fold, _strip_fold = _folders()
+    return strip_fold
 
-# Unicode full case folding ('Größe' and 'GRÖSSE' agree); NULL stays NULL.
-casefold = F.pandas_udf(_fold, StringType())
 
 # Unicode white space (any character with the White_Space property) removed
-# from both ends, then full case folding.
-normal_name = F.pandas_udf(_strip_fold, StringType())
+# from both ends, then full case folding ('Größe' and 'GRÖSSE' agree).
+normal_name = F.pandas_udf(_folder(), StringType())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from engagekit.functions.columns import (
     MICROS_PER_SECOND,
+    SECONDS_PER_DAY,
     epoch_day,
     epoch_week_start,
     normal_currency,
@@ -149,6 +150,46 @@ def daily_active_users(feeds: Mapping[str, DataFrame], approximate: bool = False
     return u.groupBy("day").agg(users.alias("users"))
 
 
+def user_churn(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ISO week: active users, and those of them absent in the week after.
+
+    The absent are counted once the latest arrival shows that week to be over;
+    until then their number is NULL.
+    """
+    active = tagged(feeds, "user_id", epoch_week_start("time").alias("week_start"))
+    active = active.where(F.col("user_id").isNotNull()).select("user_id", "week_start").distinct()
+    # A user's week also says that the user is back from the week before.
+    weeks = active.select(
+        "user_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("week_start").alias("week_start"), F.lit(1).alias("here"), F.lit(0).alias("back")),
+                F.struct(F.date_sub("week_start", 7).alias("week_start"), F.lit(0).alias("here"), F.lit(1).alias("back")),
+            )
+        ).alias("w"),
+    ).select("user_id", "w.*")
+    users = weeks.groupBy("user_id", "week_start").agg(F.max("here").alias("here"), F.max("back").alias("back"))
+    latest = union_all([df.select("loaded_at") for df in feeds.values()]).select(F.max("loaded_at")).scalar()
+    absent = F.sum(F.lit(1) - F.col("back"))
+    known = F.unix_micros(latest) >= F.unix_date(F.date_add("week_start", 14)) * F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND)
+    counted = users.where("here = 1").groupBy("week_start").agg(F.count(F.lit(1)).alias("active_users"), absent.alias("absent"))
+    return counted.select("week_start", "active_users", F.when(known, F.col("absent")).alias("churned_users"))
+
+
+USER_CHURN_SQL = """
+WITH e AS (SELECT user_id, time, loaded_at FROM card_sends UNION ALL SELECT user_id, time, loaded_at FROM card_impressions
+           UNION ALL SELECT user_id, time, loaded_at FROM card_clicks UNION ALL SELECT user_id, time, loaded_at FROM purchase_events
+           UNION ALL SELECT user_id, time, loaded_at FROM custom_events),
+     w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', make_timestamp(time * 1000000)) AS DATE) AS week_start
+           FROM e WHERE user_id IS NOT NULL)
+SELECT w.week_start, count(*) AS active_users,
+       CASE WHEN (SELECT max(epoch_us(loaded_at)) FROM e) >= epoch_us(CAST(w.week_start + 14 AS TIMESTAMP))
+            THEN count(*) FILTER (WHERE n.user_id IS NULL) END AS churned_users
+FROM w LEFT JOIN w AS n ON n.user_id = w.user_id AND n.week_start = w.week_start + 7
+GROUP BY w.week_start
+"""
+
+
 def custom_event_daily_counts(custom_events: DataFrame) -> DataFrame:
     """Per exact event name and UTC day: distinct events and distinct users."""
     e = deduplicate(custom_events.select("id", "user_id", "name", "time"))

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both orientations of every edge, as (u, v)."""
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
@@ -57,19 +58,17 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return both.where(F.col("n") == 1).isEmpty()
 
 
-def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """(node, label): label is the least node of the node's connected component.
 
     ``edges`` holds undirected edges as columns ``a`` and ``b``.
     """
     current = _canonical(edges, "a", "b").checkpoint()
-    for _ in range(max_rounds):
+    while True:  # every round that changes the edges brings them closer to stars
         nxt = small_star(large_star(current)).checkpoint()
         if _same(nxt, current):
             break
         current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # The edges now form stars around each component's least node.
     both = _undirected(current)
     return both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label")).withColumnRenamed("u", "node")

@@ -67,25 +67,6 @@ def with_reasons(df: DataFrame, feed: str) -> DataFrame:
     return df.withColumn("reasons", reasons)
 
 
-def split_clean(df: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with their reasons)."""
-    flagged = with_reasons(df, feed)
-    clean = flagged.where(F.size("reasons") == 0).drop("reasons")
-    bad = flagged.where(F.size("reasons") > 0)
-    return clean, bad
-
-
-def reason_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows per feed and broken rule, plus the clean rows, in one pass per feed."""
-    parts = []
-    for feed, df in feeds.items():
-        flagged = with_reasons(df, feed).select(
-            F.explode(F.when(F.size("reasons") == 0, F.array(F.lit("clean"))).otherwise(F.col("reasons"))).alias("reason")
-        )
-        parts.append(flagged.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(feed).alias("feed"), "reason", "rows"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 def invalid_properties(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct (feed, id) whose properties is NULL or not a JSON object."""
     parts = [

@@ -2,7 +2,7 @@
 
 Two phases keep a very active user from landing in one task:
 
-1. Events are grouped by user *and UTC day* and cut into sessions with
+1. Events are counted by user and second, then grouped by user *and UTC day* and cut into sessions with
    Spark's session windows (sort, then one streaming merge pass). A hot
    user's history is spread over one task per day.
 2. Only sessions can cross a day boundary, so the day sessions of each user
@@ -25,13 +25,15 @@ DAY_SECONDS = 86400
 
 def day_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Sessions of known users cut at bucket boundaries, with distinct event counts."""
-    e = events.where(F.col("user_id").isNotNull()).select("id", "user_id", "time")
+    known = events.where(F.col("user_id").isNotNull()).select("id", "user_id", "time").distinct()
+    # One row for each user and second: at most 86,400 of them for a user's day.
+    e = known.groupBy("user_id", "time").agg(F.count("id").alias("_n"))
     bucket = F.floor(F.col("time") / F.lit(bucket_seconds)).alias("_bucket")
     window = F.session_window(F.timestamp_seconds("time"), f"{gap_seconds} seconds")
     return e.groupBy("user_id", bucket, window.alias("_session")).agg(
         F.min("time").alias("session_start"),
         F.max("time").alias("session_end"),
-        F.count_distinct("id").alias("events"),
+        F.sum("_n").alias("events"),
     ).drop("_session", "_bucket")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from engagekit.operators.activity import deduplicate, union_all
 from engagekit.operators.extract import extract
 from engagekit.operators.quality import with_reasons
+from engagekit.plans.marks import replace_raw
 from engagekit.sources.catalog import Layer
 from engagekit.sources.feeds import PROPERTIES_FEEDS, RAW_TABLES
 
@@ -40,29 +41,24 @@ def quarantine_and_land(spark: SparkSession, feeds: Mapping[str, DataFrame], raw
 
     Where a rule needs the Python JSON check, the flagged feed is
     checkpointed to the shared checkpoint folder so the check runs once per
-    row; the quarantine table, the landed raw table and the report are read
-    from that copy. Other feeds' rules are cheap column expressions and are
-    re-evaluated in each scan instead of being copied. Returns rows per feed
-    and reason ('clean' for rows breaking no rule).
+    row. Other feeds' rules are cheap column expressions. Incremental landing
+    goes on after the rows seen here, quarantined ones included. Returns rows
+    per feed and reason ('clean' for rows breaking no rule), counted in the
+    tables written.
     """
-    flagged_feeds = {feed: with_reasons(df, feed) for feed, df in feeds.items()}
-    flagged_feeds = {
-        feed: flagged.checkpoint() if feed in PROPERTIES_FEEDS else flagged for feed, flagged in flagged_feeds.items()
+    flagged = {
+        feed: with_reasons(df, feed).checkpoint() if feed in PROPERTIES_FEEDS else with_reasons(df, feed)
+        for feed, df in feeds.items()
     }
-    writes = {}
-    for feed, flagged in flagged_feeds.items():
-        writes[f"{feed}_quarantine"] = flagged.where(F.size("reasons") > 0)
-        writes[RAW_TABLES[feed]] = extract(flagged.where(F.size("reasons") == 0), feed)
-    raw.overwrite_all(spark, writes)
+    bad = {f"{feed}_quarantine": df.where(F.size("reasons") > 0) for feed, df in flagged.items()}
+    raw.overwrite_all(spark, bad)
+    replace_raw(spark, raw, flagged, lambda df, feed: extract(df.where(F.size("reasons") == 0), feed))
     parts = []
-    for feed, flagged in flagged_feeds.items():
-        reasons = F.when(F.size("reasons") == 0, F.array(F.lit("clean"))).otherwise(F.col("reasons"))
-        parts.append(
-            flagged.select(F.explode(reasons).alias("reason"))
-            .groupBy("reason")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(feed).alias("feed"), "reason", "rows")
-        )
+    for feed in feeds:
+        broken = raw.read(spark, f"{feed}_quarantine").select(F.explode("reasons").alias("reason"))
+        clean = raw.read(spark, RAW_TABLES[feed]).select(F.lit("clean").alias("reason"))
+        counts = broken.unionByName(clean).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(counts.select(F.lit(feed).alias("feed"), "reason", "rows"))
     return union_all(parts)
 
 

@@ -2,67 +2,51 @@
 
 ``land_new_rows`` keeps a per-feed arrival high-water mark (the greatest
 ``loaded_at`` landed so far) in a small marks table and appends only rows
-that arrived after it. ``merge_user_events`` folds the per-user counts of
-newly arrived rows into an existing per-user table.
+that arrived after it. ``merge_user_events`` adds the per-user counts of
+newly arrived rows to an existing per-user table.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from engagekit.operators.extract import extract
 from engagekit.operators.rollups import USER_COUNT_COLUMNS, user_events
+from engagekit.plans.marks import observed, read_marks, replace_raw, write_marks
 from engagekit.plans.refresh import AGG_USER_EVENTS, table_counts
 from engagekit.sources.catalog import Layer, run_concurrently
 from engagekit.sources.feeds import RAW_TABLES, REQUIRED_COLUMNS, require_columns
 
-MARKS_TABLE = "landing_marks"
-MARKS_SCHEMA = StructType([StructField("feed", StringType()), StructField("loaded_at", TimestampType())])
-
-
-def _marks(spark: SparkSession, raw: Layer) -> dict[str, object]:
-    """The stored mark of each feed; the table holds one row per feed."""
-    try:
-        rows = raw.read(spark, MARKS_TABLE).collect()
-    except AnalysisException:
-        return {}
-    return {r["feed"]: r["loaded_at"] for r in rows}
-
 
 def land_new_rows(spark: SparkSession, feeds: Mapping[str, DataFrame], raw: Layer) -> DataFrame:
     """Append each feed's rows newer than its mark to its raw table, then advance the mark.
 
-    The new mark is observed during the append itself (an ``Observation``
-    metric), so it is exactly the greatest arrival time among the rows
-    written, with no second pass over the feed. A run that finds no new
-    rows appends nothing. Each run's rows form an increment named after the
-    mark it started from, and marks advance only after the rows are
-    written: a run that fails after writing rows is retried from the same
-    mark, and its increment replaces the earlier attempt, so no row is
-    lost or landed twice. Returns the rows now in each raw table.
+    A feed without a mark is landed whole and replaces its table. Otherwise the
+    new rows form an increment named after the mark they follow. Marks advance
+    only after the rows are written: a run that stops is repeated from the same
+    mark, and its increment replaces the earlier attempt, so no row is lost or
+    landed twice. A run that finds no new rows leaves the tables as they are.
+    Returns the rows now in each raw table.
     """
     require_columns(feeds, {f: tuple(REQUIRED_COLUMNS[f]) + ("loaded_at",) for f in feeds})
-    marks = _marks(spark, raw)
-    raw.ensure(spark)
+    marks = read_marks(spark, raw)
+    if whole := {feed: df for feed, df in feeds.items() if feed not in marks}:
+        replace_raw(spark, raw, whole, extract)
 
     def append_new(feed: str, df: DataFrame):
-        mark = marks.get(feed)
-        fresh = df if mark is None else df.where(F.col("loaded_at") > F.lit(mark))
-        seen = Observation(f"landing_{feed}")
-        observed = fresh.observe(seen, F.max("loaded_at").alias("mark"), F.count(F.lit(1)).alias("rows"))
-        start = "first" if mark is None else mark.strftime("%Y%m%dT%H%M%S%f")
-        raw.write_increment(spark, extract(observed, feed), RAW_TABLES[feed], start)
-        return seen.get["mark"] if seen.get["rows"] else mark
-
-    tops = run_concurrently({feed: (lambda feed=feed, df=df: append_new(feed, df)) for feed, df in feeds.items()})
-    new_marks = {**marks, **{feed: top for feed, top in tops.items() if top is not None}}
-    if new_marks != marks:
-        raw.overwrite(spark, spark.createDataFrame(sorted(new_marks.items()), MARKS_SCHEMA), MARKS_TABLE)
+        fresh, mark = observed(df.where(F.col("loaded_at") > F.lit(marks[feed])), feed)
+        raw.write_increment(spark, extract(fresh, feed), RAW_TABLES[feed], marks[feed].strftime("%Y%m%dT%H%M%S%f"))
+        return mark()
+
+    tops = run_concurrently(
+        {feed: (lambda feed=feed, df=df: append_new(feed, df)) for feed, df in feeds.items() if feed in marks}
+    )
+    if tops := {feed: top for feed, top in tops.items() if top is not None}:
+        write_marks(spark, raw, read_marks(spark, raw) | tops)
     return table_counts(spark, raw, [RAW_TABLES[f] for f in feeds])
 
 
@@ -82,15 +66,27 @@ def merge_counts(existing: DataFrame, delta: DataFrame) -> DataFrame:
     return both.groupBy("user_id", "_null_feed").agg(*sums).select("user_id", *USER_COUNT_COLUMNS)
 
 
+def current_user_events(spark: SparkSession, processed: Layer, table: str = AGG_USER_EVENTS) -> DataFrame:
+    """The per-user counts of ``table`` with all merged increments added up."""
+    stored = processed.read(spark, table)
+    return merge_counts(stored, stored.limit(0))
+
+
 def merge_user_events(
     spark: SparkSession, new_rows: Mapping[str, DataFrame], processed: Layer, table: str = AGG_USER_EVENTS
 ) -> DataFrame:
-    """Upsert the per-user counts of ``new_rows`` (the four count feeds) into ``table``.
+    """Add the per-user counts of ``new_rows`` (the four count feeds) to ``table``.
 
-    The merged rows are checkpointed to the shared checkpoint folder before
-    the table is replaced, since the plan reads the table it rewrites.
+    Only the new counts are written, as an increment named after a fingerprint of
+    the rows they count. Merging the same rows again replaces it and changes
+    nothing, also after a stop. ``current_user_events`` reads the sums, which
+    are returned; publishing the table anew replaces it with its increments.
     """
-    delta = user_events(*new_rows.values())
-    merged = merge_counts(processed.read(spark, table), delta).checkpoint()
-    processed.overwrite(spark, merged, table)
-    return processed.read(spark, table)
+    marks = []
+    for df in new_rows.values():
+        row = F.xxhash64(*df.columns)
+        seen = df.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")))
+        marks.append(str(tuple(seen.first())))
+    name = hashlib.sha256("|".join(marks).encode()).hexdigest()[:24]
+    processed.write_increment(spark, user_events(*new_rows.values()), table, f"merge-{name}")
+    return current_user_events(spark, processed, table)

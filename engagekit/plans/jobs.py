@@ -303,6 +303,10 @@ def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.daily_active_users(_feeds(spark, source_dir, FEEDS))
 
 
+def user_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.user_churn(_feeds(spark, source_dir, FEEDS))
+
+
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.daily_active_users(_feeds(spark, source_dir, FEEDS), approximate=True)
 
@@ -405,8 +409,8 @@ def streaming_user_events(
     streams = {
         name: stream_feed(spark, source_dir, feed) for name, feed in zip(rollups.USER_COUNT_COLUMNS, COUNTED_FEEDS)
     }
-    _run(streaming.run_user_events(spark, streams, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
-    return e.processed.read(spark, refresh.AGG_USER_EVENTS)
+    _run(streaming.run_user_events(streams, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
+    return streaming.USER_EVENTS.current(spark, e.processed)
 
 
 def streaming_campaign_reach(
@@ -422,8 +426,8 @@ def streaming_campaign_reach(
         "num_clicks": stream_feed(spark, source_dir, CARD_CLICKS),
         "num_impressions": stream_feed(spark, source_dir, CARD_IMPRESSIONS),
     }
-    _run(streaming.run_campaign_reach(spark, streams, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
-    return e.processed.read(spark, "campaign_reach")
+    _run(streaming.run_campaign_reach(streams, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
+    return streaming.CAMPAIGN_REACH.current(spark, e.processed)
 
 
 def streaming_send_profile(
@@ -436,8 +440,8 @@ def streaming_send_profile(
 ) -> DataFrame:
     e = _env(spark, env, warehouse)
     sends = stream_feed(spark, source_dir, CARD_SENDS)
-    _run(streaming.run_send_profile(spark, sends, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
-    return streaming.profile_from_state(e.processed.read(spark, "send_feed_profile_state"))
+    _run(streaming.run_send_profile(sends, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
+    return streaming.profile_from_state(streaming.SEND_PROFILE.current(spark, e.processed))
 
 
 def streaming_deduplicated_impressions(
@@ -474,10 +478,10 @@ def hourly_impressions(
     stream = stream_feed(spark, source_dir, CARD_IMPRESSIONS)
     _run(
         streaming.run_hourly_impressions(
-            spark, stream, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now
+            stream, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now
         )
     )
-    return e.processed.read(spark, "hourly_impressions")
+    return streaming.HOURLY_IMPRESSIONS.current(spark, e.processed)
 
 
 def streaming_user_sessions(
@@ -491,8 +495,8 @@ def streaming_user_sessions(
     """Sessions of custom events kept by a stream; equal to ``user_sessions`` once caught up."""
     e = _env(spark, env, warehouse)
     stream = stream_feed(spark, source_dir, CUSTOM_EVENTS)
-    _run(streaming.run_user_sessions(spark, stream, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
-    return e.processed.read(spark, "user_sessions")
+    _run(streaming.run_user_sessions(stream, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
+    return streaming.USER_SESSIONS.current(spark, e.processed)
 
 
 # ---- further engagement reports ------------------------------------------------------------

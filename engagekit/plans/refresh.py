@@ -27,6 +27,7 @@ from engagekit.operators.scoring import (
     popularity,
     scale_with_bounds,
 )
+from engagekit.plans.marks import replace_raw
 from engagekit.sources.catalog import PROCESSED, RAW, Environment, Layer, run_concurrently
 from engagekit.sources.feeds import (
     CARD_CLICKS,
@@ -82,11 +83,11 @@ def table_counts(spark: SparkSession, layer: Layer, tables) -> DataFrame:
 def land_raw_events(spark: SparkSession, feeds: Mapping[str, DataFrame], raw: Layer) -> DataFrame:
     """Replace the five raw tables with the feeds' raw projections.
 
-    Every feed is checked before the first write. Returns the rows now in
-    each raw table.
+    Every feed is checked before the first write. Incremental landing goes on
+    from here. Returns the rows now in each raw table.
     """
     require_columns(feeds, {f: REQUIRED_COLUMNS[f] for f in FEEDS})
-    raw.overwrite_all(spark, {RAW_TABLES[f]: extract(feeds[f], f) for f in FEEDS})
+    replace_raw(spark, raw, {f: feeds[f] for f in FEEDS}, extract)
     return table_counts(spark, raw, [RAW_TABLES[f] for f in FEEDS])
 
 
@@ -115,19 +116,20 @@ def scored_campaigns(clicks: DataFrame, impressions: DataFrame) -> DataFrame:
 
 
 def publish_campaign_popularity(
-    spark: SparkSession, clicks: DataFrame, impressions: DataFrame, processed: Layer
+    spark: SparkSession, clicks: DataFrame, impressions: DataFrame, processed: Layer, require_range: bool = False
 ) -> DataFrame:
-    """Score, check the range, scale and replace campaign_popularity.
+    """Score, scale and replace campaign_popularity.
 
     The score frame holds one row per campaign (a catalogue-sized set), so
     it is cached between the bounds check and the write instead of being
-    recomputed. A missing or zero range raises before the write, leaving
-    the previous table as it was.
+    recomputed. Without a range of scores the scaled scores are NULL, or with
+    ``require_range`` it raises before the write, leaving the previous table.
     """
     scores = scored_campaigns(clicks, impressions).persist()
     try:
         b = scores.agg(F.min("popularity").alias("lo"), F.max("popularity").alias("hi")).first()
-        check_range(b["lo"], b["hi"])
+        if require_range:
+            check_range(b["lo"], b["hi"])
         processed.overwrite(spark, scale_with_bounds(scores, "popularity", b["lo"], b["hi"]), CAMPAIGN_POPULARITY)
     finally:
         scores.unpersist()
@@ -135,9 +137,9 @@ def publish_campaign_popularity(
 
 
 def refresh_campaign_popularity(spark: SparkSession, raw: Layer, processed: Layer) -> DataFrame:
-    """Score campaigns from the landed clicks and impressions and publish them."""
+    """Score campaigns from the landed clicks and impressions and publish them, if they have a range of scores."""
     return publish_campaign_popularity(
-        spark, landed(spark, raw, CARD_CLICKS), landed(spark, raw, CARD_IMPRESSIONS), processed
+        spark, landed(spark, raw, CARD_CLICKS), landed(spark, raw, CARD_IMPRESSIONS), processed, require_range=True
     )
 
 

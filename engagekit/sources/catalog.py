@@ -99,18 +99,6 @@ class Layer:
         self.ensure(spark)
         run_concurrently({t: (lambda t=t, df=df: self.overwrite(spark, df, t)) for t, df in frames.items()})
 
-    def append(self, spark: SparkSession, df: DataFrame, table: str) -> None:
-        """Add the rows of ``df`` to ``table``, creating it when missing."""
-        self.ensure(spark)
-        self._register_if_stored(spark, table)
-        (
-            df.write.mode("append")
-            .format("parquet")
-            .option("path", self.path(table))
-            .option("recursiveFileLookup", "true")
-            .saveAsTable(self.qualified(table))
-        )
-
     def register(self, spark: SparkSession, table: str) -> None:
         """Point the catalog name at files written to this table's path."""
         self._register_if_stored(spark, table)

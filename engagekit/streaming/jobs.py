@@ -6,11 +6,9 @@ so a restart after a stop resumes from the last committed micro-batch and
 neither loses nor double-counts rows.
 
 Aggregations run in update mode: a micro-batch carries only the keys whose
-values changed, with their full current values. ``bucketed_upsert`` writes
-them into a table split into hash buckets of the key, rewriting only the
-buckets that hold changed keys, so the work per batch follows the batch,
-not the size of the table. Values are absolute, so replaying a batch after
-a failure gives the same table.
+values changed, with their full current values. They are appended to the table's
+change log (``changes``), so the work per batch follows the batch, not the size
+of the table, and a stop at any point loses nothing.
 
 Exact distinct counts are kept as de-duplication state (one entry per
 distinct key), as Spark does not maintain distinct aggregates on streams.
@@ -20,11 +18,10 @@ to the RocksDB provider on the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +29,7 @@ from engagekit.functions.columns import MICROS_PER_SECOND, epoch_window_start
 from engagekit.operators.rollups import USER_COUNT_COLUMNS
 from engagekit.operators.sessions import user_sessions
 from engagekit.sources.catalog import Layer
+from engagekit.streaming.changes import ChangeLog, run_of
 
 _FEED = "_feed"
 
@@ -41,72 +39,17 @@ def _tagged(streams: Mapping[str, DataFrame], *columns) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _start(result: DataFrame, sink, checkpoint: str, name: str, available_now: bool, mode: str = "update") -> StreamingQuery:
-    writer = result.writeStream.outputMode(mode).option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(sink)
+def _start(result: DataFrame, layer: Layer, log: ChangeLog, checkpoint: str, available_now: bool, write=None) -> StreamingQuery:
+    """Keep ``log`` current; ``write(rows, run, batch id)`` replaces the plain append."""
+    spark, folder = result.sparkSession, f"{checkpoint}/{log.table}"
+    log.create(spark, layer)
+    write = write or (lambda rows, run, batch_id: log.append(layer, rows, run, batch_id))
+    writer = result.writeStream.outputMode("update").option("checkpointLocation", folder)
+    writer = writer.foreachBatch(lambda rows, batch_id: write(rows, run_of(spark, folder), batch_id))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _stored(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
-def bucketed_upsert(
-    spark: SparkSession,
-    layer: Layer,
-    table: str,
-    columns: Sequence[str],
-    key: Sequence[Column],
-    buckets: int = 16,
-):
-    """A ``foreachBatch`` sink that upserts changed rows, rewriting only their buckets.
-
-    ``key`` holds expressions over ``columns`` that identify a row (NULLs
-    compare equal). The table's folder holds one sub-folder per hash bucket
-    of the key; each batch reads only the buckets its keys fall in, replaces
-    the changed rows and writes those buckets back with dynamic partition
-    overwrite. Untouched buckets are neither read nor written. Choose
-    ``buckets`` so that one bucket of the table is a few hundred MB. Merged
-    buckets are checkpointed before the write, which replaces the files
-    they were read from. The first batch of a new checkpoint (empty state,
-    so it holds every key) replaces the whole table.
-    """
-    path = layer.path(table)
-    key_names = [f"_k{i}" for i in range(len(key))]
-
-    def keyed(df: DataFrame) -> DataFrame:
-        out = df.select(*columns, *[k.alias(n) for k, n in zip(key, key_names)])
-        return out.withColumn("bucket", F.pmod(F.xxhash64(*key_names), F.lit(buckets)))
-
-    def save(df: DataFrame, mode: str) -> None:
-        # One writing task per bucket, so each bucket is one file, not one per input task.
-        df.select(*columns, "bucket").repartition("bucket").write.mode("overwrite").option(
-            "partitionOverwriteMode", mode
-        ).partitionBy("bucket").parquet(path)
-        layer.register(spark, table)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = keyed(batch)
-        if batch_id == 0:
-            save(changed, "static")
-            return
-        touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]  # at most `buckets`
-        stored = [f"{path}/bucket={b}" for b in touched if _stored(spark, f"{path}/bucket={b}")]
-        merged = changed
-        if stored:
-            current = keyed(spark.read.parquet(*stored))
-            new_keys = changed.select(*[F.col(n).alias(f"_new{n}") for n in key_names])
-            same_key = reduce(lambda a, b: a & b, [current[n].eqNullSafe(new_keys[f"_new{n}"]) for n in key_names])
-            merged = current.join(new_keys, same_key, "left_anti").unionByName(changed).checkpoint()
-        save(merged, "dynamic")
-
-    return write
-
-
 # ---- per-user rollup -------------------------------------------------------------
 
 
@@ -119,31 +62,23 @@ def user_event_counts_stream(streams: Mapping[str, DataFrame], key: str = "user_
     return u.groupBy(F.col(key), null_feed).agg(*counts)
 
 
-def _null_user_feed() -> Column:
-    """For a NULL-user row of the per-user table, the feed it counts (its one non-null count)."""
-    return F.when(
-        F.col("user_id").isNull(),
-        F.coalesce(*[F.when(F.col(c).isNotNull(), F.lit(i)) for i, c in enumerate(USER_COUNT_COLUMNS)]),
-    )
+# Null users have one row for each feed, told apart by the count that is set.
+USER_EVENTS = ChangeLog(
+    "agg_user_events",
+    ", ".join(["user_id string", *[f"{c} bigint" for c in USER_COUNT_COLUMNS]]),
+    ("user_id", *[f"user_id IS NULL AND {c} IS NOT NULL" for c in USER_COUNT_COLUMNS]),
+)
 
 
 def run_user_events(
-    spark: SparkSession,
-    streams: Mapping[str, DataFrame],
-    processed: Layer,
-    checkpoint: str,
-    table: str = "agg_user_events",
-    available_now: bool = True,
-    buckets: int = 16,
+    streams: Mapping[str, DataFrame], processed: Layer, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep ``table`` equal to the per-user rollup of every row read so far.
+    """Keep ``USER_EVENTS`` equal to the per-user rollup of every row read so far.
 
     ``streams`` maps the four count columns to their feeds.
     """
     result = user_event_counts_stream(streams).drop("_null_feed")
-    columns = ["user_id", *USER_COUNT_COLUMNS]
-    sink = bucketed_upsert(spark, processed, table, columns, [F.col("user_id"), _null_user_feed()], buckets)
-    return _start(result, sink, checkpoint, "user_events", available_now)
+    return _start(result, processed, USER_EVENTS, checkpoint, available_now)
 
 
 # ---- campaign reach -----------------------------------------------------------------
@@ -159,18 +94,16 @@ def reach_stream(streams: Mapping[str, DataFrame], key: str = "campaign_id", of:
     return triples.groupBy(key).agg(*counts)
 
 
+CAMPAIGN_REACH = ChangeLog(
+    "campaign_reach", "campaign_id string, num_clicks bigint, num_impressions bigint", ("campaign_id",)
+)
+
+
 def run_campaign_reach(
-    spark: SparkSession,
-    streams: Mapping[str, DataFrame],
-    processed: Layer,
-    checkpoint: str,
-    table: str = "campaign_reach",
-    available_now: bool = True,
-    buckets: int = 16,
+    streams: Mapping[str, DataFrame], processed: Layer, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    columns = ["campaign_id", *streams]
-    sink = bucketed_upsert(spark, processed, table, columns, [F.col("campaign_id")], buckets)
-    return _start(reach_stream(streams), sink, checkpoint, "campaign_reach", available_now)
+    """Keep ``CAMPAIGN_REACH`` current; ``streams`` has the feeds for num_clicks and num_impressions."""
+    return _start(reach_stream(streams), processed, CAMPAIGN_REACH, checkpoint, available_now)
 
 
 # ---- send-feed profile ---------------------------------------------------------------
@@ -200,18 +133,12 @@ def profile_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def run_send_profile(
-    spark: SparkSession,
-    sends: DataFrame,
-    processed: Layer,
-    checkpoint: str,
-    table: str = "send_feed_profile_state",
-    available_now: bool = True,
-    buckets: int = 16,
-) -> StreamingQuery:
-    """Keep the (kind, value, n) state table current; ``profile_from_state`` reads the profile off it."""
-    sink = bucketed_upsert(spark, processed, table, ["kind", "value", "n"], [F.col("kind"), F.col("value")], buckets)
-    return _start(send_profile_stream(sends), sink, checkpoint, "send_profile", available_now)
+SEND_PROFILE = ChangeLog("send_feed_profile_state", "kind string, value string, n bigint", ("kind", "value"))
+
+
+def run_send_profile(sends: DataFrame, processed: Layer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the (kind, value, n) state current; ``profile_from_state`` reads the profile off it."""
+    return _start(send_profile_stream(sends), processed, SEND_PROFILE, checkpoint, available_now)
 
 
 # ---- de-duplicated landing -------------------------------------------------------------
@@ -241,40 +168,37 @@ def run_deduplicated_landing(
 # ---- sessions --------------------------------------------------------------------------
 
 
-def run_user_sessions(
-    spark: SparkSession,
-    events: DataFrame,
-    layer: Layer,
-    checkpoint: str,
-    table: str = "user_sessions",
-    events_table: str = "user_session_events",
-    available_now: bool = True,
-    buckets: int = 16,
-) -> StreamingQuery:
-    """Keep ``table`` equal to the sessions of every custom event read so far.
+USER_SESSIONS = ChangeLog(
+    "user_sessions", "user_id string, session_start bigint, session_end bigint, events bigint", ("user_id",)
+)
+SESSION_EVENTS = ChangeLog("user_session_events", "id string, user_id string, time bigint, part int", ("id",), "part")
+# The landed events are stored in so many parts, by a hash of the user.
+EVENT_PARTS = 256
+
+
+def run_user_sessions(events: DataFrame, layer: Layer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``USER_SESSIONS`` equal to the sessions of every custom event read so far.
 
     A late event can join or bridge any earlier session of its user, so each
-    micro-batch (1) adds its events to ``events_table`` as an increment named
-    by the batch (a replayed batch replaces its increment), (2) recomputes
-    the sessions of only the users in the batch from their landed events,
-    and (3) replaces those users' rows in ``table`` through the bucketed
-    upsert. Work per batch follows the users it touches.
+    micro-batch adds its events to ``SESSION_EVENTS`` and recomputes all
+    sessions of just the batch's users. It reads only the parts of the landed
+    events that these users are in.
     """
-    upsert = bucketed_upsert(
-        spark, layer, table, ["user_id", "session_start", "session_end", "events"], [F.col("user_id")], buckets
-    )
+    spark = events.sparkSession
+    SESSION_EVENTS.create(spark, layer)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("user_id").isNotNull()).select("id", "user_id", "time")
-        layer.write_increment(spark, rows, events_table, f"batch-{batch_id}")
-        touched = rows.select("user_id").distinct()
-        history = layer.read(spark, events_table).join(touched, "user_id", "left_semi")
-        upsert(user_sessions(history), batch_id)
+    def write(batch: DataFrame, run: str, batch_id: int) -> None:
+        part = F.pmod(F.xxhash64("user_id"), F.lit(EVENT_PARTS)).cast("int").alias("part")
+        rows = batch.where(F.col("user_id").isNotNull()).select("id", "user_id", "time", part)
+        SESSION_EVENTS.append(layer, rows, run, batch_id)
+        users = rows.select("user_id", "part").distinct()
+        parts = [r["part"] for r in users.select("part").distinct().collect()]  # at most EVENT_PARTS
+        if parts:
+            landed = SESSION_EVENTS.rows(spark, layer, run).where(F.col("part").isin(parts))
+            history = landed.join(users.select("user_id"), "user_id", "left_semi")
+            USER_SESSIONS.append(layer, user_sessions(history), run, batch_id)
 
-    writer = events.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/user_sessions")
-    writer = writer.foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(events, layer, USER_SESSIONS, checkpoint, available_now, write)
 
 
 # ---- hourly windows ---------------------------------------------------------------------
@@ -313,20 +237,17 @@ def hourly_impressions_stream(impressions: DataFrame, window_seconds: int = 3600
     )
 
 
+HOURLY_IMPRESSIONS = ChangeLog(
+    "hourly_impressions",
+    "campaign_id string, window_start timestamp, impressions bigint, viewers bigint",
+    ("campaign_id", "window_start"),
+)
+
+
 def run_hourly_impressions(
-    spark: SparkSession,
-    impressions: DataFrame,
-    processed: Layer,
-    checkpoint: str,
-    table: str = "hourly_impressions",
-    available_now: bool = True,
-    buckets: int = 16,
+    impressions: DataFrame, processed: Layer, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    columns = ["campaign_id", "window_start", "impressions", "viewers"]
-    sink = bucketed_upsert(
-        spark, processed, table, columns, [F.col("campaign_id"), F.col("window_start")], buckets
-    )
-    return _start(hourly_impressions_stream(impressions), sink, checkpoint, "hourly_impressions", available_now)
+    return _start(hourly_impressions_stream(impressions), processed, HOURLY_IMPRESSIONS, checkpoint, available_now)
 
 
 HOURLY_IMPRESSIONS_SQL = """

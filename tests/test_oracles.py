@@ -42,6 +42,7 @@ CASES = [
     ("table_overwrite", jobs.table_overwrite, extract.EXTRACT_CLICKS_SQL),
     ("table_scan", jobs.table_scan, jobs.TABLE_SCAN_SQL),
     ("deduplicated_user_events", jobs.deduplicated_user_events, activity.DEDUPLICATED_USER_EVENTS_SQL),
+    ("user_churn", jobs.user_churn, activity.USER_CHURN_SQL),
     ("campaign_funnel", jobs.campaign_funnel, activity.CAMPAIGN_FUNNEL_SQL),
     ("card_engagement", jobs.card_engagement, activity.CARD_ENGAGEMENT_SQL),
     ("campaign_popularity_named", jobs.campaign_popularity_named, scoring.CAMPAIGN_POPULARITY_NAMED_SQL),

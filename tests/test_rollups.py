@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 
 from engagekit.operators import profiles, rollups, scoring
@@ -46,21 +44,13 @@ def test_fused_rollup_equals_join_form(spark):
     assert sorted_rows(rollups.user_events(*feeds)) == sorted_rows(joined.select("user_id", *names))
 
 
-def test_all_sends_of_one_user_are_counted(spark):
-    day = int(dt.datetime(2024, 11, 18, tzinfo=dt.timezone.utc).timestamp())
-    sends = spark.createDataFrame([("user1", day + 37800, f"card{n}", f"campaign{n}") for n in range(1, 11)], CARD)
-    others = [
-        spark.createDataFrame([(f"user{n}", day + 37860 + 60 * n, f"card{n}", f"campaign{n}") for n in range(1, 11)], CARD)
-        for _ in range(2)
-    ]
-    purchases = spark.createDataFrame(
-        [(f"user{n}", day + 45000 + 60 * n, f"product{n}", f'{{"price": {10 * n}, "discount": 0.{n}}}') for n in range(1, 11)],
-        PURCHASES,
-    )
-    got = {r[0]: tuple(r[1:]) for r in rollups.user_events(sends, *others, purchases).collect()}
-    assert got["user1"] == (10, 1, 1, 1)
-    assert all(got[f"user{n}"] == (None, 1, 1, 1) for n in range(2, 11))
-    assert tuple(profiles.user_table_profile(rollups.user_events(sends, *others, purchases)).first()) == (10, 10, 1, 1)
+def test_every_row_of_a_busy_user_counts(spark):
+    sends = spark.createDataFrame(card_rows(["busy"] * 7 + ["calm"]), CARD)
+    viewed, clicked = (spark.createDataFrame(card_rows(u), CARD) for u in (["busy", "calm"], ["calm"]))
+    bought = spark.createDataFrame([("busy", 5, "lamp", None), ("busy", 5, "lamp", None)], PURCHASES)
+    rollup = rollups.user_events(sends, viewed, clicked, bought)
+    assert sorted_rows(rollup) == [("busy", 7, 1, None, 2), ("calm", 1, 1, 1, None)]
+    assert tuple(profiles.user_table_profile(rollup).first()) == (2, 2, 1, 1)
 
 
 def _popularity_case(spark):
@@ -122,10 +112,10 @@ def test_degenerate_range_scales_to_null_and_refresh_keeps_old_table(spark, ware
     scaled = scoring.min_max_scale(scoring.popularity(rollups.campaign_reach(flat_clicks, flat_views)))
     assert [r["scaled_popularity"] for r in scaled.collect()] == [None, None]
     with pytest.raises(scoring.DegenerateRangeError):
-        refresh.publish_campaign_popularity(spark, flat_clicks, flat_views, layer)
+        refresh.publish_campaign_popularity(spark, flat_clicks, flat_views, layer, require_range=True)
     # One-sided only: no campaign has a score at all.
     with pytest.raises(scoring.DegenerateRangeError):
-        refresh.publish_campaign_popularity(spark, flat_clicks, spark.createDataFrame([], CARD), layer)
+        refresh.publish_campaign_popularity(spark, flat_clicks, spark.createDataFrame([], CARD), layer, require_range=True)
     assert sorted_rows(layer.read(spark, refresh.CAMPAIGN_POPULARITY)) == before
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
+
 from engagekit.operators import profiles, rollups
 from engagekit.plans import jobs
 from engagekit.sources.catalog import environment
 from engagekit.sources.feeds import read_feed
 from engagekit.streaming import jobs as streaming
+from engagekit.streaming.changes import ForeignTableError
 from tests.helpers import sorted_rows
 
 
@@ -27,12 +31,12 @@ def test_streamed_rollup_equals_batch_across_batches_and_restart(spark, sf001):
         _split_feed(spark, sf001, feed, src, 3)
     env = environment("local", wh)
     streams = {n: streaming_feed(spark, src, f) for n, f in zip(rollups.USER_COUNT_COLUMNS, feeds)}
-    q = streaming.run_user_events(spark, streams, env.processed, ckpt)
+    q = streaming.run_user_events(streams, env.processed, ckpt)
     q.awaitTermination()
     # Restart from the same checkpoint: no new files, nothing double-counted.
     streams = {n: streaming_feed(spark, src, f) for n, f in zip(rollups.USER_COUNT_COLUMNS, feeds)}
-    streaming.run_user_events(spark, streams, env.processed, ckpt).awaitTermination()
-    got = sorted_rows(env.processed.read(spark, "agg_user_events"))
+    streaming.run_user_events(streams, env.processed, ckpt).awaitTermination()
+    got = sorted_rows(streaming.USER_EVENTS.current(spark, env.processed))
     assert got == sorted_rows(jobs.user_events(spark, sf001))
 
 
@@ -56,8 +60,8 @@ def test_hourly_windows_do_not_depend_on_batching(spark, sf001):
     _split_feed(spark, sf001, "card_impressions", src, 4)
     env = environment("local", tempfile.mkdtemp(prefix="engagekit-stream-wh-", dir="/tmp"))
     ckpt = tempfile.mkdtemp(prefix="engagekit-stream-ckpt-", dir="/tmp")
-    streaming.run_hourly_impressions(spark, streaming_feed(spark, src, "card_impressions"), env.processed, ckpt).awaitTermination()
-    many = sorted_rows(env.processed.read(spark, "hourly_impressions"))
+    streaming.run_hourly_impressions(streaming_feed(spark, src, "card_impressions"), env.processed, ckpt).awaitTermination()
+    many = sorted_rows(streaming.HOURLY_IMPRESSIONS.current(spark, env.processed))
     one = sorted_rows(streaming.hourly_impressions_stream(read_feed(spark, sf001, "card_impressions")))
     assert many == one
 
@@ -79,10 +83,10 @@ def test_reach_and_profile_streams_across_batches_and_restart(spark, sf001):
             "num_clicks": streaming_feed(spark, src, "card_clicks"),
             "num_impressions": streaming_feed(spark, src, "card_impressions"),
         }
-        streaming.run_campaign_reach(spark, streams, env.processed, ckpt).awaitTermination()
-        streaming.run_send_profile(spark, streaming_feed(spark, src, "card_sends"), env.processed, ckpt).awaitTermination()
-    assert sorted_rows(env.processed.read(spark, "campaign_reach")) == sorted_rows(jobs.campaign_reach(spark, sf001))
-    state = env.processed.read(spark, "send_feed_profile_state")
+        streaming.run_campaign_reach(streams, env.processed, ckpt).awaitTermination()
+        streaming.run_send_profile(streaming_feed(spark, src, "card_sends"), env.processed, ckpt).awaitTermination()
+    assert sorted_rows(streaming.CAMPAIGN_REACH.current(spark, env.processed)) == sorted_rows(jobs.campaign_reach(spark, sf001))
+    state = streaming.SEND_PROFILE.current(spark, env.processed)
     assert tuple(streaming.profile_from_state(state).first()) == tuple(jobs.send_feed_profile(spark, sf001).first())
 
 
@@ -92,5 +96,55 @@ def test_streamed_sessions_equal_batch_sessions(spark, sf001):
     env = environment("local", tempfile.mkdtemp(prefix="engagekit-stream-wh-", dir="/tmp"))
     ckpt = tempfile.mkdtemp(prefix="engagekit-stream-ckpt-", dir="/tmp")
     for _ in range(2):  # restart: nothing new, nothing doubled
-        streaming.run_user_sessions(spark, streaming_feed(spark, src, "custom_events"), env.processed, ckpt).awaitTermination()
-    assert sorted_rows(env.processed.read(spark, "user_sessions")) == sorted_rows(jobs.user_sessions(spark, sf001))
+        streaming.run_user_sessions(streaming_feed(spark, src, "custom_events"), env.processed, ckpt).awaitTermination()
+    assert sorted_rows(streaming.USER_SESSIONS.current(spark, env.processed)) == sorted_rows(jobs.user_sessions(spark, sf001))
+
+
+def test_a_stop_inside_a_batch_loses_nothing(spark, sf001):
+    src = tempfile.mkdtemp(prefix="engagekit-stream-src-", dir="/tmp")
+    for feed in ("card_sends", "card_impressions", "card_clicks", "purchase_events"):
+        _split_feed(spark, sf001, feed, src, 3)
+    env = environment("local", tempfile.mkdtemp(prefix="engagekit-stream-wh-", dir="/tmp"))
+    ckpt = tempfile.mkdtemp(prefix="engagekit-stream-ckpt-", dir="/tmp")
+
+    def run():
+        feeds = ("card_sends", "card_impressions", "card_clicks", "purchase_events")
+        streams = {n: streaming_feed(spark, src, f) for n, f in zip(rollups.USER_COUNT_COLUMNS, feeds)}
+        streaming.run_user_events(streams, env.processed, ckpt).awaitTermination()
+
+    run()
+    commits = f"{ckpt}/agg_user_events/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    # As after a stop: the last batch is not committed, and part of its files are missing.
+    written = [
+        os.path.join(folder, f)
+        for folder, _, files in os.walk(env.processed.path("agg_user_events"))
+        for f in files
+        if f"_batch={last}" in folder and f.endswith(".parquet")
+    ]
+    for f in [written[0], f"{commits}/{last}", f"{commits}/.{last}.crc"]:
+        os.remove(f)
+    run()
+    assert sorted_rows(streaming.USER_EVENTS.current(spark, env.processed)) == sorted_rows(jobs.user_events(spark, sf001))
+
+
+def test_empty_feeds_give_empty_tables(spark, sf001):
+    src = tempfile.mkdtemp(prefix="engagekit-stream-src-", dir="/tmp")
+    for feed in ("card_sends", "card_impressions", "card_clicks", "purchase_events", "custom_events"):
+        read_feed(spark, sf001, feed).limit(0).write.parquet(f"{src}/{feed}.parquet")
+    assert jobs.streaming_user_events(spark, src).isEmpty()
+    assert jobs.streaming_campaign_reach(spark, src).isEmpty()
+    assert jobs.hourly_impressions(spark, src).isEmpty()
+    assert jobs.streaming_user_sessions(spark, src).isEmpty()
+    assert tuple(jobs.streaming_send_profile(spark, src).first()) == (0, 0, 0)
+
+
+def test_streams_refuse_tables_of_other_jobs_and_forget_earlier_runs(spark, sf001, warehouse):
+    jobs.publish_user_events(spark, sf001, warehouse=warehouse)
+    with pytest.raises(ForeignTableError):
+        jobs.streaming_user_events(spark, sf001, warehouse=warehouse)
+    jobs.streaming_user_sessions(spark, sf001, warehouse=warehouse)
+    fewer = tempfile.mkdtemp(prefix="engagekit-stream-src-", dir="/tmp")
+    read_feed(spark, sf001, "custom_events").where("time % 2 = 0").write.parquet(f"{fewer}/custom_events.parquet")
+    again = jobs.streaming_user_sessions(spark, fewer, warehouse=warehouse)  # with a new checkpoint
+    assert sorted_rows(again) == sorted_rows(jobs.user_sessions(spark, fewer))

@@ -7,7 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from engagekit.plans import jobs, refresh
+from engagekit.operators.extract import extract
+from engagekit.operators.quality import with_reasons
+from engagekit.plans import incremental, jobs, marks, refresh
 from engagekit.sources import catalog
 from engagekit.sources.feeds import FEEDS, MissingColumnsError, read_feeds
 from tests.helpers import CARD, card_rows, sorted_rows
@@ -86,9 +88,6 @@ def test_land_raw_events_replaces_rather_than_appends(spark, sf001, warehouse):
 
 
 def test_incremental_landing_equals_one_full_landing(spark, sf001, warehouse):
-    from engagekit.plans import incremental
-    from engagekit.operators.extract import extract
-
     env = catalog.environment("local", warehouse)
     feeds = read_feeds(spark, sf001)
     limits = ["2026-04-01", "2026-05-15", "2026-05-16"]
@@ -105,7 +104,6 @@ def test_incremental_landing_equals_one_full_landing(spark, sf001, warehouse):
 
 def test_merge_adds_counts_and_inserts_users(spark, warehouse):
     from engagekit.operators.rollups import user_events
-    from engagekit.plans import incremental
     from tests.helpers import PURCHASES
 
     layer = catalog.Layer("engagekit_test_merge", f"{warehouse}/processed")
@@ -118,20 +116,19 @@ def test_merge_adds_counts_and_inserts_users(spark, warehouse):
     merged = incremental.merge_user_events(spark, dict(zip("wxyz", late)), layer)
     whole = user_events(*[e.unionByName(l) for e, l in zip(early, late)])
     assert sorted_rows(merged) == sorted_rows(whole)
+    again = incremental.merge_user_events(spark, dict(zip("wxyz", late)), layer)
+    assert sorted_rows(again) == sorted_rows(whole)
 
 
 def test_incremental_retry_after_lost_mark_lands_rows_once(spark, sf001, warehouse):
-    from engagekit.operators.extract import extract
-    from engagekit.plans import incremental
-
     env = catalog.environment("local", warehouse)
     feeds = read_feeds(spark, sf001)
     cut = {n: df.where(F.col("loaded_at") < F.lit("2026-05-01").cast("timestamp")) for n, df in feeds.items()}
     incremental.land_new_rows(spark, cut, env.raw)
-    marks_before = env.raw.read(spark, incremental.MARKS_TABLE).collect()
+    marks_before = marks.read_marks(spark, env.raw)
     incremental.land_new_rows(spark, feeds, env.raw)
     # The run's rows were written but its marks were lost: put the old marks back.
-    env.raw.overwrite(spark, spark.createDataFrame(marks_before, incremental.MARKS_SCHEMA), incremental.MARKS_TABLE)
+    marks.write_marks(spark, env.raw, marks_before)
     incremental.land_new_rows(spark, feeds, env.raw)
     for feed in FEEDS:
         got = env.raw.read(spark, refresh.RAW_TABLES[feed])
@@ -146,3 +143,66 @@ def test_compare_rows_is_a_multiset_comparison(spark):
     assert tuple(refresh.compare_rows(a.where("user_id IS NOT NULL"), a).first()) == (2, False)
     empty = spark.createDataFrame([], CARD)
     assert tuple(refresh.compare_rows(empty, empty).first()) == (0, True)
+
+
+def _each_source_row_once(spark, feeds, raw):
+    for feed in FEEDS:
+        got, want = raw.read(spark, refresh.RAW_TABLES[feed]), extract(feeds[feed], feed)
+        assert tuple(refresh.compare_rows(got, want).first()) == (feeds[feed].count(), True)
+
+
+@pytest.mark.parametrize("order", ["full, new", "part, full, new", "part, clean, full, new"])
+def test_full_and_incremental_landing_agree_in_any_order(spark, sf001, warehouse, order):
+    env = catalog.environment("local", warehouse)
+    feeds = read_feeds(spark, sf001)
+    for step in order.split(", "):
+        if step == "part":
+            cut = {n: df.where(F.col("loaded_at") < F.lit("2026-05-01").cast("timestamp")) for n, df in feeds.items()}
+            incremental.land_new_rows(spark, cut, env.raw)
+        elif step == "full":
+            refresh.land_raw_events(spark, feeds, env.raw)
+        elif step == "clean":
+            jobs.quarantine_bad_events(spark, sf001, warehouse=warehouse)
+        else:
+            incremental.land_new_rows(spark, feeds, env.raw)
+    _each_source_row_once(spark, feeds, env.raw)
+
+
+def test_landing_again_after_a_full_landing_stopped(spark, sf001, warehouse):
+    env = catalog.environment("local", warehouse)
+    feeds = read_feeds(spark, sf001)
+    refresh.land_raw_events(spark, feeds, env.raw)
+    # As after a stop: the marks are gone, and one table is replaced in part.
+    marks.write_marks(spark, env.raw, {})
+    env.raw.overwrite(spark, extract(feeds["card_clicks"].limit(3), "card_clicks"), "user_clicks")
+    incremental.land_new_rows(spark, feeds, env.raw)
+    _each_source_row_once(spark, feeds, env.raw)
+
+
+def test_refresh_completes_one_that_stopped(spark, sf001, warehouse):
+    env = catalog.environment("local", warehouse)
+    feeds = read_feeds(spark, sf001)
+    env.raw.overwrite(spark, extract(feeds["card_sends"].limit(5), "card_sends"), "user_sends")
+    env.processed.overwrite(spark, spark.createDataFrame([("old",)], "user_id string"), refresh.AGG_USER_EVENTS)
+    refresh.full_refresh(spark, feeds, env)
+    assert all(r["content_matches"] for r in refresh.verify_refresh(spark, feeds, env).collect())
+
+
+def test_cleaning_jobs_write_the_rows_they_report(spark, sf001, warehouse):
+    raw = catalog.environment("local", warehouse).raw
+    report = {(r["feed"], r["reason"]): r["rows"] for r in jobs.quarantine_bad_events(spark, sf001, warehouse=warehouse).collect()}
+    jobs.deduplicate_feeds(spark, sf001, warehouse=warehouse)
+    for feed, df in read_feeds(spark, sf001).items():
+        flagged = with_reasons(df, feed)
+        clean, bad = flagged.where(F.size("reasons") == 0), flagged.where(F.size("reasons") > 0)
+        assert refresh.compare_rows(raw.read(spark, refresh.RAW_TABLES[feed]), extract(clean, feed)).first()["content_matches"]
+        assert refresh.compare_rows(raw.read(spark, f"{feed}_quarantine"), bad).first()["content_matches"]
+        assert report.get((feed, "clean"), 0) == clean.count()
+        assert refresh.compare_rows(raw.read(spark, f"{feed}_dedup"), df.distinct()).first()["content_matches"]
+
+
+def test_popularity_is_published_without_scores_but_not_refreshed(spark, sf001, warehouse):
+    processed = catalog.environment("local", warehouse).processed
+    nobody = [read_feeds(spark, sf001)[f].withColumn("user_id", F.lit(None).cast("string")) for f in ("card_clicks", "card_impressions")]
+    published = refresh.publish_campaign_popularity(spark, *nobody, processed)
+    assert published.count() > 0 and published.where("scaled_popularity IS NOT NULL").isEmpty()
