@@ -9,13 +9,15 @@ replace files under a DataFrame returned earlier.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.config import fresh_dir
-from engagekit.operators import activity, attribution, identity, profiles, quality, rollups, scoring, sessions
+from engagekit.operators import activity, attribution, audiences, history, identity, prediction, profiles, quality, rollups, scoring, sessions
 from engagekit.operators import extract as ex
-from engagekit.plans import cleaning, refresh
+from engagekit.plans import anonymous, cleaning, refresh
 from engagekit.streaming import jobs as streaming
 from engagekit.sources import catalog
 from engagekit.sources.feeds import (
@@ -520,3 +522,35 @@ def campaign_window_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 def workspace_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Campaign popularity scaled 1..100 within each owning workspace."""
     return activity.workspace_popularity(popularity_score(spark, source_dir), read_feed(spark, source_dir, CAMPAIGNS))
+
+
+def campaign_audience_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users that every two campaigns share, to find campaigns that compete for one audience."""
+    return audiences.audience_overlap(read_feed(spark, source_dir, CARD_IMPRESSIONS))
+
+
+def campaign_popularity_history(
+    spark: SparkSession, source_dir: str, env: str = "local", warehouse: str | None = None
+) -> DataFrame:
+    """Replace campaign_popularity_history: each week's popularity scores and their change."""
+    e, table = _env(spark, env, warehouse), "campaign_popularity_history"
+    clicks, impressions = read_feed(spark, source_dir, CARD_CLICKS), read_feed(spark, source_dir, CARD_IMPRESSIONS)
+    e.processed.overwrite(spark, history.popularity_history(clicks, impressions), table)
+    return e.processed.read(spark, table)
+
+
+def assign_anonymous_events(
+    spark: SparkSession, source_dir: str, env: str = "local", warehouse: str | None = None
+) -> DataFrame:
+    """Write the feeds with anonymous events given to the users that their ids point to."""
+    e = _env(spark, env, warehouse)
+    return anonymous.assign_anonymous_events(spark, _feeds(spark, source_dir, FEEDS), e.raw)
+
+
+def click_prediction(
+    spark: SparkSession, source_dir: str, cut: datetime = datetime(2026, 6, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Chance of a click for the users and campaigns that first met at or after ``cut``, to target cards."""
+    return prediction.click_probability(
+        read_feed(spark, source_dir, CARD_IMPRESSIONS), read_feed(spark, source_dir, CARD_CLICKS), cut
+    )

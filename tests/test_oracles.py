@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from engagekit.operators import activity, attribution, extract, profiles, quality, rollups, scoring, sessions
-from engagekit.plans import cleaning, jobs, refresh
+from engagekit.operators import activity, attribution, audiences, extract, history, profiles, quality, rollups, scoring, sessions
+from engagekit.plans import anonymous, cleaning, jobs, refresh
 from engagekit.streaming import jobs as streaming
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -67,6 +67,9 @@ CASES = [
     ("variation_engagement", jobs.variation_engagement, activity.VARIATION_ENGAGEMENT_SQL),
     ("workspace_popularity", jobs.workspace_popularity, scoring.WORKSPACE_POPULARITY_SQL),
     ("campaign_window_reach", jobs.campaign_window_reach, activity.CAMPAIGN_WINDOW_REACH_SQL),
+    ("campaign_audience_overlap", jobs.campaign_audience_overlap, audiences.AUDIENCE_OVERLAP_SQL),
+    ("campaign_popularity_history", jobs.campaign_popularity_history, history.POPULARITY_HISTORY_SQL),
+    ("assign_anonymous_events", jobs.assign_anonymous_events, anonymous.ASSIGN_ANONYMOUS_EVENTS_SQL),
     ("streaming_user_events", jobs.streaming_user_events, rollups.USER_EVENTS_SQL),
     ("streaming_campaign_reach", jobs.streaming_campaign_reach, rollups.CAMPAIGN_REACH_SQL),
     ("streaming_send_profile", jobs.streaming_send_profile, profiles.SEND_FEED_PROFILE_SQL),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from engagekit.operators.extract import extract
 from engagekit.operators.quality import with_reasons
-from engagekit.plans import incremental, jobs, marks, refresh
+from engagekit.plans import compare, incremental, jobs, marks, refresh
 from engagekit.sources import catalog
 from engagekit.sources.feeds import FEEDS, MissingColumnsError, read_feeds
 from tests.helpers import CARD, card_rows, sorted_rows
@@ -206,3 +206,35 @@ def test_popularity_is_published_without_scores_but_not_refreshed(spark, sf001,
     nobody = [read_feeds(spark, sf001)[f].withColumn("user_id", F.lit(None).cast("string")) for f in ("card_clicks", "card_impressions")]
     published = refresh.publish_campaign_popularity(spark, *nobody, processed)
     assert published.count() > 0 and published.where("scaled_popularity IS NOT NULL").isEmpty()
+
+
+def test_environments_are_compared_row_by_row(spark, warehouse):
+    ours = spark.createDataFrame([(1, None), (1, None), (2, 0.5), (3, 0.1)], "a long, b double")
+    theirs = spark.createDataFrame([(3, 0.1), (1, None), (4, None), (4, None)], "a long, b double")
+    different = sorted(tuple(r) for r in compare.differing_rows(ours, theirs).fillna(-1.0).collect())
+    assert different == [(1, -1.0, "development", 1), (2, 0.5, "development", 1), (4, -1.0, "production", 2)]
+
+
+def test_comparing_environments_reports_every_table(spark, sf001, warehouse):
+    feeds = read_feeds(spark, sf001)
+    ours, theirs = catalog.environment("local", warehouse), catalog.environment("production", warehouse)
+    refresh.full_refresh(spark, feeds, ours)
+    refresh.full_refresh(spark, feeds | {"card_sends": feeds["card_sends"].where("user_id IS NOT NULL")}, theirs)
+    report = catalog.Layer("engagekit_test_report", f"{warehouse}/report")
+    found = {r["table_name"]: tuple(r)[2:] for r in compare.compare_environments(spark, ours, theirs, report).collect()}
+    sends = feeds["card_sends"]
+    anonymous = sends.where("user_id IS NULL").count()
+    assert found.pop("user_sends") == (sends.count() - anonymous, anonymous, 0) and anonymous > 0
+    assert found.pop(refresh.AGG_USER_EVENTS)[1:] == (1, 0)
+    assert len(found) == 5 and all(same > 0 and more == fewer == 0 for same, more, fewer in found.values())
+
+
+def test_assigned_feeds_keep_every_row(spark, sf001, warehouse):
+    jobs.assign_anonymous_events(spark, sf001, warehouse=warehouse)
+    raw = catalog.environment("local", warehouse).raw
+    for feed, df in read_feeds(spark, sf001).items():
+        written = raw.read(spark, f"{feed}_assigned")
+        assert written.columns == df.columns
+        assert refresh.compare_rows(written.drop("user_id"), df.drop("user_id")).first()["content_matches"]
+        known = df.where("user_id IS NOT NULL")
+        assert known.exceptAll(written).isEmpty() and written.where("user_id IS NULL").count() <= df.count() - known.count()
