@@ -70,10 +70,14 @@ def contained_items(
     """
     found = sized(sketches(items, item_col, item_text_col, shingle_words, containment))
     minima = sized(found.select("_item", F.explode("_minima").alias("_hash")))
-    split = docs.select(*keep, words(F.col(text_col)).alias("_w"))
-    hashes = _shingles(F.col("_w"), F.xxhash64, shingle_words)
-    looked_up = split.select(*keep, "_w", F.explode(hashes).alias("_hash")).join(minima, "_hash")
-    pairs = looked_up.join(found, looked_up["_item"].eqNullSafe(found["_item"])).drop(found["_item"])
+    # The look-up carries a hash of each text, not its words, whichever way the join is done.
+    text_key = F.xxhash64(text_col).alias("_text_hash")
+    split = docs.select(text_key, words(F.col(text_col)).alias("_w"))
+    hashes = split.select("_text_hash", F.explode(_shingles(F.col("_w"), F.xxhash64, shingle_words)).alias("_hash"))
+    candidates = sized(hashes.join(minima, "_hash").select("_text_hash", "_item").distinct())
+    matched = docs.select(*keep, F.col(text_col).alias("_text"), text_key).join(candidates, "_text_hash")
+    split = matched.select(*keep, F.col("_item").alias("_candidate"), words(F.col("_text")).alias("_w"))
+    pairs = split.join(found, F.col("_candidate").eqNullSafe(F.col("_item")))
     shared = F.size(F.array_intersect("_shingles", _shingles(F.col("_w"), _joined, shingle_words)))
     share = (shared / F.size("_shingles")).alias("containment")
     near = pairs.select(*keep, F.col("_item").alias(item_col), share).where(F.col("containment") >= containment)

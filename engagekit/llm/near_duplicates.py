@@ -17,7 +17,10 @@ whose segments a and b differ in two bits together. That makes about 30 keys of
 
 **Bounded work.** Texts with equal fingerprints are one node. Within a key, the
 fingerprints come sorted into one stream, and a group is linked by a spanning
-forest, never by all of its pairs.
+forest, never by all of its pairs. Groups above a set size are not held in one
+task: their fingerprints are grouped anew by the values halfway between them. Two
+fingerprints four bits apart have a value two bits from both, and no value has more
+than 2081 fingerprints that near.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.llm.batches import map_texts, offsets
@@ -45,6 +48,8 @@ GENERATOR = 0b110001110101
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 # Groups up to this size are compared pair by pair in one array operation.
 _SMALL = 8
+# Fingerprints of one key that a task compares; larger groups are linked through halfway values.
+MAX_GROUP = 1 << 17
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -155,28 +160,63 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values[a : a + 4096][rows])], ["key", "simhash"])
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []  # the group that may go on in the next batch
+        size, large = 0, None  # fingerprints held, and the key of a group that is too large
 
-        def linked(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-            a, b = link_groups(keys, prints, max_bits)
-            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
+        def pairs(a: np.ndarray, b: np.ndarray | None = None) -> pa.RecordBatch:
+            right = pa.nulls(len(a), pa.int64()) if b is None else pa.array(b.view(np.int64))
+            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), right], ["a", "b"])
 
         for batch in batches:
-            if not batch.num_rows:
-                continue
             keys, prints = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
-            cut = int(np.searchsorted(keys, keys[-1]))  # the last group may go on in the next batch
+            if large is not None:
+                more = int(np.searchsorted(keys, large, "right"))
+                yield pairs(prints[:more])
+                keys, prints = keys[more:], prints[more:]
+            if not len(keys):
+                continue
+            large = None
+            cut = int(np.searchsorted(keys, keys[-1]))
             if cut or held and held[-1][0][-1] != keys[-1]:
                 held.append((keys[:cut], prints[:cut]))
-                yield linked(*map(np.concatenate, zip(*held)))
-                held = []
+                yield pairs(*link_groups(*map(np.concatenate, zip(*held)), max_bits))
+                held, size = [], 0
             held.append((keys[cut:], prints[cut:]))
+            size += len(keys) - cut
+            if size > MAX_GROUP:
+                yield pairs(np.concatenate([p for _, p in held]))
+                held, size, large = [], 0, keys[-1]
         if held:
-            yield linked(*map(np.concatenate, zip(*held)))
+            yield pairs(*link_groups(*map(np.concatenate, zip(*held)), max_bits))
 
     keyed = prints.select("simhash").distinct().mapInArrow(spread, "key bigint, simhash bigint")
     grouped = keyed.repartition("key").sortWithinPartitions("key")
-    return grouped.mapInArrow(connect, "a bigint, b bigint").distinct()
+    # Pairs, and single fingerprints of the groups that are too large.
+    found = grouped.mapInArrow(connect, "a bigint, b bigint").distinct().checkpoint()
+    single = found.where(F.col("b").isNull()).select(F.col("a").alias("simhash"))
+    return found.where(F.col("b").isNotNull()).union(halfway_links(single, max_bits))
+
+
+def halfway_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """The same kind of links between different ``simhash`` values, by way of the values halfway between them.
+
+    Each fingerprint goes to all values that differ from it in half of ``max_bits``,
+    rounded up. Those within half rounded down are close enough to all others there.
+    """
+    near, far = ([sum(1 << i for i in at) for n in range(r + 1) for at in combinations(range(64), n)] for r in (max_bits // 2, -(-max_bits // 2)))
+    masks, is_near = np.array(far, dtype=np.uint64), np.arange(len(far)) < len(near)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(0).to_numpy().view(np.uint64)
+            for a in range(0, len(values), 64):
+                some = values[a : a + 64]
+                columns = [(some[:, None] ^ masks).ravel().view(np.int64), np.repeat(some, len(masks)).view(np.int64), np.tile(is_near, len(some))]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["halfway", "simhash", "near"])
+
+    placed = prints.mapInArrow(spread, "halfway bigint, simhash bigint, near boolean")
+    first = F.min(F.when(F.col("near"), F.col("simhash"))).over(Window.partitionBy("halfway"))
+    return placed.select(first.alias("a"), F.col("simhash").alias("b")).where(F.col("a") != F.col("b"))
 
 
 def _rooted(docs: DataFrame, keep: Sequence[str], text_col: str, shingle_words: int, max_bits: int) -> DataFrame:

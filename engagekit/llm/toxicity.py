@@ -112,7 +112,7 @@ def train(
     texts = labelled_texts(docs, labels, target, max_rows, id_col, text_col).repartition(_TASKS).checkpoint()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, rows = np.zeros((2, 1 << BITS), dtype=np.int16), np.zeros(2, dtype=np.int64)
+        counts, rows = np.zeros((2, 1 << BITS), dtype=np.int32), np.zeros(2, dtype=np.int64)
         for batch in batches:
             toxic = batch.column(1).to_pylist()
             _count(batch.column(0).to_pylist(), toxic, counts)
@@ -124,7 +124,7 @@ def train(
     rows = sum((np.frombuffer(p["n"], np.int64) for p in parts), np.zeros(2, np.int64))
     counts = np.zeros((2, 1 << BITS))
     for p in parts:
-        counts += np.frombuffer(p["c"], np.int16).reshape(2, -1)
+        counts += np.frombuffer(p["c"], np.int32).reshape(2, -1)
     if not rows.all():
         return Model(np.zeros(0, np.int64), np.zeros(0), float(np.log((rows[1] + 0.5) / (rows[0] + 0.5))))
     # Smoothed in proportion to the classes, so that an unseen n-gram has ratio 0.

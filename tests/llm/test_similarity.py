@@ -40,15 +40,18 @@ def test_any_two_fingerprints_up_to_four_bits_apart_share_a_key():
     assert max(map(len, by_row)) <= 33
 
 
+@pytest.mark.parametrize("max_bits", [3, 4])
+@pytest.mark.parametrize("max_group", [near_duplicates.MAX_GROUP, 20])  # compared in one task, or too large for one
 @pytest.mark.parametrize("centres", [1, 40])  # one dense cloud, and many small ones
-def test_links_connect_what_brute_force_connects(spark, centres):
+def test_links_connect_what_brute_force_connects(spark, monkeypatch, centres, max_group, max_bits):
+    monkeypatch.setattr(near_duplicates, "MAX_GROUP", max_group)
     pick = random.Random(2)
     prints = set()
     for _ in range(centres):
         centre = pick.getrandbits(64)
         prints |= {centre ^ sum(1 << b for b in pick.sample(range(64), pick.randint(0, 5))) for _ in range(600 // centres)}
     values = np.array(sorted(prints), dtype=np.uint64)
-    close = np.bitwise_count(values[:, None] ^ values) <= 4
+    close = np.bitwise_count(values[:, None] ^ values) <= max_bits
 
     def groups(pairs):
         root = list(range(len(values)))
@@ -65,7 +68,7 @@ def test_links_connect_what_brute_force_connects(spark, centres):
 
     frame = spark.createDataFrame([(v,) for v in values.view(np.int64).tolist()], "simhash long").repartition(5)
     at = {v: i for i, v in enumerate(values.view(np.int64).tolist())}
-    links = [(at[r["a"]], at[r["b"]]) for r in near_duplicates.links(frame).collect()]
+    links = [(at[r["a"]], at[r["b"]]) for r in near_duplicates.links(frame, max_bits).collect()]
     assert all(close[a, b] for a, b in links)
     assert groups(links) == groups(np.argwhere(close).tolist())
 
