@@ -50,8 +50,8 @@ def scan(
 ) -> DataFrame:
     """The secrets of every row, beside the ``keep`` columns.
 
-    ``base`` holds the pattern spans and ``extra`` the candidates that only one
-    owner has; each span has ``live``, false for copied examples. Null and
+    ``base`` holds the pattern spans and ``extra`` the candidates that look live or
+    have one owner only; each span has ``live``, false for copied examples. Null and
     empty texts have no spans. A null owner or repository column counts as a value
     of its own. Repeated rows stay, and add no owners.
     """
@@ -89,7 +89,7 @@ def scan(
     return joined.select(
         *[F.col(f"_keep{i}").alias(c) for i, c in enumerate(keep)],
         F.filter("_spans", lambda s: s["kind"] != OPAQUE).alias("base"),
-        F.filter("_spans", lambda s: (s["kind"] == OPAQUE) & s["own"]).alias("extra"),
+        F.filter("_spans", lambda s: (s["kind"] == OPAQUE) & (s["live"] | s["own"])).alias("extra"),
     )
 
 
