@@ -23,11 +23,14 @@ from engagekit.llm.sized import KEY, sized, with_row_key
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
+# Letters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
 
 
 def words(text: Column) -> Column:
-    """Runs of letters and digits in lower case; none for a null text."""
-    parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    """Runs of letters and digits in lower case, and single letters of scripts without spaces; none for a null text."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $0 ")
+    parts = F.split(spaced, r"[^\p{L}\p{N}]+")
     return F.filter(parts, lambda w: w != "")
 
 

@@ -134,3 +134,10 @@ def test_search_equals_brute_force_with_ties(spark, monkeypatch):
         want += [(i, rank + 1, j, -score) for rank, (score, j) in enumerate(best)]
     assert sorted(map(tuple, got)) == want
     assert vector_search.top_k(table.limit(0), F.lit(True), 5).isEmpty()
+
+
+def test_items_in_scripts_without_spaces_are_found(spark):
+    item = "古い船が静かな川をゆっくり下る"
+    docs = odd_documents(spark, [f"昨日、{item}のを見た。", "今日は別の話をしよう。古い船。", "plain words only"])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in decontaminate.contained_items(docs, items).collect()] == [(0, 1)]
