@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 # Characters handled by one round of array operations: their arrays stay in
 # the processor's cache, and memory does not follow the batch size.
 CHUNK_CHARS = 1 << 18
+# Characters whose words are counted together before Spark adds the counts up.
+COUNTED_CHARS = 1 << 22
 
 
 def map_texts(
@@ -39,6 +42,22 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
+def count_words(df: DataFrame, text_col: str, words: Callable[[str], Iterable[bytes]]) -> DataFrame:
+    """(word binary, n bigint): how often each of the words that ``words`` finds occurs in all texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text or "" for text in batch.column(0).to_pylist()]
+            for a, b in chunks(texts, COUNTED_CHARS):
+                found: Counter[bytes] = Counter()
+                for text in texts[a:b]:
+                    found.update(words(text))
+                columns = [pa.array([*found], pa.binary()), pa.array([*found.values()], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "n"])
+
+    return df.select(text_col).mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def chunks(texts: Sequence[str], max_chars: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of texts with about ``max_chars`` characters each, at least one text."""
     start = size = 0

@@ -16,6 +16,7 @@ from engagekit.config import fresh_dir
 from engagekit.llm import (
     byte_bpe,
     decontaminate,
+    filter_audit,
     near_duplicates,
     personal_data,
     quality,
@@ -123,3 +124,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(written(F.col("base"), kinds), 256).alias("base_sha256"),
         written(F.concat("base", "extra"), [*kinds, secret_scan.OPAQUE]).alias("spans"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each language's documents, in every order they may run in."""
+    judged = filter_audit.judge(_table(spark, folder, "documents"))
+    return filter_audit.audit(filter_audit.patterns(judged, _table(spark, folder, "labels")))
