@@ -17,6 +17,7 @@ from engagekit.llm import (
     byte_bpe,
     decontaminate,
     filter_audit,
+    language_model,
     near_duplicates,
     personal_data,
     quality,
@@ -33,6 +34,8 @@ BYTE_BPE, WORD_BPE = "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
 HELD_OUT_ONE_IN = 5
 # Ends each document in the token files.
 END_ID = 2
+# The language model learns from documents whose checksum leaves another remainder than this.
+MODEL_FOLDS, MODEL_HELD_OUT = 7, 2
 QUERY_ONE_IN, NEIGHBOURS = 50, 5
 
 
@@ -130,3 +133,15 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each of five filters removes from each language's documents, in every order they may run in."""
     judged = filter_audit.judge(_table(spark, folder, "documents"))
     return filter_audit.audit(filter_audit.patterns(judged, _table(spark, folder, "labels")))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-10 probability of every document, by a language model that never saw the held-out ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % MODEL_FOLDS == MODEL_HELD_OUT, F.lit(False))
+    training = docs.where(~held_out)
+    counts = language_model.word_counts(training)
+    model = language_model.train(training, counts)
+    return language_model.score(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("bigint").alias("train_tokens"), "base_score", "score"
+    )
