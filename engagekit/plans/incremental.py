@@ -66,27 +66,32 @@ def merge_counts(existing: DataFrame, delta: DataFrame) -> DataFrame:
     return both.groupBy("user_id", "_null_feed").agg(*sums).select("user_id", *USER_COUNT_COLUMNS)
 
 
-def current_user_events(spark: SparkSession, processed: Layer, table: str = AGG_USER_EVENTS) -> DataFrame:
-    """The per-user counts of ``table`` with all merged increments added up."""
-    stored = processed.read(spark, table)
-    return merge_counts(stored, stored.limit(0))
-
-
 def merge_user_events(
     spark: SparkSession, new_rows: Mapping[str, DataFrame], processed: Layer, table: str = AGG_USER_EVENTS
 ) -> DataFrame:
-    """Add the per-user counts of ``new_rows`` (the four count feeds) to ``table``.
+    """Add the per-user counts of ``new_rows`` (the four count feeds) to ``table``, and return it.
 
-    Only the new counts are written, as an increment named after a fingerprint of
-    the rows they count. Merging the same rows again replaces it and changes
-    nothing, also after a stop. ``current_user_events`` reads the sums, which
-    are returned; publishing the table anew replaces it with its increments.
+    The counts the table starts from and those of each merge are kept as its parts, a
+    merge under a fingerprint of the rows it counts. The table is replaced by their sum. So
+    merging the same rows again changes nothing, and a merge that stopped anywhere is
+    completed by the next. Publishing the table anew ends its parts.
     """
-    marks = []
+    fingerprints = []
     for df in new_rows.values():
-        row = F.xxhash64(*df.columns)
-        seen = df.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")))
-        marks.append(str(tuple(seen.first())))
-    name = hashlib.sha256("|".join(marks).encode()).hexdigest()[:24]
-    processed.write_increment(spark, user_events(*new_rows.values()), table, f"merge-{name}")
-    return current_user_events(spark, processed, table)
+        seen = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")))
+        fingerprints.append(str(tuple(seen.first())))
+    name = hashlib.sha256("|".join(fingerprints).encode()).hexdigest()[:24]
+    new, parts = user_events(*new_rows.values()), processed.parts(table)
+    stored = processed.find(spark, parts)
+    # The table is replaced only after the first merge is stored, so until then it is still the start.
+    if stored is None or stored.where(F.col("part") != _START).isEmpty():
+        start = processed.find(spark, table)
+        start = new.limit(0) if start is None else start
+        processed.overwrite(spark, start.withColumn("part", F.lit(_START)), parts)
+    processed.write_increment(spark, new.withColumn("part", F.lit(name)), parts, f"merge-{name}")
+    stored = processed.read(spark, parts).drop("part")
+    processed.overwrite(spark, merge_counts(stored, stored.limit(0)), table, keep_parts=True)
+    return processed.read(spark, table)
+
+
+_START = "start"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from engagekit.config import fresh_dir
 from engagekit.operators import activity, attribution, audiences, history, identity, prediction, profiles, quality, rollups, scoring, sessions
 from engagekit.operators import extract as ex
-from engagekit.plans import anonymous, cleaning, refresh
+from engagekit.plans import anonymous, cleaning, marks, refresh
 from engagekit.streaming import jobs as streaming
 from engagekit.sources import catalog
 from engagekit.sources.feeds import (
@@ -198,10 +198,8 @@ def campaign_popularity_refresh(
 ) -> DataFrame:
     """Land clicks and impressions, then score and publish from the landed copy."""
     e = _env(spark, env, warehouse)
-    e.raw.overwrite_all(
-        spark,
-        {refresh.RAW_TABLES[f]: ex.extract(read_feed(spark, source_dir, f), f) for f in (CARD_CLICKS, CARD_IMPRESSIONS)},
-    )
+    feeds = {f: read_feed(spark, source_dir, f) for f in (CARD_CLICKS, CARD_IMPRESSIONS)}
+    marks.replace_raw(spark, e.raw, feeds, ex.extract)
     return refresh.refresh_campaign_popularity(spark, e.raw, e.processed)
 
 
@@ -412,7 +410,7 @@ def streaming_user_events(
         name: stream_feed(spark, source_dir, feed) for name, feed in zip(rollups.USER_COUNT_COLUMNS, COUNTED_FEEDS)
     }
     _run(streaming.run_user_events(streams, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
-    return streaming.USER_EVENTS.current(spark, e.processed)
+    return streaming.USER_EVENTS.publish(spark, e.processed)
 
 
 def streaming_campaign_reach(
@@ -429,7 +427,7 @@ def streaming_campaign_reach(
         "num_impressions": stream_feed(spark, source_dir, CARD_IMPRESSIONS),
     }
     _run(streaming.run_campaign_reach(streams, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
-    return streaming.CAMPAIGN_REACH.current(spark, e.processed)
+    return streaming.CAMPAIGN_REACH.publish(spark, e.processed)
 
 
 def streaming_send_profile(
@@ -443,7 +441,7 @@ def streaming_send_profile(
     e = _env(spark, env, warehouse)
     sends = stream_feed(spark, source_dir, CARD_SENDS)
     _run(streaming.run_send_profile(sends, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
-    return streaming.profile_from_state(streaming.SEND_PROFILE.current(spark, e.processed))
+    return streaming.SEND_PROFILE.publish(spark, e.processed)
 
 
 def streaming_deduplicated_impressions(
@@ -483,7 +481,7 @@ def hourly_impressions(
             stream, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now
         )
     )
-    return streaming.HOURLY_IMPRESSIONS.current(spark, e.processed)
+    return streaming.HOURLY_IMPRESSIONS.publish(spark, e.processed)
 
 
 def streaming_user_sessions(
@@ -498,7 +496,7 @@ def streaming_user_sessions(
     e = _env(spark, env, warehouse)
     stream = stream_feed(spark, source_dir, CUSTOM_EVENTS)
     _run(streaming.run_user_sessions(stream, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
-    return streaming.USER_SESSIONS.current(spark, e.processed)
+    return streaming.USER_SESSIONS.publish(spark, e.processed)
 
 
 # ---- further engagement reports ------------------------------------------------------------

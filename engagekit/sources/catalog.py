@@ -2,18 +2,17 @@
 
 Tables are external Parquet tables registered in the session catalog under
 ``<env>_<layer>.<table>``, each at an explicit path below the layer's
-location. Writing replaces a table whole (drop the registration, rewrite
-the path, register again); appending adds files; an increment is a folder
-of files inside the table's folder that a retry replaces. Reading by name registers
+location. Writing replaces a table whole. An increment adds a folder of files
+inside the table's folder, which a retry replaces. Reading by name registers
 a table that exists on storage but not yet in this catalog, so a new
 application can pick up tables an earlier one wrote.
 
+A table that is added up from increments keeps them in a table of its own, its
+parts, and is replaced by their sum. Whoever else replaces the table ends its parts.
+
 A replacement is not atomic: a write that fails part-way leaves the table
 incomplete, and the next successful replacement repairs it. Jobs therefore
-validate their inputs before the first write. Spark refuses to replace a
-table from a plan that reads the same table; jobs that update a table in
-place (merges, upserts) checkpoint the new rows first, which cuts the plan
-off from the files being replaced.
+validate their inputs before the first write.
 """
 
 from __future__ import annotations
@@ -63,9 +62,24 @@ class Layer:
     def exists(self, spark: SparkSession, table: str) -> bool:
         return spark.catalog.tableExists(self.qualified(table))
 
-    def overwrite(self, spark: SparkSession, df: DataFrame, table: str) -> None:
-        """Create ``table`` or replace its whole contents with ``df``."""
+    @staticmethod
+    def parts(table: str) -> str:
+        """The name of the table of increments that ``table`` is added up from, if it is."""
+        return f"{table}_parts"
+
+    def find(self, spark: SparkSession, table: str) -> DataFrame | None:
+        """The whole table as it is now, or nothing if there is none."""
+        self._register_if_stored(spark, table)
+        return spark.table(self.qualified(table)) if self.exists(spark, table) else None
+
+    def overwrite(self, spark: SparkSession, df: DataFrame, table: str, keep_parts: bool = False) -> None:
+        """Create ``table`` or replace its whole contents with ``df``.
+
+        Parts that it was added up from end with the old contents, unless ``df`` is their sum.
+        """
         self.ensure(spark)
+        if not keep_parts and (parts := self.find(spark, self.parts(table))) is not None:
+            self.overwrite(spark, spark.createDataFrame([], parts.schema), self.parts(table), keep_parts=True)
         (
             df.write.mode("overwrite")
             .format("parquet")

@@ -29,9 +29,10 @@ from engagekit.functions.columns import MICROS_PER_SECOND, epoch_window_start
 from engagekit.operators.rollups import USER_COUNT_COLUMNS
 from engagekit.operators.sessions import user_sessions
 from engagekit.sources.catalog import Layer
-from engagekit.streaming.changes import ChangeLog, run_of
+from engagekit.streaming.changes import ChangeLog
 
 _FEED = "_feed"
+PUBLISH_EVERY = 60
 
 
 def _tagged(streams: Mapping[str, DataFrame], *columns) -> DataFrame:
@@ -40,12 +41,23 @@ def _tagged(streams: Mapping[str, DataFrame], *columns) -> DataFrame:
 
 
 def _start(result: DataFrame, layer: Layer, log: ChangeLog, checkpoint: str, available_now: bool, write=None) -> StreamingQuery:
-    """Keep ``log`` current; ``write(rows, run, batch id)`` replaces the plain append."""
+    """Keep ``log`` current; ``write(rows, run, batch id)`` replaces the plain append.
+
+    A stream that goes on publishes its table every ``PUBLISH_EVERY`` batches. After one that
+    stops once it has read everything, the caller publishes it.
+    """
     spark, folder = result.sparkSession, f"{checkpoint}/{log.table}"
-    log.create(spark, layer)
     write = write or (lambda rows, run, batch_id: log.append(layer, rows, run, batch_id))
-    writer = result.writeStream.outputMode("update").option("checkpointLocation", folder)
-    writer = writer.foreachBatch(lambda rows, batch_id: write(rows, run_of(spark, folder), batch_id))
+    runs: list[str] = []
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        if not runs:
+            runs.append(log.run_of(spark, layer, folder))
+        write(rows, runs[0], batch_id)
+        if not available_now and batch_id % PUBLISH_EVERY == PUBLISH_EVERY - 1:
+            log.publish(spark, layer)
+
+    writer = result.writeStream.outputMode("update").option("checkpointLocation", folder).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -133,11 +145,13 @@ def profile_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-SEND_PROFILE = ChangeLog("send_feed_profile_state", "kind string, value string, n bigint", ("kind", "value"))
+SEND_PROFILE = ChangeLog(
+    "send_feed_profile", "kind string, value string, n bigint", ("kind", "value"), result=profile_from_state
+)
 
 
 def run_send_profile(sends: DataFrame, processed: Layer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the (kind, value, n) state current; ``profile_from_state`` reads the profile off it."""
+    """Keep the (kind, value, n) state current, and the profile that follows from it."""
     return _start(send_profile_stream(sends), processed, SEND_PROFILE, checkpoint, available_now)
 
 
@@ -185,16 +199,18 @@ def run_user_sessions(events: DataFrame, layer: Layer, checkpoint: str, availabl
     events that these users are in.
     """
     spark = events.sparkSession
-    SESSION_EVENTS.create(spark, layer)
+    events_run: list[str] = []
 
     def write(batch: DataFrame, run: str, batch_id: int) -> None:
+        if not events_run:
+            events_run.append(SESSION_EVENTS.run_of(spark, layer, f"{checkpoint}/{USER_SESSIONS.table}"))
         part = F.pmod(F.xxhash64("user_id"), F.lit(EVENT_PARTS)).cast("int").alias("part")
         rows = batch.where(F.col("user_id").isNotNull()).select("id", "user_id", "time", part)
-        SESSION_EVENTS.append(layer, rows, run, batch_id)
+        SESSION_EVENTS.append(layer, rows, events_run[0], batch_id)
         users = rows.select("user_id", "part").distinct()
         parts = [r["part"] for r in users.select("part").distinct().collect()]  # at most EVENT_PARTS
         if parts:
-            landed = SESSION_EVENTS.rows(spark, layer, run).where(F.col("part").isin(parts))
+            landed = SESSION_EVENTS.rows(spark, layer, events_run[0]).where(F.col("part").isin(parts))
             history = landed.join(users.select("user_id"), "user_id", "left_semi")
             USER_SESSIONS.append(layer, user_sessions(history), run, batch_id)
 
@@ -262,3 +278,19 @@ GROUP BY ALL
 DEDUPLICATED_IMPRESSIONS_SQL = (
     "SELECT DISTINCT ON (id) * REPLACE (timezone('UTC', loaded_at) AS loaded_at) FROM card_impressions"
 )
+
+# What each streaming job has stored, by the job's table.
+LOGS = {
+    "streaming_user_events": [USER_EVENTS],
+    "streaming_campaign_reach": [CAMPAIGN_REACH],
+    "streaming_send_profile": [SEND_PROFILE],
+    "hourly_impressions": [HOURLY_IMPRESSIONS],
+    "streaming_user_sessions": [USER_SESSIONS, SESSION_EVENTS],
+}
+
+
+def compact(spark: SparkSession, layer: Layer) -> None:
+    """Shrink what the stopped streams of a layer have stored to its current rows."""
+    for logs in LOGS.values():
+        for log in logs:
+            log.compact(spark, layer)

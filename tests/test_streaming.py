@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -12,7 +13,6 @@ from engagekit.plans import jobs
 from engagekit.sources.catalog import environment
 from engagekit.sources.feeds import read_feed
 from engagekit.streaming import jobs as streaming
-from engagekit.streaming.changes import ForeignTableError
 from tests.helpers import sorted_rows
 
 
@@ -118,7 +118,7 @@ def test_a_stop_inside_a_batch_loses_nothing(spark, sf001):
     # As after a stop: the last batch is not committed, and part of its files are missing.
     written = [
         os.path.join(folder, f)
-        for folder, _, files in os.walk(env.processed.path("agg_user_events"))
+        for folder, _, files in os.walk(env.processed.path("agg_user_events_log"))
         for f in files
         if f"_batch={last}" in folder and f.endswith(".parquet")
     ]
@@ -139,12 +139,80 @@ def test_empty_feeds_give_empty_tables(spark, sf001):
     assert tuple(jobs.streaming_send_profile(spark, src).first()) == (0, 0, 0)
 
 
-def test_streams_refuse_tables_of_other_jobs_and_forget_earlier_runs(spark, sf001, warehouse):
+def test_streams_replace_published_tables_and_forget_earlier_runs(spark, sf001, warehouse):
     jobs.publish_user_events(spark, sf001, warehouse=warehouse)
-    with pytest.raises(ForeignTableError):
-        jobs.streaming_user_events(spark, sf001, warehouse=warehouse)
+    jobs.streaming_user_events(spark, sf001, warehouse=warehouse)
+    by_name = environment("local", warehouse).processed.read(spark, "agg_user_events")
+    assert sorted_rows(by_name) == sorted_rows(jobs.user_events(spark, sf001))
     jobs.streaming_user_sessions(spark, sf001, warehouse=warehouse)
     fewer = tempfile.mkdtemp(prefix="engagekit-stream-src-", dir="/tmp")
     read_feed(spark, sf001, "custom_events").where("time % 2 = 0").write.parquet(f"{fewer}/custom_events.parquet")
     again = jobs.streaming_user_sessions(spark, fewer, warehouse=warehouse)  # with a new checkpoint
     assert sorted_rows(again) == sorted_rows(jobs.user_sessions(spark, fewer))
+
+
+COUNT_FEEDS = ("card_sends", "card_impressions", "card_clicks", "purchase_events")
+
+
+def _add_rows(spark, source, target, condition):
+    """Append the rows of the count feeds that match ``condition`` as new files."""
+    for feed in COUNT_FEEDS:
+        read_feed(spark, source, feed).where(condition).repartition(2).write.mode("append").parquet(f"{target}/{feed}.parquet")
+
+
+def test_restarts_with_new_rows_another_time_zone_and_a_copied_checkpoint(spark, sf001, warehouse):
+    src, folder = f"{warehouse}/feeds", f"{warehouse}/checkpoint"
+    _add_rows(spark, sf001, src, "time % 3 = 0")
+    jobs.streaming_user_events(spark, src, warehouse=warehouse, checkpoint=folder)
+    _add_rows(spark, sf001, src, "time % 3 = 1")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        jobs.streaming_user_events(spark, src, warehouse=warehouse, checkpoint=folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    _add_rows(spark, sf001, src, "time % 3 = 2")
+    shutil.copytree(folder, f"{folder}-copy")
+    found = jobs.streaming_user_events(spark, src, warehouse=warehouse, checkpoint=f"{folder}-copy")
+    assert sorted_rows(found) == sorted_rows(jobs.user_events(spark, sf001))
+
+
+def _files(folder):
+    return sum(f.endswith(".parquet") for _, _, files in os.walk(folder) for f in files)
+
+
+def test_compaction_keeps_results_and_streams_go_on(spark, sf001, warehouse):
+    src, folder = f"{warehouse}/feeds", f"{warehouse}/checkpoint"
+    layer = environment("local", warehouse).processed
+    _add_rows(spark, sf001, src, "time % 3 = 0")
+    for _ in range(2):
+        _add_rows(spark, sf001, src, "time % 3 = 1 AND time % 2 = 0")
+        before = sorted_rows(jobs.streaming_user_events(spark, src, warehouse=warehouse, checkpoint=folder))
+    stored = _files(layer.path("agg_user_events_log"))
+    # As after a stop: current rows are written, but the run that holds them has not begun.
+    log, begin = streaming.USER_EVENTS, type(streaming.USER_EVENTS)._begin
+    try:
+        type(log)._begin = lambda *_: (_ for _ in ()).throw(InterruptedError)
+        with pytest.raises(InterruptedError):
+            streaming.compact(spark, layer)
+    finally:
+        type(log)._begin = begin
+    assert sorted_rows(log.current(spark, layer)) == before
+    for _ in range(2):
+        streaming.compact(spark, layer)
+        assert sorted_rows(log.publish(spark, layer)) == before
+    assert _files(layer.path("agg_user_events_log")) < stored
+    _add_rows(spark, sf001, src, "time % 3 = 2")
+    after = jobs.streaming_user_events(spark, src, warehouse=warehouse, checkpoint=folder)
+    assert sorted_rows(after) == sorted_rows(jobs.user_events(spark, src))
+
+
+def test_an_unending_stream_publishes_its_table(spark, sf001, warehouse, monkeypatch):
+    monkeypatch.setattr(streaming, "PUBLISH_EVERY", 1)
+    env = environment("local", warehouse)
+    streams = {n: streaming_feed(spark, sf001, f) for n, f in zip(rollups.USER_COUNT_COLUMNS, COUNT_FEEDS)}
+    query = streaming.run_user_events(streams, env.processed, f"{warehouse}/checkpoint", available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted_rows(env.processed.read(spark, "agg_user_events")) == sorted_rows(jobs.user_events(spark, sf001))

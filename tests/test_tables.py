@@ -120,6 +120,24 @@ def test_merge_adds_counts_and_inserts_users(spark, warehouse):
     assert sorted_rows(again) == sorted_rows(whole)
 
 
+def test_merged_table_is_right_by_name_after_merges_stops_and_refreshes(spark, sf001, warehouse):
+    processed, feeds = catalog.environment("local", warehouse).processed, read_feeds(spark, sf001, refresh.COUNTED_FEEDS)
+    part = lambda k: {n: df.where(F.col("time") % 3 == k) for n, df in feeds.items()}
+    by_name = lambda: sorted_rows(processed.read(spark, refresh.AGG_USER_EVENTS))
+    whole = sorted_rows(jobs.user_events(spark, sf001))
+    processed.overwrite(spark, refresh.user_events(*part(0).values()), refresh.AGG_USER_EVENTS)
+    incremental.merge_user_events(spark, part(1), processed)
+    # As after a stop: the second merge is stored, but the table is replaced in part.
+    incremental.merge_user_events(spark, part(2), processed)
+    processed.overwrite(spark, processed.read(spark, refresh.AGG_USER_EVENTS).limit(3).checkpoint(), refresh.AGG_USER_EVENTS, keep_parts=True)
+    incremental.merge_user_events(spark, part(2), processed)
+    assert by_name() == whole
+    # A table published anew is where the next merge starts.
+    processed.overwrite(spark, refresh.user_events(*part(0).values()), refresh.AGG_USER_EVENTS)
+    incremental.merge_user_events(spark, {n: df.where(F.col("time") % 3 > 0) for n, df in feeds.items()}, processed)
+    assert by_name() == whole
+
+
 def test_incremental_retry_after_lost_mark_lands_rows_once(spark, sf001, warehouse):
     env = catalog.environment("local", warehouse)
     feeds = read_feeds(spark, sf001)
@@ -151,7 +169,7 @@ def _each_source_row_once(spark, feeds, raw):
         assert tuple(refresh.compare_rows(got, want).first()) == (feeds[feed].count(), True)
 
 
-@pytest.mark.parametrize("order", ["full, new", "part, full, new", "part, clean, full, new"])
+@pytest.mark.parametrize("order", ["full, new", "part, full, new", "part, clean, full, new", "part, scores, new", "scores, part, new"])
 def test_full_and_incremental_landing_agree_in_any_order(spark, sf001, warehouse, order):
     env = catalog.environment("local", warehouse)
     feeds = read_feeds(spark, sf001)
@@ -161,6 +179,8 @@ def test_full_and_incremental_landing_agree_in_any_order(spark, sf001, warehouse
             incremental.land_new_rows(spark, cut, env.raw)
         elif step == "full":
             refresh.land_raw_events(spark, feeds, env.raw)
+        elif step == "scores":
+            jobs.campaign_popularity_refresh(spark, sf001, warehouse=warehouse)
         elif step == "clean":
             jobs.quarantine_bad_events(spark, sf001, warehouse=warehouse)
         else:
