@@ -23,11 +23,11 @@ import base64
 import functools
 import hashlib
 import heapq
-import unicodedata
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -119,8 +119,10 @@ def _scanner() -> Scanner:
 @functools.cache
 def _classes() -> np.ndarray:
     """The class of every code point, contractions apart."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(i))[0], OTHER) for i in range(0x110000)), np.uint8, 0x110000)
+    table, every = np.full(0x110000, OTHER, np.uint8), "".join(map(chr, range(0x110000)))
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for run in regex.finditer(pattern, every):
+            table[slice(*run.span())] = kind
     for first, last in WHITE_SPACE:
         table[first : last + 1] = BLANK
     table[0x20] = SPACE

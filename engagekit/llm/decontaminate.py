@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.llm.sized import KEY, sized, with_row_key
+from engagekit.llm.sized import KEY, named_again, row_keys, sized, with_row_keys
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -88,7 +88,10 @@ def contained_items(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that contain none of the items, unchanged."""
-    keyed = with_row_key(docs, id_col, text_col)
+    """The rows of ``docs`` that contain none of the items, unchanged.
+
+    Null and empty texts contain none. Repeated rows stay or go together.
+    """
+    keyed = row_keys(docs, id_col, text_col, text_col)
     found = sized(contained_items(keyed, items, KEY, text_col).select(*KEY).distinct())
-    return keyed.join(found, [*KEY], "left_anti").select(*docs.columns)
+    return named_again(with_row_keys(docs, id_col, text_col).join(found, [*KEY], "left_anti"), docs)

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.llm.batches import map_texts, offsets
-from engagekit.llm.sized import KEY, with_row_key
+from engagekit.llm.sized import KEY, named_again, row_keys, sized, with_row_keys
 from engagekit.operators.identity import components
 
 SEED = 42
@@ -240,7 +240,8 @@ def groups(
     group whose ids are all null has a null ``component_id``; repeated rows stay.
     """
     rooted = _rooted(docs, [id_col], text_col, shingle_words, max_bits)
-    least = rooted.groupBy("_root").agg(F.min(id_col).alias("component_id"))
+    # Stored before the join, so that Spark can split the rows of a large group among tasks.
+    least = sized(rooted.groupBy("_root").agg(F.min(id_col).alias("component_id")))
     return rooted.join(least, "_root").select(id_col, "simhash", "component_id")
 
 
@@ -251,10 +252,13 @@ def keep_one(
     shingle_words: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
 ) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: that with the smallest id, null ids last."""
-    keyed = with_row_key(docs, id_col, text_col)
+    """``docs`` with one row of each near-duplicate group: that with the smallest id, null ids last.
+
+    All rows whose texts are null, empty or without words are one group. Of repeated rows one stays.
+    """
+    keyed = row_keys(docs, id_col, text_col, id_col, text_col)
     rooted = _rooted(keyed, [id_col, *KEY], text_col, shingle_words, max_bits)
     first = F.min(F.struct(F.col(id_col).isNull().alias("a"), F.col(id_col).alias("b"), *KEY)).alias("first")
     chosen = rooted.groupBy("_root").agg(first).select(*[f"first.{k}" for k in KEY])
     # Rows repeated with their id and text have one key; the join has brought them together.
-    return keyed.join(chosen, [*KEY]).dropDuplicates([*KEY]).select(*docs.columns)
+    return named_again(with_row_keys(docs, id_col, text_col).join(chosen, [*KEY]).dropDuplicates([*KEY]), docs)

@@ -57,6 +57,7 @@ def _folded(cps: np.ndarray) -> tuple[np.ndarray, ...]:
     return np.where(kind > 0, kind, cps), space, upper, lower, digit
 
 
+VARIETY_WORDS = 1000
 _tables: list[np.ndarray] = []
 
 
@@ -69,6 +70,12 @@ def _case_table() -> np.ndarray:
     return _tables[0]
 
 
+def _variety(words: list[str]) -> float:
+    """The share of different words in blocks of fixed length, as it falls with length in any text."""
+    blocks = range(0, len(words), VARIETY_WORDS)
+    return sum(len(set(words[a : a + VARIETY_WORDS])) for a in blocks) / len(words)
+
+
 def measure(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, measure) values; the hashed texture of all texts, end to end; where each text starts in it."""
     joined = "".join(f"{t} " for t in texts)
@@ -89,7 +96,7 @@ def measure(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = [t.split() for t in texts]
     n = np.array([len(w) for w in words]) + _SPARE_WORDS
     echoes = np.array([sum(map(eq, w, w[1:])) for w in words])
-    variety = np.array([len(set(w)) / len(w) if len(w) >= 20 else 1.0 for w in words])
+    variety = np.array([_variety(w) if len(w) >= 20 else 1.0 for w in words])
     measures = (total(symbol) / visible, total(upper) / letters, total(lone) / n, total(run) / n, echoes / n, variety)
     h = folded.astype(np.uint32)
     texture = h

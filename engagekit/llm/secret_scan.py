@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.llm.sized import KEY, sized, with_row_key
+from engagekit.llm.sized import KEY, named_again, numbers, row_keys, sized, with_row_keys
 from engagekit.llm.spans import find_spans, replaced
 
 KINDS = ("assign", "access", "hex")
@@ -74,7 +74,8 @@ def scan(
     holders = spans.select("_hash", "_owner", "_repository").distinct().groupBy("_hash").agg(
         F.count_distinct("_owner").alias("_owners"), F.count_distinct("_repository").alias("_repositories")
     )
-    judged = spans.join(holders, "_hash").select(
+    # Stored before the join, so that Spark can split the spans of a widely copied secret among tasks.
+    judged = spans.join(sized(holders), "_hash").select(
         "_row",
         F.struct(
             "s.start", "s.end", "s.kind",
@@ -93,13 +94,23 @@ def scan(
     )
 
 
-def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **scan_options) -> DataFrame:
-    """``docs`` with live-looking secrets replaced by their kind in brackets; copied examples stay."""
-    keyed = with_row_key(docs, id_col, text_col)
-    spans = scan(keyed, KEY, text_col, **scan_options).select(
+def redact(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    owner_cols: Sequence[str] = ("source",),
+    repository_cols: Sequence[str] = ("source", "lang"),
+) -> DataFrame:
+    """``docs`` with live-looking secrets replaced by their kind in brackets; copied examples stay.
+
+    Null and empty texts stay as they are, and so does the number of repeated rows.
+    """
+    keyed = row_keys(docs, id_col, text_col, *dict.fromkeys([text_col, *owner_cols, *repository_cols]))
+    spans = scan(keyed, KEY, text_col, owner_cols, repository_cols).select(
         *KEY, F.filter(F.concat("base", "extra"), lambda s: s["live"]).alias("_live")
     )
     live = sized(spans.where(F.size("_live") > 0).dropDuplicates([*KEY]))
-    joined = keyed.join(live, [*KEY], "left")
-    text = F.when(F.col("_live").isNull(), F.col(text_col)).otherwise(replaced(F.col(text_col), F.col("_live")))
-    return joined.withColumn(text_col, text).select(*docs.columns)
+    joined = with_row_keys(docs, id_col, text_col).join(live, [*KEY], "left")
+    column = numbers(docs)[docs.columns.index(text_col)]
+    text = F.when(F.col("_live").isNull(), F.col(column)).otherwise(replaced(F.col(column), F.col("_live")))
+    return named_again(joined.withColumn(column, text), docs)

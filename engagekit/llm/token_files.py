@@ -25,10 +25,11 @@ from engagekit.llm.byte_bpe import read_file
 
 # Characters at which str.split() cuts, but which are no white space to the tokenizer.
 _CONTROLS = "\x1c\x1d\x1e\x1f"
-_MARKS = frozenset(".,;:!?")
+# A mark that ends a word after a letter: the tokenizer cuts there, so it is looked up apart.
+_LAST_MARK = re.compile(r"[.,;:!?](?<=[A-Za-zß-öø-ÿ].)(?=\s|$)")
 # Small letters of Latin-1, none of which composes with another.
 _LATIN = re.compile("[a-zß-öø-ÿ]+")
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 400_000
 
 
 def _byte_letter(byte: int) -> str:
@@ -64,37 +65,37 @@ class WordEncoder:
     def __init__(self, tokenizer_json: bytes) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit integers."""
         out: list[bytes] = []
         for a, b in chunks(texts):
-            some = [[t] if any(c in t for c in _CONTROLS) else t.split() for t in texts[a:b]]
+            some = [[t] if any(c in t for c in _CONTROLS) else _LAST_MARK.sub(r" \g<0>", t).split() for t in texts[a:b]]
             if len(self.cache) > _CACHED_WORDS:
-                self.cache = {}
+                # Words that are not met again before the next time are forgotten then.
+                self.cache, self.older = {}, self.cache
             if missing := [*set().union(*some).difference(self.cache)]:
                 self._add(missing)
             out += [b"".join(map(self.cache.__getitem__, words)) for words in some]
         return out
 
     def _add(self, words: list[str]) -> None:
-        """Cache new words, each of them as a stem and a closing mark."""
-        parts = [self._parts(w) for w in words]
-        new = {p for pair in parts for p in pair}.difference(self.cache)
-        plain = {w for w in new if _LATIN.fullmatch(w)}
-        tokenize = self.tokenizer.model.tokenize
-        for w in plain:  # one run of letters: the model needs no other step
-            self.cache[w] = b"".join([t.id.to_bytes(4, "little") for t in tokenize(w.translate(_BYTE_LETTERS))])
-        if rest := [*new.difference(plain)]:
+        """Cache words, under their spelling with capitals too, which the tokenizer lowers."""
+        tokenize, rest = self.tokenizer.model.tokenize, []
+        for word in words:
+            known = self.older.get(word)
+            if known is None:
+                low = word.lower()
+                if not _LATIN.fullmatch(low):
+                    rest.append(word)
+                    continue
+                known = self.cache.get(low) or self.older.get(low)
+                if known is None:  # one run of letters: the model needs no other step
+                    known = b"".join([t.id.to_bytes(4, "little") for t in tokenize(low.translate(_BYTE_LETTERS))])
+            self.cache[word] = known
+        if rest:
             self.cache.update(zip(rest, self._encode_apart(rest)))
-        self.cache.update((w, self.cache[stem] + self.cache[mark]) for w, (stem, mark) in zip(words, parts))
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """The tokenizer lowers capitals, and cuts between a letter and a mark."""
-        stem, mark = (word[:-1], word[-1]) if word[-1:] in _MARKS else (word, "")
-        low = stem.lower()
-        return (low, mark) if _LATIN.fullmatch(low) else (word, "")
 
     def _encode_apart(self, words: list[str]) -> list[bytes]:
         """Encode words in one call, and assign the tokens by the characters they come from."""

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 SCALE = 256
 BLOCK_ROWS = 16_384
-QUERY_ROWS = 128
+# Queries are small next to a block of the index, which is copied for every so many of them.
+QUERY_ROWS = 4096
 
 
 def quantise(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = SCALE) -> DataFrame:

@@ -42,3 +42,12 @@ def test_quality_of_odd_rows(spark, sf01):
     kept = quality.keep_good(docs, scorer)
     assert kept.columns == docs.columns and 0 in {r["doc_id"] for r in kept.collect()}
     assert quality.score(no_documents(spark), quality.train(no_documents(spark))).isEmpty()
+
+
+def test_long_clean_texts_are_as_good_as_short_ones(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    good = docs.join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").where("quality = 1 AND lang = 'en'").orderBy("doc_id").collect()
+    words = " ".join(r["text"] for r in good).split()
+    texts = [" ".join((words * (n // len(words) + 1))[:n]) for n in (1000, 1_000_000)]
+    short, long = (r["quality"] for r in quality.score(odd_documents(spark, texts), quality.train(docs)).where("doc_id IS NOT NULL").orderBy("doc_id").limit(2).collect())
+    assert short > 0.9 and long > short - 0.05

@@ -15,7 +15,8 @@ from engagekit.llm.jobs import BYTE_BPE, WORD_BPE, tokenizer
 from tests.llm.samples import TEXTS, no_documents, odd_documents
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PARTS = [" ", "  ", "\n", "\t", "'s", "'re", "'", "'ll", "a", "b.", "é", "ß", "1", "23", "!", "日本", "😀", "\x00", "\x1c", "́", "İ,", "Σ", "re"]
+# The letter U+A7DA is newer than Unicode 15.1.
+PARTS = ["\ua7da", "\u9414", " ", "  ", "\n", "\t", "'s", "'re", "'", "'ll", "a", "b.", "é", "ß", "1", "23", "!", "日本", "😀", "\x00", "\x1c", "́", "İ,", "Σ", "re"]
 
 
 def _mixed(n):
