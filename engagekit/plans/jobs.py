@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.config import fresh_dir
-from engagekit.operators import activity, attribution, audiences, history, identity, prediction, profiles, quality, rollups, scoring, sessions
+from engagekit.operators import activity, attribution, audiences, history, identity, journeys, prediction, profiles, quality, rollups, scoring, sessions
 from engagekit.operators import extract as ex
 from engagekit.plans import anonymous, cleaning, marks, refresh
 from engagekit.streaming import jobs as streaming
@@ -552,3 +552,18 @@ def click_prediction(
     return prediction.click_probability(
         read_feed(spark, source_dir, CARD_IMPRESSIONS), read_feed(spark, source_dir, CARD_CLICKS), cut
     )
+
+
+def click_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of a campaign's viewers who have still not clicked some hours later, to time a card's expiry."""
+    return journeys.click_survival(read_feed(spark, source_dir, CARD_IMPRESSIONS), read_feed(spark, source_dir, CARD_CLICKS))
+
+
+def variation_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether a message variation gets more clicks than a campaign's others, to pick a winner."""
+    return journeys.variation_uplift(read_feed(spark, source_dir, CARD_IMPRESSIONS), read_feed(spark, source_dir, CARD_CLICKS))
+
+
+def path_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each campaign's share in leading users to purchases, judged over whole journeys instead of the last click."""
+    return journeys.path_attribution(read_feed(spark, source_dir, CARD_IMPRESSIONS), read_feed(spark, source_dir, PURCHASE_EVENTS))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from engagekit.operators import activity, attribution, audiences, extract, history, profiles, quality, rollups, scoring, sessions
+from engagekit.operators import activity, attribution, audiences, extract, history, journeys, profiles, quality, rollups, scoring, sessions
 from engagekit.plans import anonymous, cleaning, jobs, refresh
 from engagekit.streaming import jobs as streaming
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -42,6 +42,8 @@ CASES = [
     ("table_overwrite", jobs.table_overwrite, extract.EXTRACT_CLICKS_SQL),
     ("table_scan", jobs.table_scan, jobs.TABLE_SCAN_SQL),
     ("deduplicated_user_events", jobs.deduplicated_user_events, activity.DEDUPLICATED_USER_EVENTS_SQL),
+    ("click_survival", jobs.click_survival, journeys.CLICK_SURVIVAL_SQL),
+    ("variation_uplift", jobs.variation_uplift, journeys.VARIATION_UPLIFT_SQL),
     ("user_churn", jobs.user_churn, activity.USER_CHURN_SQL),
     ("campaign_funnel", jobs.campaign_funnel, activity.CAMPAIGN_FUNNEL_SQL),
     ("card_engagement", jobs.card_engagement, activity.CARD_ENGAGEMENT_SQL),
