@@ -1,9 +1,10 @@
-"""What follows a view: clicks over time, clicks by message variation, and purchases at the end of a journey."""
+"""What follows a view: clicks over time and by message variation, further campaigns, and purchases at the end of a journey."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,6 +136,30 @@ def path_attribution(impressions: DataFrame, purchases: DataFrame) -> DataFrame:
     return effects.select("campaign_id", *[F.nanvl(c, F.lit(None).cast("double")).alias(c) for c in ("removal_effect", "purchase_share")])
 
 
+def campaign_sequences(impressions: DataFrame, percent: int = 1) -> DataFrame:
+    """Orders of two or more campaigns that at least ``percent`` % of the viewers meet them in.
+
+    A user meets a campaign at the first view. Campaigns met at the same time have no
+    order; others may lie between those of a sequence.
+    """
+    known = impressions.where(F.col("user_id").isNotNull() & F.col("campaign_id").isNotNull())
+    met = known.groupBy("user_id", "campaign_id").agg(F.min("time").alias("time"))
+    moments = met.groupBy("user_id", "time").agg(F.collect_list("campaign_id").alias("campaigns"))
+    in_order = F.sort_array(F.collect_list(F.struct("time", "campaigns")))["campaigns"]
+    users = moments.groupBy("user_id").agg(in_order.alias("sequence")).select("sequence").checkpoint()
+    viewers = users.count()
+    if not viewers:
+        return users.select(F.flatten("sequence").alias("sequence"), F.lit(0).cast("bigint").alias("users"))
+    # Half a user below the least number, so that rounding cannot move it.
+    least = (-(-viewers * percent // 100) - 0.5) / viewers
+    # No user meets more campaigns than there are, so this length is no limit.
+    longest = users.agg(F.max(F.size("sequence"))).first()[0]
+    search = PrefixSpan(minSupport=least, maxPatternLength=max(longest, 2), sequenceCol="sequence")
+    found = search.findFrequentSequentialPatterns(users)
+    ordered = (F.size("sequence") > 1) & F.forall("sequence", lambda together: F.size(together) == 1)
+    return found.where(ordered).select(F.flatten("sequence").alias("sequence"), F.col("freq").alias("users"))
+
+
 # Equivalent SQL (DuckDB dialect).
 CLICK_SURVIVAL_SQL = """
 WITH e AS (SELECT max(epoch_us(loaded_at)) // 1000000 AS stop FROM (SELECT loaded_at FROM card_impressions UNION ALL SELECT loaded_at FROM card_clicks)),

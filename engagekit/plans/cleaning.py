@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from engagekit.operators.activity import deduplicate, union_all
 from engagekit.operators.extract import extract
 from engagekit.operators.quality import with_reasons
+from engagekit.plans.erasure import without_erased
 from engagekit.plans.marks import replace_raw
 from engagekit.sources.catalog import Layer
 from engagekit.sources.feeds import PROPERTIES_FEEDS, RAW_TABLES
 
 
 def deduplicate_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], layer: Layer) -> DataFrame:
-    """Write ``<feed>_dedup`` (one row per id) for each feed; report the rows removed."""
+    """Write ``<feed>_dedup`` (one row per id, without erased users) for each feed; report the rows removed."""
+    feeds = without_erased(spark, feeds, layer)
     layer.overwrite_all(spark, {f"{feed}_dedup": deduplicate(df) for feed, df in feeds.items()})
     parts = []
     for feed, df in feeds.items():
@@ -42,10 +44,11 @@ def quarantine_and_land(spark: SparkSession, feeds: Mapping[str, DataFrame], raw
     Where a rule needs the Python JSON check, the flagged feed is
     checkpointed to the shared checkpoint folder so the check runs once per
     row. Other feeds' rules are cheap column expressions. Incremental landing
-    goes on after the rows seen here, quarantined ones included. Returns rows
-    per feed and reason ('clean' for rows breaking no rule), counted in the
+    goes on after the rows seen here, quarantined ones included. Erased users
+    are in neither. Returns rows per feed and reason ('clean' for rows breaking no rule), counted in the
     tables written.
     """
+    feeds = without_erased(spark, feeds, raw)
     flagged = {
         feed: with_reasons(df, feed).checkpoint() if feed in PROPERTIES_FEEDS else with_reasons(df, feed)
         for feed, df in feeds.items()

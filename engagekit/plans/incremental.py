@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from engagekit.operators.extract import extract
 from engagekit.operators.rollups import USER_COUNT_COLUMNS, user_events
+from engagekit.plans.erasure import without_erased
 from engagekit.plans.marks import observed, read_marks, replace_raw, write_marks
 from engagekit.plans.refresh import AGG_USER_EVENTS, table_counts
 from engagekit.sources.catalog import Layer, run_concurrently
@@ -30,12 +31,13 @@ def land_new_rows(spark: SparkSession, feeds: Mapping[str, DataFrame], raw: Laye
     only after the rows are written: a run that stops is repeated from the same
     mark, and its increment replaces the earlier attempt, so no row is lost or
     landed twice. A run that finds no new rows leaves the tables as they are.
-    Returns the rows now in each raw table.
+    Erased users are left out. Returns the rows now in each raw table.
     """
     require_columns(feeds, {f: tuple(REQUIRED_COLUMNS[f]) + ("loaded_at",) for f in feeds})
     marks = read_marks(spark, raw)
     if whole := {feed: df for feed, df in feeds.items() if feed not in marks}:
         replace_raw(spark, raw, whole, extract)
+    feeds = without_erased(spark, feeds, raw)
 
     def append_new(feed: str, df: DataFrame):
         fresh, mark = observed(df.where(F.col("loaded_at") > F.lit(marks[feed])), feed)

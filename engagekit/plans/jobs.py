@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.config import fresh_dir
-from engagekit.operators import activity, attribution, audiences, history, identity, journeys, prediction, profiles, quality, rollups, scoring, sessions
+from engagekit.operators import activity, attribution, audiences, history, identity, journeys, prediction, profiles, quality, rollups, scoring, segments, sessions
 from engagekit.operators import extract as ex
-from engagekit.plans import anonymous, cleaning, marks, refresh
+from engagekit.plans import anonymous, cleaning, erasure, marks, refresh, rolling
 from engagekit.streaming import jobs as streaming
 from engagekit.sources import catalog
 from engagekit.sources.feeds import (
@@ -187,9 +187,10 @@ def user_events_refresh(
 def publish_user_events(
     spark: SparkSession, source_dir: str, env: str = "local", warehouse: str | None = None
 ) -> DataFrame:
-    """Replace agg_user_events with the rollup of the source feeds."""
+    """Replace agg_user_events with the rollup of the source feeds, without erased users."""
     e = _env(spark, env, warehouse)
-    e.processed.overwrite(spark, user_events(spark, source_dir), refresh.AGG_USER_EVENTS)
+    feeds = erasure.without_erased(spark, read_feeds(spark, source_dir, COUNTED_FEEDS), e.raw)
+    e.processed.overwrite(spark, rollups.user_events(*[feeds[f] for f in COUNTED_FEEDS]), refresh.AGG_USER_EVENTS)
     return e.processed.read(spark, refresh.AGG_USER_EVENTS)
 
 
@@ -206,10 +207,10 @@ def campaign_popularity_refresh(
 def publish_campaign_popularity(
     spark: SparkSession, source_dir: str, env: str = "local", warehouse: str | None = None
 ) -> DataFrame:
+    """Replace campaign_popularity with the scores of the source feeds, without erased users."""
     e = _env(spark, env, warehouse)
-    return refresh.publish_campaign_popularity(
-        spark, read_feed(spark, source_dir, CARD_CLICKS), read_feed(spark, source_dir, CARD_IMPRESSIONS), e.processed
-    )
+    feeds = erasure.without_erased(spark, read_feeds(spark, source_dir, (CARD_CLICKS, CARD_IMPRESSIONS)), e.raw)
+    return refresh.publish_campaign_popularity(spark, feeds[CARD_CLICKS], feeds[CARD_IMPRESSIONS], e.processed)
 
 
 def full_refresh(spark: SparkSession, source_dir: str, env: str = "local", warehouse: str | None = None) -> DataFrame:
@@ -499,6 +500,21 @@ def streaming_user_sessions(
     return streaming.USER_SESSIONS.publish(spark, e.processed)
 
 
+def streamed_click_delay(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = "local",
+    warehouse: str | None = None,
+    checkpoint: str | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    """The card view behind each click and the seconds between them, kept by a stream over both feeds."""
+    e = _env(spark, env, warehouse)
+    views, clicks = stream_feed(spark, source_dir, CARD_IMPRESSIONS), stream_feed(spark, source_dir, CARD_CLICKS)
+    _run(streaming.run_click_delays(views, clicks, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
+    return streaming.CLICK_DELAYS.publish(spark, e.processed)
+
+
 # ---- further engagement reports ------------------------------------------------------------
 
 
@@ -567,3 +583,22 @@ def variation_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
 def path_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each campaign's share in leading users to purchases, judged over whole journeys instead of the last click."""
     return journeys.path_attribution(read_feed(spark, source_dir, CARD_IMPRESSIONS), read_feed(spark, source_dir, PURCHASE_EVENTS))
+
+
+def campaign_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequent orders in which users meet campaigns, to plan which campaign should follow which."""
+    return journeys.campaign_sequences(read_feed(spark, source_dir, CARD_IMPRESSIONS))
+
+
+def user_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users in six segments of similar engagement, so that cards can be targeted at each."""
+    return segments.user_segments(user_events_zero_filled(spark, source_dir).where(F.col("user_id").isNotNull()))
+
+
+def rolling_campaign_reach(
+    spark: SparkSession, source_dir: str, env: str = "local", warehouse: str | None = None
+) -> DataFrame:
+    """Estimated viewers of each campaign over the last 28 days, for every day, to see reach grow and fade."""
+    e = _env(spark, env, warehouse)
+    rolling.add_daily_viewers(spark, read_feed(spark, source_dir, CARD_IMPRESSIONS), e.processed)
+    return rolling.rolling_reach(e.processed.read(spark, rolling.DAILY_VIEWERS))

@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from engagekit.plans.erasure import without_erased
 from engagekit.sources.catalog import Layer, run_concurrently
 from engagekit.sources.feeds import RAW_TABLES
 
@@ -45,7 +46,11 @@ def observed(df: DataFrame, feed: str) -> tuple[DataFrame, Callable[[], datetime
 def replace_raw(
     spark: SparkSession, raw: Layer, feeds: Mapping[str, DataFrame], rows: Callable[[DataFrame, str], DataFrame]
 ) -> None:
-    """Replace the feeds' raw tables with ``rows(feed's DataFrame, feed)``, and move their marks along."""
+    """Replace the feeds' raw tables with ``rows(feed's DataFrame, feed)``, and move their marks along.
+
+    Erased users are left out.
+    """
+    feeds = without_erased(spark, feeds, raw)
     marks = read_marks(spark, raw)
     kept = {feed: mark for feed, mark in marks.items() if feed not in feeds}
     if kept != marks:

@@ -27,6 +27,7 @@ from engagekit.operators.scoring import (
     popularity,
     scale_with_bounds,
 )
+from engagekit.plans.erasure import remember
 from engagekit.plans.marks import replace_raw
 from engagekit.sources.catalog import PROCESSED, RAW, Environment, Layer, run_concurrently
 from engagekit.sources.feeds import (
@@ -175,6 +176,27 @@ def full_refresh(spark: SparkSession, feeds: Mapping[str, DataFrame], env: Envir
     return spark.createDataFrame(rows, METRIC_SCHEMA)
 
 
+def erase_users(spark: SparkSession, feeds: Mapping[str, DataFrame], requests: DataFrame, env: Environment) -> DataFrame:
+    """Erase the users whose ``user_id`` is in ``requests`` from all seven tables; report the rows before and after.
+
+    The requests are stored first. From then on every landing leaves these users out, so
+    the tables are simply landed and published again, and so is a job that stopped.
+    Raw tables hold no customer ids, so only the feeds can tell whose the rows without a user id are.
+    """
+    tables = [(RAW, RAW_TABLES[f]) for f in FEEDS] + [(PROCESSED, t) for t in PROCESSED_TABLES]
+
+    def sizes() -> list[int]:
+        stored = [env.layer(layer).find(spark, table) for layer, table in tables]
+        return [0 if df is None else df.count() for df in stored]
+
+    before = sizes()
+    remember(spark, feeds, requests, env.raw)
+    refresh_user_events(spark, feeds, env.raw, env.processed)
+    publish_campaign_popularity(spark, landed(spark, env.raw, CARD_CLICKS), landed(spark, env.raw, CARD_IMPRESSIONS), env.processed)
+    rows = [(*table, was, now) for table, was, now in zip(tables, before, sizes())]
+    return spark.createDataFrame(rows, "layer string, table_name string, rows_before bigint, rows_after bigint")
+
+
 def environment_tables(spark: SparkSession, feeds: Mapping[str, DataFrame], env: Environment) -> DataFrame:
     """Run the full refresh in ``env`` and report every table it wrote."""
     full_refresh(spark, feeds, env)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from engagekit.functions.columns import MICROS_PER_SECOND, epoch_window_start
+from engagekit.operators.delays import card_events, click_delay
 from engagekit.operators.rollups import USER_COUNT_COLUMNS
 from engagekit.operators.sessions import user_sessions
 from engagekit.sources.catalog import Layer
@@ -217,6 +218,45 @@ def run_user_sessions(events: DataFrame, layer: Layer, checkpoint: str, availabl
     return _start(events, layer, USER_SESSIONS, checkpoint, available_now, write)
 
 
+# ---- clicks and their views -------------------------------------------------------------
+
+
+CLICK_DELAYS = ChangeLog("click_delays", "click_id string, view_id string, delay_seconds bigint", ("click_id",))
+CARD_EVENTS = ChangeLog(
+    "click_delay_events",
+    "id string, user_id string, content_card_id string, time bigint, is_click boolean, part int",
+    ("id", "is_click"),
+    "part",
+)
+
+
+def run_click_delays(
+    views: DataFrame, clicks: DataFrame, layer: Layer, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep ``CLICK_DELAYS`` equal to ``click_delay`` of every view and click read so far.
+
+    A view can arrive long after its click, so no watermark may drop either. Each
+    micro-batch adds its events to ``CARD_EVENTS``, and matches the clicks of just those
+    users and cards anew that it brought events of.
+    """
+    spark = clicks.sparkSession
+    events_run: list[str] = []
+
+    def write(batch: DataFrame, run: str, batch_id: int) -> None:
+        if not events_run:
+            events_run.append(CARD_EVENTS.run_of(spark, layer, f"{checkpoint}/{CLICK_DELAYS.table}"))
+        part = F.pmod(F.xxhash64("user_id", "content_card_id"), F.lit(EVENT_PARTS)).cast("int").alias("part")
+        known = batch.where(F.col("user_id").isNotNull()).select("*", part)
+        CARD_EVENTS.append(layer, known, events_run[0], batch_id)
+        touched = known.select("user_id", "content_card_id", "part").distinct()
+        parts = [r["part"] for r in touched.select("part").distinct().collect()]  # at most EVENT_PARTS
+        landed = CARD_EVENTS.rows(spark, layer, events_run[0]).where(F.col("part").isin(parts))
+        history = landed.join(touched.drop("part"), ["user_id", "content_card_id"], "left_semi").select(*batch.columns)
+        CLICK_DELAYS.append(layer, click_delay(history.unionByName(batch.where(F.col("user_id").isNull()))), run, batch_id)
+
+    return _start(card_events(views, clicks), layer, CLICK_DELAYS, checkpoint, available_now, write)
+
+
 # ---- hourly windows ---------------------------------------------------------------------
 
 
@@ -286,6 +326,7 @@ LOGS = {
     "streaming_send_profile": [SEND_PROFILE],
     "hourly_impressions": [HOURLY_IMPRESSIONS],
     "streaming_user_sessions": [USER_SESSIONS, SESSION_EVENTS],
+    "streamed_click_delay": [CLICK_DELAYS, CARD_EVENTS],
 }
 
 
