@@ -515,6 +515,21 @@ def streamed_click_delay(
     return streaming.CLICK_DELAYS.publish(spark, e.processed)
 
 
+def unseen_card_alerts(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = "local",
+    warehouse: str | None = None,
+    checkpoint: str | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    """Users sent three or more cards in a row without looking at any, kept by a stream over both feeds."""
+    e = _env(spark, env, warehouse)
+    sends, views = stream_feed(spark, source_dir, CARD_SENDS), stream_feed(spark, source_dir, CARD_IMPRESSIONS)
+    _run(streaming.run_unseen_card_alerts(sends, views, e.processed, _stream_checkpoint(spark, checkpoint), available_now=available_now))
+    return streaming.UNSEEN_CARD_ALERTS.publish(spark, e.processed)
+
+
 # ---- further engagement reports ------------------------------------------------------------
 
 

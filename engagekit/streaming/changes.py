@@ -91,10 +91,10 @@ class ChangeLog:
         except (AnalysisException, IndexError):  # nothing logged yet
             return spark.createDataFrame([], f"{self.schema}, {_BATCH} int")
 
-    def current(self, spark: SparkSession, layer: Layer) -> DataFrame:
-        """The logged rows as of the last batch."""
+    def current(self, spark: SparkSession, layer: Layer, run: str | None = None) -> DataFrame:
+        """The logged rows of a run, by default the latest, as of its last batch."""
         last = F.max(_BATCH).over(Window.partitionBy(*[F.expr(k) for k in self.key]))
-        rows = self.rows(spark, layer).withColumn("_last", last)
+        rows = self.rows(spark, layer, run).withColumn("_last", last)
         return rows.where(F.col(_BATCH) == F.col("_last")).drop(_BATCH, "_last")
 
     def publish(self, spark: SparkSession, layer: Layer) -> DataFrame:

@@ -29,6 +29,7 @@ from engagekit.functions.columns import MICROS_PER_SECOND, epoch_window_start
 from engagekit.operators.delays import card_events, click_delay
 from engagekit.operators.rollups import USER_COUNT_COLUMNS
 from engagekit.operators.sessions import user_sessions
+from engagekit.operators.unseen import SECONDS_PER_DAY, by_day, day_summaries, streaks
 from engagekit.sources.catalog import Layer
 from engagekit.streaming.changes import ChangeLog
 
@@ -257,6 +258,78 @@ def run_click_delays(
     return _start(card_events(views, clicks), layer, CLICK_DELAYS, checkpoint, available_now, write)
 
 
+# ---- cards that nobody looks at ----------------------------------------------------------
+
+
+# A user without streaks has one row of nulls, which replaces the streaks it had before.
+UNSEEN_CARD_ALERTS = ChangeLog(
+    "unseen_card_alerts",
+    "user_id string, streak_start bigint, streak_end bigint, cards bigint",
+    ("user_id",),
+    result=lambda rows: rows.where(F.col("streak_start").isNotNull()),
+)
+SENDS_AND_VIEWS = ChangeLog(
+    "unseen_card_events",
+    "id string, user_id string, time bigint, is_send boolean, day int",
+    ("id", "user_id", "time", "is_send", "day"),
+    "day",
+)
+SEND_DAYS = ChangeLog(
+    "unseen_card_days",
+    "user_id string, day int, seen bigint, unseen array<struct<after: bigint, first: bigint, last: bigint, cards: bigint>>",
+    ("user_id", "day"),
+)
+JUDGED_UNTIL = ChangeLog("unseen_card_clock", "judged_until bigint", ("true",))
+
+
+def run_unseen_card_alerts(
+    sends: DataFrame, views: DataFrame, layer: Layer, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep ``UNSEEN_CARD_ALERTS`` equal to the streaks of unseen sends among every row read so far.
+
+    A send is judged once the latest arrival is a day past it. So each micro-batch sums up
+    anew the days of users that it brought events for, and those whose sends fell due
+    since the batch before. Then it joins the streaks of just these users.
+    """
+    spark = sends.sparkSession
+    logs = (SENDS_AND_VIEWS, SEND_DAYS, JUDGED_UNTIL)
+    runs: list[str] = []
+
+    def write(batch: DataFrame, run: str, batch_id: int) -> None:
+        if not runs:
+            runs.extend(log.run_of(spark, layer, f"{checkpoint}/{UNSEEN_CARD_ALERTS.table}") for log in logs)
+        events_run, days_run, clock_run = runs
+        new = by_day(batch).withColumn("day", F.col("day").cast("int"))
+        SENDS_AND_VIEWS.append(layer, new, events_run, batch_id)
+        events = SENDS_AND_VIEWS.rows(spark, layer, events_run)
+
+        earlier = JUDGED_UNTIL.rows(spark, layer, clock_run).where(F.col("_batch") < batch_id)
+        before = earlier.agg(F.max("judged_until")).first()[0]
+        arrived = batch.agg(F.max(F.unix_seconds("loaded_at")) - SECONDS_PER_DAY).first()[0]
+        until = max((t for t in (before, arrived) if t is not None), default=None)
+        if until is None:  # no row has arrived yet
+            return
+        JUDGED_UNTIL.append(layer, spark.createDataFrame([(until,)], JUDGED_UNTIL.schema), clock_run, batch_id)
+
+        touched = events.where(F.col("_batch") == batch_id)
+        if before is not None:
+            due = F.col("is_send") & (F.col("time") > before) & (F.col("time") <= until)
+            days_due = F.col("day").between(before // SECONDS_PER_DAY, until // SECONDS_PER_DAY)
+            touched = touched.unionByName(events.where(due & days_due))
+        touched = touched.select("user_id", "day").distinct()
+        days = [r["day"] for r in touched.select("day").distinct().collect()]  # the calendar's days, not rows
+        history = events.where(F.col("day").isin(days)).drop("_batch").join(touched, ["user_id", "day"], "left_semi")
+        SEND_DAYS.append(layer, day_summaries(history, until), days_run, batch_id)
+
+        users = touched.select("user_id").distinct()
+        of_users = SEND_DAYS.current(spark, layer, days_run).join(users, "user_id", "left_semi")
+        UNSEEN_CARD_ALERTS.append(layer, users.join(streaks(of_users), "user_id", "left"), run, batch_id)
+
+    columns = ["id", "user_id", "time", "loaded_at"]
+    both = sends.select(*columns, F.lit(True).alias("is_send")).unionByName(views.select(*columns, F.lit(False).alias("is_send")))
+    return _start(both, layer, UNSEEN_CARD_ALERTS, checkpoint, available_now, write)
+
+
 # ---- hourly windows ---------------------------------------------------------------------
 
 
@@ -327,6 +400,7 @@ LOGS = {
     "hourly_impressions": [HOURLY_IMPRESSIONS],
     "streaming_user_sessions": [USER_SESSIONS, SESSION_EVENTS],
     "streamed_click_delay": [CLICK_DELAYS, CARD_EVENTS],
+    "unseen_card_alerts": [UNSEEN_CARD_ALERTS, SENDS_AND_VIEWS, SEND_DAYS, JUDGED_UNTIL],
 }
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from engagekit.operators import activity, attribution, audiences, delays, extract, history, journeys, profiles, quality, rollups, scoring, sessions
+from engagekit.operators import activity, attribution, audiences, delays, extract, history, journeys, profiles, quality, rollups, scoring, sessions, unseen
 from engagekit.plans import anonymous, cleaning, jobs, refresh
 from engagekit.streaming import jobs as streaming
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -78,6 +78,7 @@ CASES = [
     ("streaming_deduplicated_impressions", jobs.streaming_deduplicated_impressions, streaming.DEDUPLICATED_IMPRESSIONS_SQL),
     ("hourly_impressions", jobs.hourly_impressions, streaming.HOURLY_IMPRESSIONS_SQL),
     ("streamed_click_delay", jobs.streamed_click_delay, delays.CLICK_DELAY_SQL),
+    ("unseen_card_alerts", jobs.unseen_card_alerts, unseen.UNSEEN_CARD_ALERTS_SQL),
     ("streaming_user_sessions", jobs.streaming_user_sessions, sessions.USER_SESSIONS_SQL),
 ]
 
