@@ -78,8 +78,9 @@ class ChangeLog:
         return run
 
     def append(self, layer: Layer, rows: DataFrame, run: str, batch_id: int) -> None:
-        """Write a batch's rows; the number of files follows the amount of data."""
-        writer = rows.hint("rebalance").write.mode("overwrite")
+        """Write a batch's rows; the number of files follows the amount of data and of ``split_by`` values."""
+        together = [F.col(self.split_by)] if self.split_by else []
+        writer = rows.hint("rebalance", *together).write.mode("overwrite")
         writer = writer.partitionBy(self.split_by) if self.split_by else writer
         writer.parquet(f"{self._folder(layer, run)}/{_BATCH}={batch_id}")
 

@@ -216,3 +216,18 @@ def test_an_unending_stream_publishes_its_table(spark, sf001, warehouse, monkeyp
     finally:
         query.stop()
     assert sorted_rows(env.processed.read(spark, "agg_user_events")) == sorted_rows(jobs.user_events(spark, sf001))
+
+
+def test_rows_stored_apart_are_gathered_by_value(spark, warehouse):
+    layer = environment("local", warehouse).processed
+    log = streaming.ChangeLog("parts", "id bigint, part int", ("id",), "part")
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "CAST(id % 20 AS int) AS part")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "128k")  # so that several tasks write
+    try:
+        log.append(layer, rows, "00000000-test", 0)
+    finally:
+        spark.conf.unset(setting)
+    folder = f"{layer.path('parts')}_log"
+    assert _files(folder) < 100  # spread at random, each of 16 tasks would write 20
+    assert spark.read.parquet(folder).count() == 200_000
