@@ -7,8 +7,8 @@ tells how much a term discloses: the pointwise mutual information of the term an
 identifier, or any identifier of its kind, as a share of what that one's own
 information content is. Counts are smoothed, so an identifier that occurs once is
 judged like any other. A term that discloses more than a set share, and makes the
-identifier likelier than not, is a span to generalise or remove as well. Words written
-like names are held against each identifier, all other words against the kinds.
+identifier likelier than not, is a span to generalise or remove as well. Every word is held
+against each identifier of its texts and against their kinds.
 
 All counts are of different texts, so copies of a text are one piece of evidence.
 """
@@ -152,33 +152,43 @@ def term_frequency(docs: DataFrame, keys: DataFrame, text_col: str) -> DataFrame
 
 def disclosing_terms(found: DataFrame, frequency: DataFrame, texts: int, disclosure: float) -> DataFrame:
     """(term, name) pairs in which a word's hash gives away an identifier or a kind, from the rows of ``find``."""
-    once = found.where(F.size("names") > 0).dropDuplicates(["_text_key"]).select("names", "words")
+    once = found.where(F.size("names") > 0).dropDuplicates(["_text_key"]).select("_text_key", "names", "words")
     sizes = once.select(F.explode("names").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("with_name")).checkpoint()
     is_kind = F.col("name").isin(*KINDS)
+
+    def discloses(both: Column | int, with_term: Column | int, with_name: Column, prior: Column | int) -> Column:
+        # The name's rate among texts with the term, with the prior's texts at the usual rate.
+        rate = with_name / texts
+        share = (both + prior * rate) / (with_term + prior)
+        return (rate < 1) & (share >= 0.5) & (F.log(share) >= (1 - disclosure) * F.log(rate))
+
+    # One text is too little for a word that is not written like a name, unless there are hardly any
+    # texts. So such words need no pairs with the many identifiers that occur in one text.
+    with_name = F.col("with_name")
+    open_to_all = sizes.where(~is_kind & ((with_name > 1) | discloses(1, 1, with_name, PRIOR_OTHER))).select("name")
+    by_text = once.select("_text_key", F.explode("names").alias("name")).join(open_to_all, "name")
+    once = once.join(by_text.groupBy("_text_key").agg(F.collect_list("name").alias("open")), "_text_key", "left")
     # Whether a word is written like a name goes into the free bit of its hash: Spark finds equal
-    # numbers in an array by hashing, but compares structs with each other.
-    codes = F.array_distinct(F.transform("words", lambda w: _term(w["word"]) + w["like_name"].cast("bigint")))
-    named = F.when(F.col("like_name"), F.col("names")).otherwise(F.filter("names", lambda n: n.isin(*KINDS)))
+    # numbers in an array by hashing, but compares structs with each other. A word written in
+    # both ways in one text is counted once, as a name.
+    hashes = lambda like_name: F.transform(F.filter("words", lambda w: w["like_name"] == like_name), lambda w: _term(w["word"]))
+    likes = F.array_distinct(hashes(True))
+    codes = F.concat(F.transform(likes, lambda h: h + 1), F.array_except(hashes(False), likes))
+    kinds_and_open = F.concat(F.filter("names", lambda n: n.isin(*KINDS)), F.coalesce("open", F.array().cast("array<string>")))
     code = F.col("code")
-    pairs = once.select("names", F.explode(codes).alias("code")).withColumns({"term": code.bitwiseAND(-2), "like_name": code.bitwiseAND(1) == 1})
-    pairs = pairs.select("term", "like_name", F.explode(named).alias("name"))
-    # A word written in both ways in one text is counted once, in the way that names are.
-    written = F.count_if("like_name"), F.count_if(~F.col("like_name"))
-    both = pairs.groupBy("term", "name").agg(F.greatest(*written).alias("both"), (written[0] > 0).alias("like_name"))
+    pairs = once.select("names", kinds_and_open.alias("others"), F.explode(codes).alias("code"))
+    pairs = pairs.withColumns({"term": code.bitwiseAND(-2), "like_name": code.bitwiseAND(1) == 1})
+    pairs = pairs.select("term", "like_name", F.explode(F.when(F.col("like_name"), F.col("names")).otherwise(F.col("others"))).alias("name"))
+    both = pairs.groupBy("term", "name").agg(F.count(F.lit(1)).alias("both"), F.bool_or("like_name").alias("like_name"))
     # There are four kinds, with most of the pairs, so their sizes are constants instead of a join.
     kinds = {r["name"]: r["with_name"] for r in sizes.where(is_kind).collect()}
     of_kind = F.coalesce(*[F.when(F.col("name") == k, F.lit(n)) for k, n in kinds.items()], F.lit(0).cast("bigint"))
     counted = both.where(is_kind).withColumn("with_name", of_kind).unionByName(both.where(~is_kind).join(sizes, "name"))
-    rate, prior = F.col("with_name") / texts, F.when(F.col("like_name"), PRIOR_NAME).otherwise(PRIOR_OTHER)
-
-    def discloses(with_term: Column) -> Column:
-        # The name's rate among texts with the term, with the prior's texts at the usual rate.
-        share = (F.col("both") + prior * rate) / (with_term + prior)
-        return (rate < 1) & (share >= 0.5) & (F.log(share) >= (1 - disclosure) * F.log(rate))
-
+    prior = F.when(F.col("like_name"), PRIOR_NAME).otherwise(PRIOR_OTHER)
     # Most words fail even if they occur in no other text, and need not be looked up.
-    likely = counted.where(discloses(F.col("both")))
-    return likely.join(frequency, "term").where(discloses(F.greatest("with_term", "both"))).select("term", "name")
+    likely = counted.where(discloses(F.col("both"), F.col("both"), with_name, prior))
+    with_term = F.greatest("with_term", "both")
+    return likely.join(frequency, "term").where(discloses(F.col("both"), with_term, with_name, prior)).select("term", "name")
 
 
 def _term(word: Column) -> Column:
