@@ -4,6 +4,9 @@ A gated recurrent network (``recurrent``) predicts the frequent words, and that
 other word comes. Which one it is then follows the other words' counts in the training
 documents, so every word of the corpus has its own probability.
 
+The network learns from every training document. A first fit on a sample gives all tasks
+the same start, from which each goes over its share of the documents; their average is the model.
+
 The most frequent words' counts travel to all tasks. Counts of all other words are
 looked up by a join, in which no word can be hot.
 """
@@ -27,8 +30,12 @@ from engagekit.llm.batches import count_words, map_texts, offsets
 OTHER = 1
 # Words whose counts are sent to all tasks.
 FREQUENT_WORDS = 1 << 17
-# The network is fitted on about so many words, from a sample of so many documents.
+# The network starts from a fit on about so many words, from a sample of so many documents.
 TRAINING_WORDS, TRAINING_DOCS = 2_000_000, 6000
+# Then it goes over all documents, about so many words in a task, and the tasks' networks are averaged.
+TASK_WORDS = 4_000_000
+# Weights travel to their average in so many pieces.
+PIECES = 64
 # Word frequencies are told apart by so many steps for each doubling.
 _STEPS = 16
 
@@ -92,9 +99,9 @@ def train(
 ) -> LanguageModel:
     """Fit a model to documents and their ``word_counts``.
 
-    Counts are of all documents. The network is fitted in one task on about ``max_docs`` of them,
-    picked by id, and goes over about ``max_words`` words. Without documents all words
-    are equally likely.
+    Counts are of all documents, and the network goes over every one of them. It starts from a fit
+    in one task on about ``max_docs`` of them, picked by id, and about ``max_words`` words. Without
+    documents all words are equally likely.
     """
     found = _most_frequent(counts, FREQUENT_WORDS)
     words, sizes = [w for w, _ in found], np.array([n for _, n in found], np.int64)
@@ -120,7 +127,49 @@ def train(
     sample = docs.where(draw < int(min(1.0, max_docs / max(1, ends)) * (1 << 30))).select(text_col, draw.alias("_draw"))
     shapes = recurrent.initial(start)
     fitted = sample.repartition(1).sortWithinPartitions("_draw", text_col).mapInArrow(fit, "name string, value binary").collect()
-    return model._replace(weights={r["name"]: np.frombuffer(r["value"], np.float32).reshape(shapes[r["name"]].shape) for r in fitted} or shapes)
+    start_weights = {r["name"]: np.frombuffer(r["value"], np.float32).reshape(shapes[r["name"]].shape) for r in fitted} or shapes
+    return model._replace(weights=_refined(docs, start_weights, ranks, model.total, id_col, text_col))
+
+
+def _refined(docs: DataFrame, weights: recurrent.Weights, ranks: dict[bytes, int], total: int, id_col: str, text_col: str) -> recurrent.Weights:
+    """The average of the networks that tasks get from ``weights`` by going over all documents, by their words."""
+
+    def encode(texts: list[str]) -> list[pa.Array]:
+        return [pa.array([_for_network(at, ranks).astype(np.uint16).tobytes() for _, at in numbered(texts, ranks)], pa.binary())]
+
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, texts, held, seen = weights, [], 0, 0
+        for batch in batches:
+            for numbers in batch.column(0).to_pylist():
+                if held > 2 * TASK_WORDS:  # bounds the memory of a task that got more than its share
+                    network, texts, held, seen = recurrent.refine(network, texts), [], 0, seen + held
+                texts.append(np.frombuffer(numbers, np.uint16))
+                held += len(texts[-1])
+        if texts:
+            network, seen = recurrent.refine(network, texts), seen + held
+            pieces = np.array_split(np.concatenate([network[name].ravel() for name in weights]), PIECES)
+            columns = {"piece": range(PIECES), "words": [seen] * PIECES, "value": [p.tobytes() for p in pieces]}
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns.values(), (pa.int32(), pa.int64(), pa.binary()))], [*columns])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[int, np.ndarray]] = {}
+        for batch in batches:
+            for piece, words, value in zip(*[column.to_pylist() for column in batch.columns]):
+                seen, held = sums.get(piece, (0, 0.0))
+                sums[piece] = seen + words, held + words * np.frombuffer(value, np.float32).astype(np.float64)
+        means = [(held / seen).astype(np.float32).tobytes() for seen, held in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array([*sums], pa.int32()), pa.array(means, pa.binary())], ["piece", "value"])
+
+    keyed = docs.select(F.xxhash64(id_col, text_col).alias("_draw"), F.col(text_col).alias("_text"))
+    encoded = map_texts(keyed, ["_draw"], "_text", "numbers binary", encode)
+    dealt = encoded.repartition(max(1, -(-total // TASK_WORDS)), "_draw").sortWithinPartitions("_draw").select("numbers")
+    networks = dealt.mapInArrow(refine, "piece int, words bigint, value binary")
+    means = networks.repartition("piece").sortWithinPartitions("piece", "words").mapInArrow(average, "piece int, value binary").collect()
+    if not means:
+        return weights
+    flat = np.frombuffer(b"".join(bytes(r["value"]) for r in sorted(means, key=lambda r: r["piece"])), np.float32)
+    parts = np.split(flat, np.cumsum([w.size for w in weights.values()])[:-1])
+    return {name: part.reshape(w.shape) for (name, w), part in zip(weights.items(), parts)}
 
 
 def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:

@@ -8,7 +8,7 @@ Number 0 ends a document, and stands before its first word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -21,6 +21,8 @@ END = 0
 # Texts are trained side by side in so many lanes, a window of so many words at a time.
 LANES, WINDOW = 128, 16
 RATE = 0.01
+# A trained network goes over further texts in more lanes, by smaller steps.
+MORE_LANES, FINE_RATE = 512, 0.01
 # While scoring, the states of about so many words are kept before their probabilities are worked out.
 SCORED_WORDS = 1 << 16
 
@@ -50,48 +52,54 @@ def _step(weights: Weights, words: np.ndarray, h: np.ndarray) -> tuple[np.ndarra
     return candidate + keep * (h - candidate), keep, reset, candidate, g[:, 2 * HIDDEN :]
 
 
-def _by_class(words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(class, positions, places in the class) of the words of each class that occurs."""
-    classes = words // CLASS_SIZE
+def _by_class(words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order of the words by class, and each class that occurs with its part of that order."""
+    classes = (words // CLASS_SIZE).astype(np.uint8)  # few bits sort fast
     order = np.argsort(classes, kind="stable")
     ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-    for c in np.flatnonzero(np.diff(ends)):
-        at = order[ends[c] : ends[c + 1]]
-        yield c, at, words[at] % CLASS_SIZE
+    return order, [(c, slice(ends[c], ends[c + 1])) for c in np.flatnonzero(np.diff(ends))]
 
 
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
+def _log_softmax(scores: np.ndarray, hit: np.ndarray) -> np.ndarray:
+    """The logarithm of each row's probability of its ``hit``; the scores are used up."""
     scores -= scores.max(1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(1, keepdims=True))
-    return scores
+    found = scores[np.arange(len(hit)), hit]
+    return found - np.log(np.exp(scores, out=scores).sum(1))
 
 
 def log_probabilities(weights: Weights, states: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The natural logarithm of each word's probability after its state."""
-    rows = np.arange(len(words))
-    found = _log_softmax(states @ weights["class"] + weights["class_bias"])[rows, words // CLASS_SIZE]
-    for c, at, place in _by_class(words):
-        found[at] += _log_softmax(states[at] @ weights["word"][c] + weights["word_bias"][c])[rows[: len(at)], place]
+    found = _log_softmax(states @ weights["class"] + weights["class_bias"], words // CLASS_SIZE)
+    order, parts = _by_class(words)
+    states, places, in_class = states[order], words[order] % CLASS_SIZE, np.empty_like(found)
+    for c, at in parts:
+        in_class[at] = _log_softmax(states[at] @ weights["word"][c] + weights["word_bias"][c], places[at])
+    found[order] += in_class
     return found
 
 
 def _softmax_slopes(weights: Weights, states: np.ndarray, words: np.ndarray, slopes: Weights) -> np.ndarray:
     """Slopes of the mean loss by the output weights, into ``slopes``, and by the states."""
-    rows, n = np.arange(len(words)), len(words)
+    n = len(words)
 
     def slope(scores: np.ndarray, hit: np.ndarray) -> np.ndarray:
-        error = np.exp(_log_softmax(scores))
-        error[rows[: len(hit)], hit] -= 1
-        return error / n
+        scores -= scores.max(1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= n * scores.sum(1, keepdims=True)
+        scores[np.arange(len(hit)), hit] -= 1 / n
+        return scores
 
     error = slope(states @ weights["class"] + weights["class_bias"], words // CLASS_SIZE)
     slopes["class"], slopes["class_bias"] = states.T @ error, error.sum(0)
     by_state = error @ weights["class"].T
     slopes["word"], slopes["word_bias"] = np.zeros_like(weights["word"]), np.zeros_like(weights["word_bias"])
-    for c, at, place in _by_class(words):
-        error = slope(states[at] @ weights["word"][c] + weights["word_bias"][c], place)
+    order, parts = _by_class(words)
+    states, places, in_class = states[order], words[order] % CLASS_SIZE, np.empty_like(states)
+    for c, at in parts:
+        error = slope(states[at] @ weights["word"][c] + weights["word_bias"][c], places[at])
         slopes["word"][c], slopes["word_bias"][c] = states[at].T @ error, error.sum(0)
-        by_state[at] += error @ weights["word"][c].T
+        in_class[at] = error @ weights["word"][c].T
+    by_state[order] += in_class
     return by_state
 
 
@@ -112,18 +120,20 @@ def window_slopes(weights: Weights, before: np.ndarray, words: np.ndarray, h: np
         h = after
     slopes: Weights = {}
     by_state = _softmax_slopes(weights, np.concatenate(states), words.ravel(), slopes).reshape(*words.shape, HIDDEN)
-    slopes["state"], later = np.zeros_like(weights["state"]), np.zeros_like(h)
-    by_input = np.empty((*words.shape, 3 * HIDDEN), np.float32)
+    later = np.zeros_like(h)
+    by_input, by_part = (np.empty((*words.shape, 3 * HIDDEN), states[0].dtype) for _ in range(2))
     for t in range(len(steps) - 1, -1, -1):
         held, start, keep, reset, candidate, part = steps[t]
         by_after = later + by_state[t]
-        by_candidate = by_after * (1 - keep) * (1 - candidate**2)
-        by_keep = by_after * (start - candidate) * keep * (1 - keep)
-        by_reset = by_candidate * part * reset * (1 - reset)
-        by_input[t] = np.concatenate([by_keep, by_reset, by_candidate], 1)
-        by_part = np.concatenate([by_keep, by_reset, by_candidate * reset], 1)
-        slopes["state"] += start.T @ by_part
-        later = (by_after * keep + by_part @ weights["state"].T) * held
+        by_candidate = by_after * (1 - keep) * (1 - candidate * candidate)
+        by_input[t, :, :HIDDEN] = by_after * (start - candidate) * keep * (1 - keep)
+        by_input[t, :, HIDDEN : 2 * HIDDEN] = by_candidate * part * reset * (1 - reset)
+        by_input[t, :, 2 * HIDDEN :] = by_candidate
+        by_part[t, :, : 2 * HIDDEN] = by_input[t, :, : 2 * HIDDEN]
+        by_part[t, :, 2 * HIDDEN :] = by_candidate * reset
+        later = (by_after * keep + by_part[t] @ weights["state"].T) * held
+    starts = np.concatenate([start for _, start, *_ in steps])
+    slopes["state"] = starts.T @ by_part.reshape(-1, 3 * HIDDEN)
     order = np.argsort(before, axis=None, kind="stable")
     seen, first = np.unique(before.ravel()[order], return_index=True)
     slopes["input"] = np.zeros_like(weights["input"])
@@ -141,16 +151,32 @@ def train(documents: Sequence[np.ndarray], counts: np.ndarray, max_words: int, s
     length = (len(text) - 1) // LANES  # of a lane
     if length < WINDOW:
         return weights
-    words = text[1 : 1 + LANES * length].reshape(LANES, length).T
-    before = text[: LANES * length].reshape(LANES, length).T
+    total = min(10 * (length // WINDOW), max(1, max_words // (LANES * WINDOW)))
+    return _descend(weights, text, LANES, total, RATE)
+
+
+def refine(weights: Weights, documents: Sequence[np.ndarray]) -> Weights:
+    """A trained network after one pass over further documents, each ending with ``END``.
+
+    Every word is gone over. What is missing from the last window is filled up from the start.
+    """
+    text = np.concatenate([np.zeros(1, np.uint16), *documents])
+    steps = -(-(len(text) - 1) // (MORE_LANES * WINDOW))
+    return _descend(weights, np.resize(text, MORE_LANES * WINDOW * steps + 1), MORE_LANES, steps, FINE_RATE)
+
+
+def _descend(weights: Weights, text: np.ndarray, lanes: int, total: int, top_rate: float) -> Weights:
+    """The weights after ``total`` steps of a window each, over a text of as many equal lanes."""
+    length = (len(text) - 1) // lanes
+    words = text[1 : 1 + lanes * length].reshape(lanes, length).T
+    before = text[: lanes * length].reshape(lanes, length).T
+    weights = {name: w.copy() for name, w in weights.items()}
     mean, spread = ({name: np.zeros_like(w) for name, w in weights.items()} for _ in range(2))
-    h = np.zeros((LANES, HIDDEN), np.float32)
-    per_pass = length // WINDOW
-    total = min(10 * per_pass, max(1, max_words // (LANES * WINDOW)))
+    h = np.zeros((lanes, HIDDEN), np.float32)
     for step in range(total):
-        at = step % per_pass * WINDOW
+        at = step % (length // WINDOW) * WINDOW
         slopes, h = window_slopes(weights, before[at : at + WINDOW], words[at : at + WINDOW], h)
-        rate = np.float32(RATE * min(1, (step + 1) / 50) * (1 - step / total))
+        rate = np.float32(top_rate * min(1, (step + 1) / 50) * (1 - step / total))
         for name, slope in slopes.items():  # Adam
             mean[name] += 0.1 * (slope - mean[name])
             spread[name] += 0.01 * (slope * slope - spread[name])

@@ -71,6 +71,20 @@ def test_held_out_documents_are_likelier_than_by_counts(spark, sf001):
     assert len(rows) == len(texts) and sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)
 
 
+def test_the_network_learns_from_documents_outside_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TASK_WORDS", 2000)  # several tasks
+    docs = spark.createDataFrame([(i, f"left{i % 50} right{i % 50} " * 40) for i in range(100)], "doc_id long, text string")
+    counts = language_model.word_counts(docs)
+    model = language_model.train(docs, counts, max_docs=0)
+    start = np.zeros(recurrent.VOCABULARY)
+    start[: 2 + len(model.counts)] = [model.ends, 0, *model.counts]
+    untrained = recurrent.initial(start)
+    moved = np.abs(model.weights["input"] - untrained["input"]).max(1) > 0
+    assert len(model.counts) == 100 and moved[2:102].all() and not moved[102:].any()
+    total = lambda m: sum(r["score"] for r in language_model.score(docs, m, counts).collect())
+    assert total(model) > total(model._replace(weights=untrained))
+
+
 def test_odd_documents_and_none(spark):
     docs, none = odd_documents(spark), no_documents(spark)
     counts = language_model.word_counts(docs)
