@@ -30,31 +30,34 @@ def by_day(events: DataFrame) -> DataFrame:
 def day_summaries(events: DataFrame, judged_until: int) -> DataFrame:
     """(user_id, day, seen, unseen) from ``by_day`` events, for sends up to the time ``judged_until``.
 
-    ``seen`` counts the moments with seen sends. ``unseen`` holds the runs of unseen sends, each
-    with the number of seen moments before it in ``after``. A short run that lies between seen
-    sends of its day can't grow, and is left out.
+    ``seen`` counts the seen sends. ``unseen`` holds the runs of unseen sends, each with the
+    number of seen ones before it in ``after``. A short run that lies between seen sends of
+    its day can't grow, and is left out. Repeated events count once.
     """
-    judged = events.where(~F.col("is_send") | (F.col("time") <= judged_until)).distinct()
-    moments = judged.groupBy("user_id", "day", "time").agg(
-        F.count_if("is_send").alias("cards"), F.bool_or(~F.col("is_send")).alias("viewed")
+    judged = events.where(~F.col("is_send") | (F.col("time") <= judged_until))
+    # All windows share one order, so a day's events are sorted once: the latest first, and views before sends of their second.
+    latest_first = Window.partitionBy("user_id", "day").orderBy(F.desc("time"), "is_send", "id")
+    until_now = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    event = F.struct("time", "is_send", "id")
+    next_view = F.min(F.when(~F.col("is_send"), F.col("time"))).over(until_now)
+    answered = judged.select(
+        "user_id", "day", "time", "is_send", "id", next_view.alias("next_view"), F.lag(event).over(latest_first).eqNullSafe(event).alias("repeated")
     )
-    one_day = Window.partitionBy("user_id", "day")
-    until_now = (Window.unboundedPreceding, Window.currentRow)
-    next_view = F.min(F.when(F.col("viewed"), F.col("time"))).over(one_day.orderBy(F.desc("time")).rowsBetween(*until_now))
-    seen = F.coalesce(next_view - F.col("time") <= SECONDS_PER_DAY, F.lit(False))
-    sends = moments.withColumn("is_seen", seen).where("cards > 0")
-    after = F.count_if("is_seen").over(one_day.orderBy("time").rowsBetween(*until_now))
+    is_seen = F.coalesce(F.col("next_view") - F.col("time") <= SECONDS_PER_DAY, F.lit(False))
+    sends = answered.where("is_send AND NOT repeated").withColumn("is_seen", is_seen)
     unseen = ~F.col("is_seen")
-    runs = sends.withColumn("after", after).groupBy("user_id", "day", "after").agg(
+    # A run's sends have equally many seen ones after them.
+    runs = sends.withColumn("later", F.count_if("is_seen").over(until_now)).groupBy("user_id", "day", "later").agg(
         F.count_if("is_seen").alias("seen"),
         F.min(F.when(unseen, F.col("time"))).alias("first"),
         F.max(F.when(unseen, F.col("time"))).alias("last"),
-        F.sum(F.when(unseen, F.col("cards"))).alias("cards"),
+        F.count_if(unseen).alias("cards"),
     )
-    run = F.when(F.col("cards").isNotNull(), F.struct("after", "first", "last", "cards"))
+    run = F.when(F.col("cards") > 0, F.struct("later", "first", "last", "cards"))
     days = runs.groupBy("user_id", "day").agg(F.sum("seen").alias("seen"), F.collect_list(run).alias("unseen"))
-    can_count = f"r.cards >= {MIN_CARDS} OR r.after = 0 OR r.after = seen"
-    return days.withColumn("unseen", F.expr(f"filter(unseen, r -> {can_count})"))
+    can_count = f"r.cards >= {MIN_CARDS} OR r.later = 0 OR r.later = seen"
+    placed = "named_struct('after', seen - r.later, 'first', r.first, 'last', r.last, 'cards', r.cards)"
+    return days.withColumn("unseen", F.expr(f"transform(filter(unseen, r -> {can_count}), r -> {placed})"))
 
 
 def streaks(days: DataFrame) -> DataFrame:

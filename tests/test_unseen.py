@@ -46,6 +46,13 @@ def test_repeated_rows_null_users_and_sends_of_one_second(spark):
     assert _streaks(spark, []) == []
 
 
+def test_a_days_events_are_sorted_once(spark):
+    """Each further sort of a stage holds all of a task's events in memory beside the first."""
+    events = unseen.by_day(spark.createDataFrame(_sends("a", 1, 2, 3), EVENTS))
+    plan = unseen.day_summaries(events, DAY)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Sort [") == 1
+
+
 def _brute_force(rows, until):
     found = []
     for user in sorted({r[1] for r in rows}):
