@@ -8,7 +8,7 @@ Number 0 ends a document, and stands before its first word.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -25,6 +25,18 @@ RATE = 0.01
 MORE_LANES, FINE_RATE = 512, 0.01
 # While scoring, the states of about so many words are kept before their probabilities are worked out.
 SCORED_WORDS = 1 << 16
+# So many documents advance side by side while scoring: their states stay in the processor's cache.
+SCORED_LANES = 512
+# Weights that are changed together, for the same reason.
+CHANGED = 1 << 14
+# Rows whose scores are worked out together. Products of up to a million multiplications take half the time for each.
+BLOCK = 480
+# Exponentials of scores up to this size, and their sums, are ordinary numbers.
+SAFE = 60
+# The gates' places in a word's input weights: keep, reset and candidate.
+_GATES = np.arange(3, dtype=np.uint16)[:, None]
+# Products with ones add up rows and columns faster than sums do.
+_ONES = np.ones(BLOCK, np.float32)
 
 Weights = dict[str, np.ndarray]
 
@@ -39,17 +51,30 @@ def initial(counts: np.ndarray, seed: int = 1) -> Weights:
     return {name: w.astype(np.float32) for name, w in weights.items()}
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
 def _step(weights: Weights, words: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next state, and what the way back needs: gates, candidate and the state's part in it."""
-    x, g = weights["input"][words], h @ weights["state"]
-    gates = _sigmoid(x[:, : 2 * HIDDEN] + g[:, : 2 * HIDDEN])
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    candidate = np.tanh(x[:, 2 * HIDDEN :] + reset * g[:, 2 * HIDDEN :])
-    return candidate + keep * (h - candidate), keep, reset, candidate, g[:, 2 * HIDDEN :]
+    """The next state, and what the way back needs: gates, candidate and the state's part in it.
+
+    Each gate has an array of its own, so that work on it goes through memory in order.
+    """
+    x = weights["input"].reshape(-1, HIDDEN).take(words * 3 + _GATES, 0)
+    part = h @ _by_gate(weights["state"])
+    gates, candidate = x[:2], x[2]
+    gates += part[:2]
+    gates *= 0.5  # the logistic function of x is (tanh(x / 2) + 1) / 2
+    np.tanh(gates, out=gates)
+    gates += 1
+    gates *= 0.5
+    candidate += gates[1] * part[2]
+    np.tanh(candidate, out=candidate)
+    after = h - candidate
+    after *= gates[0]
+    after += candidate
+    return after, *x, part[2]
+
+
+def _by_gate(state: np.ndarray) -> np.ndarray:
+    """A view of the state's weights as one matrix for each gate."""
+    return state.reshape(HIDDEN, 3, HIDDEN).transpose(1, 0, 2)
 
 
 def _by_class(words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
@@ -57,49 +82,69 @@ def _by_class(words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
     classes = (words // CLASS_SIZE).astype(np.uint8)  # few bits sort fast
     order = np.argsort(classes, kind="stable")
     ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-    return order, [(c, slice(ends[c], ends[c + 1])) for c in np.flatnonzero(np.diff(ends))]
+    return order, [(c, slice(a, b)) for c in np.flatnonzero(np.diff(ends)) for a, b in _blocks(ends[c], ends[c + 1])]
+
+
+def _blocks(start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Parts of a range of rows whose scores stay in the processor's cache."""
+    return ((a, min(end, a + BLOCK)) for a in range(start, end, BLOCK))
+
+
+def _scores(states: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Each row's scores, shifted where their exponentials could leave the range of numbers."""
+    scores = states @ weight
+    scores += bias
+    if not -SAFE < scores.min() <= scores.max() < SAFE:
+        scores -= scores.max(1, keepdims=True)
+    return scores
 
 
 def _log_softmax(scores: np.ndarray, hit: np.ndarray) -> np.ndarray:
     """The logarithm of each row's probability of its ``hit``; the scores are used up."""
-    scores -= scores.max(1, keepdims=True)
     found = scores[np.arange(len(hit)), hit]
-    return found - np.log(np.exp(scores, out=scores).sum(1))
+    np.exp(scores, out=scores)
+    return found - np.log(scores @ _ONES[:CLASS_SIZE])
 
 
 def log_probabilities(weights: Weights, states: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The natural logarithm of each word's probability after its state."""
-    found = _log_softmax(states @ weights["class"] + weights["class_bias"], words // CLASS_SIZE)
     order, parts = _by_class(words)
-    states, places, in_class = states[order], words[order] % CLASS_SIZE, np.empty_like(found)
+    states, words = states.take(order, 0), words[order]
+    classes, places, logs = words // CLASS_SIZE, words % CLASS_SIZE, np.empty(len(words), states.dtype)
+    for a, b in _blocks(0, len(words)):
+        logs[a:b] = _log_softmax(_scores(states[a:b], weights["class"], weights["class_bias"]), classes[a:b])
     for c, at in parts:
-        in_class[at] = _log_softmax(states[at] @ weights["word"][c] + weights["word_bias"][c], places[at])
-    found[order] += in_class
+        logs[at] += _log_softmax(_scores(states[at], weights["word"][c], weights["word_bias"][c]), places[at])
+    found = np.empty_like(logs)
+    found[order] = logs
     return found
 
 
 def _softmax_slopes(weights: Weights, states: np.ndarray, words: np.ndarray, slopes: Weights) -> np.ndarray:
     """Slopes of the mean loss by the output weights, into ``slopes``, and by the states."""
     n = len(words)
-
-    def slope(scores: np.ndarray, hit: np.ndarray) -> np.ndarray:
-        scores -= scores.max(1, keepdims=True)
-        np.exp(scores, out=scores)
-        scores /= n * scores.sum(1, keepdims=True)
-        scores[np.arange(len(hit)), hit] -= 1 / n
-        return scores
-
-    error = slope(states @ weights["class"] + weights["class_bias"], words // CLASS_SIZE)
-    slopes["class"], slopes["class_bias"] = states.T @ error, error.sum(0)
-    by_state = error @ weights["class"].T
-    slopes["word"], slopes["word_bias"] = np.zeros_like(weights["word"]), np.zeros_like(weights["word_bias"])
     order, parts = _by_class(words)
-    states, places, in_class = states[order], words[order] % CLASS_SIZE, np.empty_like(states)
+    states, words = states.take(order, 0), words[order]
+    classes, places, in_order = words // CLASS_SIZE, words % CLASS_SIZE, np.zeros_like(states)
+
+    def add(name: str, part: int | tuple[()], at: slice, hit: np.ndarray) -> None:
+        weight, held = weights[name][part], states[at]
+        error = _scores(held, weight, weights[f"{name}_bias"][part])
+        np.exp(error, out=error)
+        error *= (1 / (n * (error @ _ONES[:CLASS_SIZE])))[:, None]
+        error.reshape(-1)[np.arange(0, error.size, error.shape[1]) + hit] -= 1 / n
+        slopes[name][part] += held.T @ error
+        slopes[f"{name}_bias"][part] += _ONES[: len(hit)] @ error
+        in_order[at] += error @ np.ascontiguousarray(weight.T)
+
+    for name in ("class", "class_bias", "word", "word_bias"):
+        slopes[name] = np.zeros_like(weights[name])
+    for a, b in _blocks(0, n):
+        add("class", (), slice(a, b), classes[a:b])
     for c, at in parts:
-        error = slope(states[at] @ weights["word"][c] + weights["word_bias"][c], places[at])
-        slopes["word"][c], slopes["word_bias"][c] = states[at].T @ error, error.sum(0)
-        in_class[at] = error @ weights["word"][c].T
-    by_state[order] += in_class
+        add("word", c, at, places[at])
+    by_state = np.empty_like(states)
+    by_state[order] = in_order
     return by_state
 
 
@@ -118,26 +163,36 @@ def window_slopes(weights: Weights, before: np.ndarray, words: np.ndarray, h: np
         steps.append((held, h, *inner))
         states.append(after)
         h = after
-    slopes: Weights = {}
+    slopes: Weights = {"state": np.zeros_like(weights["state"])}
     by_state = _softmax_slopes(weights, np.concatenate(states), words.ravel(), slopes).reshape(*words.shape, HIDDEN)
     later = np.zeros_like(h)
-    by_input, by_part = (np.empty((*words.shape, 3 * HIDDEN), states[0].dtype) for _ in range(2))
+    back = np.ascontiguousarray(_by_gate(weights["state"]).transpose(0, 2, 1))
+    # By both gates, the state's part in the candidate, and the candidate.
+    inner_slopes = np.empty((4, *words.shape, HIDDEN), h.dtype)
     for t in range(len(steps) - 1, -1, -1):
         held, start, keep, reset, candidate, part = steps[t]
-        by_after = later + by_state[t]
-        by_candidate = by_after * (1 - keep) * (1 - candidate * candidate)
-        by_input[t, :, :HIDDEN] = by_after * (start - candidate) * keep * (1 - keep)
-        by_input[t, :, HIDDEN : 2 * HIDDEN] = by_candidate * part * reset * (1 - reset)
-        by_input[t, :, 2 * HIDDEN :] = by_candidate
-        by_part[t, :, : 2 * HIDDEN] = by_input[t, :, : 2 * HIDDEN]
-        by_part[t, :, 2 * HIDDEN :] = by_candidate * reset
-        later = (by_after * keep + by_part[t] @ weights["state"].T) * held
-    starts = np.concatenate([start for _, start, *_ in steps])
-    slopes["state"] = starts.T @ by_part.reshape(-1, 3 * HIDDEN)
+        by_part, by_candidate = inner_slopes[:3, t], inner_slopes[3, t]
+        by_after = by_state[t]
+        by_after += later
+        passed = by_after * keep
+        np.subtract(by_after, passed, out=by_candidate)
+        by_candidate *= 1 - candidate * candidate
+        np.multiply(by_candidate, reset, out=by_part[2])
+        np.multiply(passed, (start - candidate) * (1 - keep), out=by_part[0])
+        np.multiply(by_part[2], part * (1 - reset), out=by_part[1])
+        _by_gate(slopes["state"])[:] += start.T @ by_part
+        later = passed
+        for gate in by_part @ back:
+            later += gate
+        later *= held
     order = np.argsort(before, axis=None, kind="stable")
     seen, first = np.unique(before.ravel()[order], return_index=True)
     slopes["input"] = np.zeros_like(weights["input"])
-    slopes["input"][seen] = np.add.reduceat(by_input.reshape(-1, 3 * HIDDEN)[order], first)
+    for gate, part in enumerate((0, 1, 3)):
+        slope = inner_slopes[part].reshape(-1, HIDDEN)
+        # Two neighbours are added at once, as the parts of a complex number.
+        pairs = slope.take(order, 0).view(np.result_type(slope, np.complex64))
+        slopes["input"][seen, gate * HIDDEN : (gate + 1) * HIDDEN] = np.add.reduceat(pairs, first).view(slope.dtype)
     return slopes, h
 
 
@@ -171,33 +226,54 @@ def _descend(weights: Weights, text: np.ndarray, lanes: int, total: int, top_rat
     words = text[1 : 1 + lanes * length].reshape(lanes, length).T
     before = text[: lanes * length].reshape(lanes, length).T
     weights = {name: w.copy() for name, w in weights.items()}
-    mean, spread = ({name: np.zeros_like(w) for name, w in weights.items()} for _ in range(2))
+    sums, squares = ({name: np.zeros_like(w) for name, w in weights.items()} for _ in range(2))
     h = np.zeros((lanes, HIDDEN), np.float32)
     for step in range(total):
         at = step % (length // WINDOW) * WINDOW
         slopes, h = window_slopes(weights, before[at : at + WINDOW], words[at : at + WINDOW], h)
         rate = np.float32(top_rate * min(1, (step + 1) / 50) * (1 - step / total))
-        for name, slope in slopes.items():  # Adam
-            mean[name] += 0.1 * (slope - mean[name])
-            spread[name] += 0.01 * (slope * slope - spread[name])
-            grown = np.float32(rate / (1 - 0.9 ** (step + 1)) * np.sqrt(1 - 0.99 ** (step + 1)))
-            weights[name] -= grown * mean[name] / (np.sqrt(spread[name]) + 1e-8)
+        grown = np.float32(rate / (1 - 0.9 ** (step + 1)) * np.sqrt(1 - 0.99 ** (step + 1)))
+        for name, slope in slopes.items():
+            _adam(weights[name].reshape(-1), slope.reshape(-1), sums[name].reshape(-1), squares[name].reshape(-1), grown)
     return weights
 
 
+def _adam(weights: np.ndarray, slopes: np.ndarray, sums: np.ndarray, squares: np.ndarray, rate: np.float32) -> None:
+    """One step of Adam, in place. Its two averages are held as sums, ten and a hundred times as large."""
+    for at in range(0, len(weights), CHANGED):
+        slope, total, square = (a[at : at + CHANGED] for a in (slopes, sums, squares))
+        total *= 0.9
+        total += slope
+        slope *= slope
+        square *= 0.99
+        square += slope
+        change = np.sqrt(square)
+        change += 1e-7
+        np.divide(total, change, out=change)
+        change *= rate
+        weights[at : at + CHANGED] -= change
+
+
 def log_likelihoods(weights: Weights, documents: Sequence[np.ndarray]) -> np.ndarray:
     """The natural logarithm of the probability of each whole document, its end included.
 
-    All documents advance side by side, the longest first so that those still going
-    on stand together. Each carries its state from window to window to its end.
+    Documents of like length advance side by side, the longest first so that those still
+    going on stand together. Each carries its state from window to window to its end.
     """
-    sizes = np.array([len(d) for d in documents], np.int64)
-    order = np.argsort(-sizes, kind="stable")
-    sizes, total = sizes[order], np.zeros(len(documents))
-    text = np.concatenate([np.zeros(0, np.int64), *[documents[i] for i in order]])
-    starts = offsets(sizes)[:-1]
+    order = np.argsort([-len(d) for d in documents], kind="stable")
+    out = np.zeros(len(documents))
+    for a in range(0, len(order), SCORED_LANES):
+        lanes = order[a : a + SCORED_LANES]
+        out[lanes] = _side_by_side(weights, [documents[i] for i in lanes])
+    return out
+
+
+def _side_by_side(weights: Weights, documents: Sequence[np.ndarray]) -> np.ndarray:
+    """The same for documents by falling length."""
+    sizes, total = np.array([len(d) for d in documents], np.int64), np.zeros(len(documents))
+    text, starts = np.concatenate(documents), offsets(sizes)[:-1]
     h, before = np.zeros((len(documents), HIDDEN), np.float32), np.full(len(documents), END)
-    t, longest = 0, int(sizes[0]) if len(sizes) else 0
+    t, longest = 0, int(sizes[0])
     while t < longest:
         states, words = [], []
         live = np.searchsorted(-sizes, -t)  # documents longer than t
@@ -210,6 +286,4 @@ def log_likelihoods(weights: Weights, documents: Sequence[np.ndarray]) -> np.nda
         t += 1
         rows = np.concatenate([np.arange(len(w)) for w in words])
         total += np.bincount(rows, log_probabilities(weights, np.concatenate(states), np.concatenate(words)), len(total))
-    out = np.empty_like(total)
-    out[order] = total
-    return out
+    return total

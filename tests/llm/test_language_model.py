@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -55,6 +56,24 @@ def test_probabilities_sum_to_one_and_states_last():
         assert got == pytest.approx(-_loss(weights, before, words[:, None], np.zeros((1, recurrent.HIDDEN))) * len(words), rel=1e-4)
 
 
+def test_scores_beyond_the_range_of_exponentials():
+    weights = {name: w.astype(np.float32) for name, w in _weights().items()}
+    weights["class_bias"][3], weights["word_bias"][3, :32], weights["word_bias"][5] = 300, -300, -500
+    every = np.arange(recurrent.VOCABULARY)
+    found = recurrent.log_probabilities(weights, np.zeros((len(every), recurrent.HIDDEN), np.float32), every)
+    assert np.isfinite(found).all() and np.exp(found).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_scoring_holds_few_documents_at_a_time():
+    weights = recurrent.initial(np.ones(recurrent.VOCABULARY))
+    documents = [np.append(np.arange(1, 30), recurrent.END)] * 20_000
+    tracemalloc.start()
+    found = recurrent.log_likelihoods(weights, documents)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.ptp(found) < 1e-3 and peak < 32 << 20
+
+
 def test_held_out_documents_are_likelier_than_by_counts(spark, sf001):
     rows = jobs.document_likelihoods(spark, sf001).collect()
     texts = {r["doc_id"]: language_model.tokens(r["text"] or "") for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
