@@ -11,10 +11,11 @@ from __future__ import annotations
 import functools
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -23,12 +24,12 @@ from tokenizers import Tokenizer
 from engagekit.llm.batches import chunks, map_texts, offsets
 from engagekit.llm.byte_bpe import read_file
 
-# Characters at which str.split() cuts, but which are no white space to the tokenizer.
-_CONTROLS = "\x1c\x1d\x1e\x1f"
-# A mark that ends a word after a letter: the tokenizer cuts there, so it is looked up apart.
-_LAST_MARK = re.compile(r"[.,;:!?](?<=[A-Za-zß-öø-ÿ].)(?=\s|$)")
-# Small letters of Latin-1, none of which composes with another.
+# Letters of Latin-1, none of which composes with another, and ASCII marks after them.
+# The tokenizer lowers the letters, and cuts such a word between the two and nowhere else.
+_PLAIN = "^([A-Za-zÀ-ÖØ-öø-ÿ]+)([[:punct:]]*)$"
 _LATIN = re.compile("[a-zß-öø-ÿ]+")
+# Characters whose words are looked up together, each different one once.
+_CHUNK_CHARS = 1 << 22
 _CACHED_WORDS = 400_000
 
 
@@ -56,6 +57,14 @@ def write_options(id_col: str = "doc_id") -> dict[str, str]:
     }
 
 
+def _by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Encode each different word of the texts once, and put the texts together from them."""
+    words = pc.ascii_split_whitespace(texts)
+    found = words.values.dictionary_encode()
+    coded = encode(found.dictionary).take(found.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, coded), pa.scalar(b"", coded.type))
+
+
 class WordEncoder:
     """The library's encoding of whole texts, put together from words that it has encoded before.
 
@@ -70,32 +79,41 @@ class WordEncoder:
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit integers."""
         out: list[bytes] = []
-        for a, b in chunks(texts):
-            some = [[t] if any(c in t for c in _CONTROLS) else _LAST_MARK.sub(r" \g<0>", t).split() for t in texts[a:b]]
-            if len(self.cache) > _CACHED_WORDS:
-                # Words that are not met again before the next time are forgotten then.
-                self.cache, self.older = {}, self.cache
-            if missing := [*set().union(*some).difference(self.cache)]:
-                self._add(missing)
-            out += [b"".join(map(self.cache.__getitem__, words)) for words in some]
+        for a, b in chunks(texts, _CHUNK_CHARS):
+            out += _by_word(pa.array(texts[a:b], pa.large_string()), self._encode_words).to_pylist()
         return out
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Look words up without their capitals and last marks, so that the cache holds each once."""
+        plain = pc.replace_substring_regex(pc.utf8_lower(words), _PLAIN, r"\1 \2")
+        return _by_word(pc.if_else(pc.match_substring_regex(words, _PLAIN), plain, words), self._look_up)
+
+    def _look_up(self, found: pa.Array) -> pa.Array:
+        if len(self.cache) > _CACHED_WORDS:
+            # Words that are not met again before the next time are forgotten then.
+            self.cache, self.older = {}, self.cache
+        words = found.to_numpy(zero_copy_only=False).tolist()
+        coded = [*map(self.cache.get, words)]
+        if missing := [i for i, known in enumerate(coded) if known is None]:
+            self._add([words[i] for i in missing])
+            for i in missing:
+                coded[i] = self.cache[words[i]]
+        return pa.array(coded, pa.large_binary())
+
     def _add(self, words: list[str]) -> None:
-        """Cache words, under their spelling with capitals too, which the tokenizer lowers."""
         tokenize, rest = self.tokenizer.model.tokenize, []
         for word in words:
             known = self.older.get(word)
             if known is None:
-                low = word.lower()
-                if not _LATIN.fullmatch(low):
+                if not _LATIN.fullmatch(word):
                     rest.append(word)
                     continue
-                known = self.cache.get(low) or self.older.get(low)
-                if known is None:  # one run of letters: the model needs no other step
-                    known = b"".join([t.id.to_bytes(4, "little") for t in tokenize(low.translate(_BYTE_LETTERS))])
+                # One run of small letters: the model needs no other step.
+                tokens = tokenize(word if word.isascii() else word.translate(_BYTE_LETTERS))
+                known = b"".join([t.id.to_bytes(4, "little") for t in tokens])
             self.cache[word] = known
-        if rest:
-            self.cache.update(zip(rest, self._encode_apart(rest)))
+        for a, b in chunks(rest):
+            self.cache.update(zip(rest[a:b], self._encode_apart(rest[a:b])))
 
     def _encode_apart(self, words: list[str]) -> list[bytes]:
         """Encode words in one call, and assign the tokens by the characters they come from."""

@@ -43,6 +43,16 @@ def test_word_encoding_equals_the_library():
         assert np.frombuffer(ids, "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_encoded_once_whatever_their_capitals_and_marks():
+    path = tokenizer(WORD_BPE)
+    library, encoder = Tokenizer.from_file(path), token_files.WordEncoder(byte_bpe.read_file(path))
+    texts = ["Été, été! ÉTÉ (été)", "Word\x0bword,\x0cWORD?! word's", "J\u030c j\u030c", "a\xa0b\x85c\u2003d", "<|ENDOFTEXT|> <|endoftext|>", ""]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert {"été", "word", ",", "!", "?!"} <= {*encoder.cache}
+    assert not {"Été,", "Été", "été!", "ÉTÉ", "Word", "word,", "WORD?!", "WORD"} & {*encoder.cache}
+
+
 def test_documents_survive_encoding_and_decoding(spark):
     docs, path = odd_documents(spark), tokenizer(BYTE_BPE)
     coded = byte_bpe.encode(docs, path, with_offsets=True)
